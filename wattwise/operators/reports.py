@@ -19,12 +19,18 @@ from wattwise.functions.numeric import (
     round_half_up,
 )
 
-PRICE = F.col("price_eur_mwh")
-SHARE = F.col("renewable_share_pct")
+
+
+def _price() -> Column:
+    return F.col("price_eur_mwh")
+
+
+def _share() -> Column:
+    return F.col("renewable_share_pct")
 
 
 def _negative_hours() -> Column:
-    return count_where(PRICE < 0)
+    return count_where(_price() < 0)
 
 
 def daily_summary(hourly: DataFrame) -> DataFrame:
@@ -36,12 +42,12 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
         exact_sum("photovoltaics_mwh", 2).alias("daily_solar_mwh"),
         exact_sum("biomass_mwh", 2).alias("daily_biomass_mwh"),
         exact_sum("hydropower_mwh", 2).alias("daily_hydro_mwh"),
-        exact_mean(SHARE, 2).alias("avg_renewable_share_pct"),
-        round_half_up(F.max(SHARE), 2).alias("max_renewable_share_pct"),
-        round_half_up(F.min(SHARE), 2).alias("min_renewable_share_pct"),
-        exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
-        round_half_up(F.min(PRICE), 2).alias("min_price_eur_mwh"),
-        round_half_up(F.max(PRICE), 2).alias("max_price_eur_mwh"),
+        exact_mean(_share(), 2).alias("avg_renewable_share_pct"),
+        round_half_up(F.max(_share()), 2).alias("max_renewable_share_pct"),
+        round_half_up(F.min(_share()), 2).alias("min_renewable_share_pct"),
+        exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
+        round_half_up(F.min(_price()), 2).alias("min_price_eur_mwh"),
+        round_half_up(F.max(_price()), 2).alias("max_price_eur_mwh"),
         _negative_hours().alias("negative_price_hours"),
         F.count(F.lit(1)).alias("hour_count"),
     )
@@ -51,19 +57,19 @@ def share_price_profile(hourly: DataFrame) -> DataFrame:
     """Price profile by share bucket, season, peak, weekend and year per area."""
     keys = ["area_code", "renewable_share_bucket", "season", "is_peak_hour", "is_weekend", "year"]
     return (
-        hourly.filter(PRICE.isNotNull())
+        hourly.filter(_price().isNotNull())
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("hour_count"),
-            exact_mean(SHARE, 2).alias("avg_renewable_share_pct"),
+            exact_mean(_share(), 2).alias("avg_renewable_share_pct"),
             exact_mean("wind_share_pct", 2).alias("avg_wind_share_pct"),
             exact_mean("solar_share_pct", 2).alias("avg_solar_share_pct"),
             exact_mean("total_generation_mwh", 2).alias("avg_total_generation_mwh"),
             exact_mean("total_renewable_mwh", 2).alias("avg_renewable_mwh"),
-            exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
-            round_half_up(F.min(PRICE), 2).alias("min_price_eur_mwh"),
-            round_half_up(F.max(PRICE), 2).alias("max_price_eur_mwh"),
-            round_half_up(F.stddev_samp(PRICE), 2).alias("stddev_price_eur_mwh"),
+            exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
+            round_half_up(F.min(_price()), 2).alias("min_price_eur_mwh"),
+            round_half_up(F.max(_price()), 2).alias("max_price_eur_mwh"),
+            round_half_up(F.stddev_samp(_price()), 2).alias("stddev_price_eur_mwh"),
             _negative_hours().alias("negative_price_hours"),
         )
         .withColumn(
@@ -79,10 +85,10 @@ def merit_order(hourly: DataFrame) -> DataFrame:
         hourly.groupBy("area_code", "renewable_share_bucket")
         .agg(
             F.count(F.lit(1)).alias("hour_count"),
-            exact_mean(SHARE, 1).alias("avg_renewable_pct"),
-            exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
-            round_half_up(F.min(PRICE), 2).alias("min_price_eur_mwh"),
-            round_half_up(F.max(PRICE), 2).alias("max_price_eur_mwh"),
+            exact_mean(_share(), 1).alias("avg_renewable_pct"),
+            exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
+            round_half_up(F.min(_price()), 2).alias("min_price_eur_mwh"),
+            round_half_up(F.max(_price()), 2).alias("max_price_eur_mwh"),
             _negative_hours().alias("negative_price_hours"),
         )
         .withColumn(
@@ -114,16 +120,16 @@ def peak_offpeak_by_season(hourly: DataFrame) -> DataFrame:
         hourly.groupBy("area_code", "season", "is_peak_hour")
         .agg(
             F.count(F.lit(1)).alias("hour_count"),
-            exact_mean(SHARE, 1).alias("avg_renewable_pct"),
-            exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
-            round_half_up(F.stddev_samp(PRICE), 2).alias("price_stddev"),
+            exact_mean(_share(), 1).alias("avg_renewable_pct"),
+            exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
+            round_half_up(F.stddev_samp(_price()), 2).alias("price_stddev"),
         )
         .orderBy("area_code", "season", "is_peak_hour")
     )
 
 
 def _top_hours(hourly: DataFrame, k: int, ascending: bool) -> DataFrame:
-    order = PRICE.asc_nulls_last() if ascending else PRICE.desc_nulls_last()
+    order = _price().asc_nulls_last() if ascending else _price().desc_nulls_last()
     w = Window.partitionBy("area_code").orderBy(order, F.col("interval_start_utc").asc())
     ranked = hourly.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
     out = ranked.select(
@@ -132,10 +138,10 @@ def _top_hours(hourly: DataFrame, k: int, ascending: bool) -> DataFrame:
         "season",
         "hour",
         "is_weekend",
-        round_half_up(SHARE, 1).alias("renewable_share_pct"),
+        round_half_up(_share(), 1).alias("renewable_share_pct"),
         round_half_up(F.col("total_wind_mwh"), 0).alias("wind_mwh"),
         round_half_up(F.col("photovoltaics_mwh"), 0).alias("solar_mwh"),
-        round_half_up(PRICE, 2).alias("price_eur_mwh"),
+        round_half_up(_price(), 2).alias("price_eur_mwh"),
         "_rank",
     )
     return out.orderBy("area_code", "_rank").drop("_rank")
@@ -176,7 +182,7 @@ def _ols(df: DataFrame, keys: list[str]) -> DataFrame:
     Only counts and sums travel through the shuffle; NULL-guarded so that
     degenerate groups give NULL instead of an error.
     """
-    y, x = PRICE, SHARE
+    y, x = _price(), _share()
     pairs = df.filter(x.isNotNull() & y.isNotNull())
     stats = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -219,8 +225,8 @@ def seasonal_premium(hourly: DataFrame) -> DataFrame:
     """How much higher the mean winter price is than the mean summer price."""
     season = F.col("season")
     means = hourly.groupBy("area_code").agg(
-        F.avg(F.when(season == "Winter", PRICE)).alias("winter_avg_price"),
-        F.avg(F.when(season == "Summer", PRICE)).alias("summer_avg_price"),
+        F.avg(F.when(season == "Winter", _price())).alias("winter_avg_price"),
+        F.avg(F.when(season == "Summer", _price())).alias("summer_avg_price"),
     )
     ratio = F.try_divide(F.col("winter_avg_price"), F.col("summer_avg_price"))
     return means.withColumn("premium_pct", (ratio - F.lit(1.0)) * F.lit(100.0))
@@ -230,7 +236,7 @@ def price_band_distribution(hourly: DataFrame) -> DataFrame:
     """Hours per fine price band with the band's share of the area's hours."""
     per_band = hourly.groupBy("area_code", "price_band").agg(
         F.count(F.lit(1)).alias("hours"),
-        exact_mean(SHARE, 2).alias("avg_renewable_share_pct"),
+        exact_mean(_share(), 2).alias("avg_renewable_share_pct"),
     )
     area_hours = F.sum("hours").over(Window.partitionBy("area_code"))
     return per_band.select(
@@ -246,8 +252,8 @@ def price_by_trade_position(hourly: DataFrame) -> DataFrame:
     """Price and share by cross-border trade position per area."""
     return hourly.groupBy("area_code", "trade_position").agg(
         F.count(F.lit(1)).alias("hours"),
-        exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
-        exact_mean(SHARE, 2).alias("avg_renewable_share_pct"),
+        exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
+        exact_mean(_share(), 2).alias("avg_renewable_share_pct"),
         exact_mean("net_flow_mwh", 2).alias("avg_net_flow_mwh"),
         _negative_hours().alias("negative_price_hours"),
     )
@@ -257,8 +263,8 @@ def hour_of_day_profile(hourly: DataFrame) -> DataFrame:
     """Average daily shape by hour of day per area and season."""
     return hourly.groupBy("area_code", "season", "hour").agg(
         F.count(F.lit(1)).alias("hours"),
-        exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
-        exact_mean(SHARE, 2).alias("avg_renewable_share_pct"),
+        exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
+        exact_mean(_share(), 2).alias("avg_renewable_share_pct"),
         exact_mean("photovoltaics_mwh", 0).alias("avg_solar_mwh"),
         _negative_hours().alias("negative_price_hours"),
     )
@@ -299,7 +305,7 @@ def market_value_monthly(hourly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours"),
         exact_sum("market_value_keur", 2).alias("market_value_keur"),
         exact_sum("renewable_market_value_keur", 2).alias("renewable_market_value_keur"),
-        exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
+        exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
     )
 
 
@@ -310,7 +316,7 @@ def approx_price_quantiles(hourly: DataFrame, accuracy: int = 10_000) -> DataFra
     across tasks, so no group is ever sorted in one place.  With the default
     accuracy the rank error is at most 1/accuracy of the group size.
     """
-    q = F.percentile_approx(PRICE, [0.05, 0.5, 0.95], accuracy)
+    q = F.percentile_approx(_price(), [0.05, 0.5, 0.95], accuracy)
     return (
         hourly.groupBy("area_code", "renewable_share_bucket")
         .agg(F.count(F.lit(1)).alias("hours"), q.alias("_q"))
@@ -334,9 +340,9 @@ def negative_price_runs(hourly: DataFrame) -> DataFrame:
     aggregate.
     """
     neg_hours = (
-        hourly.filter(PRICE < 0)
+        hourly.filter(_price() < 0)
         .groupBy("area_code", "interval_start_utc")
-        .agg(F.min(PRICE).alias("low"))
+        .agg(F.min(_price()).alias("low"))
     )
     epoch_hour = F.floor(F.unix_seconds(F.col("interval_start_utc")) / F.lit(3600)).cast("bigint")
     rank = F.row_number().over(Window.partitionBy("area_code").orderBy("interval_start_utc"))
@@ -370,8 +376,8 @@ def daily_peak_spread(hourly: DataFrame) -> DataFrame:
     agg = hourly.groupBy("area_code", "date").agg(
         count_where(peak).alias("peak_hours"),
         count_where(~peak).alias("offpeak_hours"),
-        F.avg(F.when(peak, PRICE).cast(EXACT)).alias("_peak"),
-        F.avg(F.when(~peak, PRICE).cast(EXACT)).alias("_off"),
+        F.avg(F.when(peak, _price()).cast(EXACT)).alias("_peak"),
+        F.avg(F.when(~peak, _price()).cast(EXACT)).alias("_off"),
     )
     return agg.select(
         "area_code",
@@ -390,8 +396,8 @@ def area_overview(hourly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours"),
         F.min("interval_start_utc").alias("first_hour"),
         F.max("interval_start_utc").alias("last_hour"),
-        exact_mean(PRICE, 2).alias("avg_price_eur_mwh"),
-        exact_mean(SHARE, 2).alias("avg_renewable_share_pct"),
+        exact_mean(_price(), 2).alias("avg_price_eur_mwh"),
+        exact_mean(_share(), 2).alias("avg_renewable_share_pct"),
         _negative_hours().alias("negative_price_hours"),
         count_where(F.col("trade_position") == "Unknown").alias("unknown_flow_hours"),
     )
