@@ -280,12 +280,13 @@ def parse_quantity(text: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def flow_points(documents: DataFrame) -> DataFrame:
+def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per published point of each ok document.
 
     time = start + step * (position - 1); missing position is 1, missing
     quantity NULL.  A Period without a (parsable) start is skipped, skipped
     positions are not filled, and points landing on the same time all stay.
+    `keep` names request-key columns to carry along (such as ``day``).
     """
     periods = _period_rows(documents).select(
         *REQUEST_KEY,
@@ -296,7 +297,7 @@ def flow_points(documents: DataFrame) -> DataFrame:
         F.col("p.Point").alias("points"),
     )
     pts = periods.filter(F.col("start").isNotNull()).select(
-        "area_code", "neighbor", "direction", "start", "step", F.explode("points").alias("pt")
+        "area_code", "neighbor", "direction", *keep, "start", "step", F.explode("points").alias("pt")
     )
     raw_pos = F.nullif(F.trim(F.col("pt.position")), F.lit(""))
     position = F.when(raw_pos.isNull(), F.lit(1)).otherwise(raw_pos.try_cast("int"))
@@ -308,6 +309,7 @@ def flow_points(documents: DataFrame) -> DataFrame:
         "neighbor",
         "direction",
         parse_quantity(F.col("pt.quantity")).alias("flow_mwh"),
+        *keep,
     ).filter(F.col("timestamp_utc").isNotNull())
 
 
@@ -334,13 +336,16 @@ def resolution_mix(documents: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ hourly
 
 
-def hourly_flows(points: DataFrame) -> DataFrame:
-    """Exports and imports per area, hour and neighbour (0.0 for an empty side)."""
+def hourly_flows(points: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Exports and imports per area, hour and neighbour (0.0 for an empty side).
+
+    `keys` adds grouping columns carried by the points (such as ``day``).
+    """
     is_export = F.startswith(F.col("direction"), F.concat(F.col("area_code"), F.lit("_to_")))
     q = F.col("flow_mwh")
     return (
         points.withColumn("hour_utc", F.date_trunc("hour", F.col("timestamp_utc")))
-        .groupBy("area_code", "hour_utc", "neighbor")
+        .groupBy("area_code", "hour_utc", "neighbor", *keys)
         .agg(
             F.coalesce(F.sum(F.when(is_export, q)), F.lit(0.0)).alias("total_exports_mwh"),
             F.coalesce(F.sum(F.when(~is_export, q)), F.lit(0.0)).alias("total_imports_mwh"),

@@ -167,14 +167,14 @@ class MarketLayers:
     def hourly_mart(self) -> DataFrame:
         def build(path):
             mart = self.enriched().select(*market.HOURLY_MART_COLUMNS)
-            sinks.write_parquet(mart.orderBy("area_code", "interval_start_utc"), path)
+            sinks.write_sorted_parquet(mart, path, ["area_code", "interval_start_utc"])
 
         return self.spark.read.parquet(self._ensure("hourly_mart", build))
 
     def daily_mart(self) -> DataFrame:
         def build(path):
             daily = reports.daily_summary(self.hourly_mart())
-            sinks.write_parquet(daily.orderBy("area_code", "date"), path)
+            sinks.write_sorted_parquet(daily, path, ["area_code", "date"])
 
         return self.spark.read.parquet(self._ensure("daily_mart", build))
 

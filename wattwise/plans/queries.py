@@ -387,3 +387,70 @@ def local_time_to_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
             diagnostics.local_to_utc(layers.raw(PRICE_EXPORTS), PRICE_EXPORTS),
         ]
     )
+
+
+# ------------------------------------------------------------ streaming
+
+
+def stream_flows_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly flows maintained by streaming the landed responses to the end."""
+    from wattwise.session import fresh_dir
+    from wattwise.sources.tables import FLOW_RESPONSES, table_path
+    from wattwise.streaming.flows import FlowDocumentStream
+
+    layers = layers_for(spark, tables_dir)
+    job = FlowDocumentStream(spark, fresh_dir(spark, "flow-stream"), layers.areas())
+    job.run(table_path(tables_dir, FLOW_RESPONSES), layers.responses().schema)
+    return job.hourly()
+
+
+def stream_response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current triage of every landed request after streaming all responses."""
+    from wattwise.session import fresh_dir
+    from wattwise.sources.tables import FLOW_RESPONSES, table_path
+    from wattwise.streaming.flows import FlowDocumentStream
+
+    layers = layers_for(spark, tables_dir)
+    job = FlowDocumentStream(spark, fresh_dir(spark, "triage-stream"))
+    job.run(table_path(tables_dir, FLOW_RESPONSES), layers.responses().schema)
+    return job.triage()
+
+
+def stream_negative_price_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid negative-price hours emitted while streaming the price export."""
+    from wattwise.session import fresh_dir
+    from wattwise.sources.tables import PRICE_EXPORTS, table_path
+    from wattwise.streaming.prices import run_negative_price_stream
+
+    layers = layers_for(spark, tables_dir)
+    root = fresh_dir(spark, "negative-price-stream")
+    return run_negative_price_stream(
+        spark,
+        table_path(tables_dir, PRICE_EXPORTS),
+        layers.raw(PRICE_EXPORTS).schema,
+        f"{root}/rows",
+        f"{root}/_checkpoint",
+    )
+
+
+# ------------------------------------------------------------- refresh jobs
+
+
+def flows_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow history after loading overlapping and repeated day ranges."""
+    from wattwise.plans import refresh
+
+    return refresh.flows_incremental_load(spark, tables_dir)
+
+
+def model_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattwise.plans import refresh
+
+    return refresh.model_layers_refresh(spark, tables_dir)
+
+
+def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run for yesterday (UTC) on a fresh flow history."""
+    from wattwise.plans import refresh
+
+    return refresh.daily_refresh_run(spark, tables_dir)

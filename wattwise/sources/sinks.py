@@ -47,6 +47,22 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_sorted_parquet(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the Parquet output at `path` with rows sorted by `keys` in each file.
+
+    The rebalance hint (adaptive execution splits large and merges small
+    partitions) clusters rows by the leading key; each file is sorted, so its
+    min/max statistics prune well.  Readers that need a global order sort.
+    """
+    use_micros(df.sparkSession)
+    (
+        df.hint("rebalance", keys[0])
+        .sortWithinPartitions(*keys)
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+
+
 def write_flows_csv(df: DataFrame, path: str) -> bool:
     """Replace the hourly flow CSV; write nothing for an empty batch.
 
