@@ -34,17 +34,20 @@ from wattwise.sources.tables import FLOW_RESPONSES, GENERATION_EXPORTS, MARKET_A
 
 
 def default_load_ranges(first: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
-    """A load sequence over [first, end) as it happens after a stop and restart.
+    """A load sequence over [first, end) as it happens in operation.
 
-    Two overlapping halves, the second repeated, and a short backfill of the
-    first days: every day is loaded at least once, some several times.
+    A backfill that stops short of the last days, then the last three days
+    (overlapping the backfill), the same range again as after a stop and
+    restart, and a reload of the first two days: every day is loaded at
+    least once, some several times.
     """
-    mid = first + (end - first) // 2
+    day = dt.timedelta(days=1)
+    tail = max(first, end - 3 * day)
     return [
-        (first, min(end, mid + dt.timedelta(days=2))),
-        (mid, end),
-        (mid, end),
-        (first, min(end, first + dt.timedelta(days=3))),
+        (first, max(first, end - 2 * day)),
+        (tail, end),
+        (tail, end),
+        (first, min(end, first + 2 * day)),
     ]
 
 
@@ -57,15 +60,18 @@ def flows_incremental_load(
     """Load date ranges one after another into a flow history; return it.
 
     Without `ranges`, the landed days are loaded as ``default_load_ranges``
-    gives them.  Without `history_path` the history is a fresh folder.
+    gives them.  Without `history_path` the history is a fresh folder.  The
+    loads read the stored, already triaged documents of the tables folder,
+    so no document is parsed more than once however often a day is loaded.
     """
     layers = layers_for(spark, tables_dir)
     if ranges is None:
         span = layers.flow_span()
         ranges = [] if span is None else default_load_ranges(*span)
     path = history_path or fresh_dir(spark, "flow-history")
+    documents = layers.flow_documents()
     for start, end in ranges:
-        hist.load_flow_days(spark, layers.responses(), layers.areas(), path, start, end)
+        hist.load_flow_days(spark, documents, path, start, end)
     if not ranges:
         return spark.createDataFrame([], hist.HISTORY_SCHEMA)
     return hist.read_history(spark, path)
@@ -191,9 +197,7 @@ def daily_refresh_run(
     day = run_day or yesterday_utc()
     run_root = root or fresh_dir(spark, f"daily-run-{day.isoformat()}")
     history_root = history_path or f"{run_root}/flow_history"
-    hist.load_flow_days(
-        spark, layers.responses(), layers.areas(), history_root, day, day + dt.timedelta(days=1)
-    )
+    hist.load_flow_days(spark, layers.flow_documents(), history_root, day, day + dt.timedelta(days=1))
     flow_hourly = hist.read_history(spark, history_root).drop("flow_date")
     build_fact(spark, layers.clean_generation(), layers.clean_prices(), flow_hourly, f"{run_root}/fact")
     fact = sinks.read_partitioned_fact(spark, f"{run_root}/fact")

@@ -24,11 +24,14 @@ HISTORY_COLUMNS = [f.name for f in FLOWS_HOURLY_SCHEMA.fields] + ["flow_date"]
 HISTORY_SCHEMA = StructType(FLOWS_HOURLY_SCHEMA.fields + [StructField("flow_date", DateType())])
 
 
-def hourly_for_range(
-    responses: DataFrame, areas: DataFrame, start: dt.date, end: dt.date
-) -> DataFrame:
-    """Hourly flows of the requests of [start, end), with their UTC day."""
-    docs = flows.chosen_documents(flows.requested_responses(responses, areas, start, end))
+def hourly_for_range(documents: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Hourly flows of the triaged documents of [start, end), with their UTC day.
+
+    `documents` are counting responses as ``flows.chosen_documents`` gives
+    them (a stored document table or freshly triaged responses); the day
+    bounds filter them before any point is exploded.
+    """
+    docs = documents.filter((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
     hourly = flows.hourly_flows(flows.flow_points(docs))
     day = F.to_date("hour_utc")
     return hourly.withColumn("flow_date", day).filter(
@@ -42,8 +45,7 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
 
 def load_flow_days(
     spark: SparkSession,
-    responses: DataFrame,
-    areas: DataFrame,
+    documents: DataFrame,
     history: str,
     start: dt.date,
     end: dt.date,
@@ -57,16 +59,14 @@ def load_flow_days(
     if end <= start:
         return
     use_micros(spark)
-    checkpoint_root(spark)
-    rows = hourly_for_range(responses, areas, start, end).select(*HISTORY_COLUMNS)
-    staged = rows.checkpoint(eager=True)
-    present = {r["flow_date"] for r in staged.select("flow_date").distinct().collect()}
+    rows = hourly_for_range(documents, start, end).select(*HISTORY_COLUMNS)
+    present = {r["flow_date"] for r in rows.select("flow_date").distinct().collect()}
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         if present:
             (
-                staged.hint("rebalance", "flow_date")
+                rows.hint("rebalance", "flow_date")
                 .write.mode("overwrite")
                 .partitionBy("flow_date")
                 .parquet(history)
@@ -79,6 +79,14 @@ def load_flow_days(
             empty.write.mode("overwrite").parquet(f"{history}/flow_date={day.isoformat()}")
 
 
+def triaged_documents(responses: DataFrame, areas: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Counting responses of [start, end) triaged and parsed, checkpointed so
+    the documents are parsed once even though a load reads them twice."""
+    checkpoint_root(responses.sparkSession)
+    docs = flows.chosen_documents(flows.requested_responses(responses, areas, start, end))
+    return docs.checkpoint(eager=True)
+
+
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The stored history with ``flow_date`` from its directories."""
     return spark.read.schema(HISTORY_SCHEMA).option("basePath", history).parquet(history).select(

@@ -50,12 +50,19 @@ def read_delimited_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+_VERDICTS: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast only after checking it has at most `max_rows`.
 
     Beyond the bound the frame is returned unmarked and Spark plans a
     shuffle join (which adaptive execution may still turn into a broadcast
-    from runtime sizes).
+    from runtime sizes).  The row check runs once per application and plan.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _VERDICTS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _VERDICTS[key] = small
+    return F.broadcast(df) if small else df

@@ -86,8 +86,11 @@ class FlowDocumentStream:
         if not days:
             return
         stored = self._stored_documents(days)
-        candidates = fresh if stored is None else stored.unionByName(fresh)
-        merged = flows.latest_response(candidates).checkpoint(eager=True)
+        if stored is None:
+            merged = fresh
+        else:
+            # Materialised before the stored days are overwritten below.
+            merged = flows.latest_response(stored.unionByName(fresh)).checkpoint(eager=True)
         _replace_days(merged, self.documents_path, "day", days)
         contributions = flows.hourly_flows(flows.flow_points(merged, keep=("day",)), keys=("day",))
         _replace_days(contributions, self.hourly_path, "day", days)
