@@ -52,12 +52,14 @@ PERIOD_PATTERN = r"(?s)<(?:[\w.-]+:)?Period[\s>].*?</(?:[\w.-]+:)?Period\s*>"
 ROOT_NAME_PATTERN = r"<([A-Za-z_][\w.:-]*)[\s/>]"
 # Name of the last closing tag, when the body ends with one.
 LAST_CLOSE_PATTERN = r"</\s*([A-Za-z_][\w.:-]*)\s*>\s*$"
+TAIL_CHARS = 512
 FIRST_TEXT_XPATH = "(//*[local-name()='text'])[1]"
 
 PERIOD_SCHEMA = (
     "timeInterval struct<start: string>, resolution string, "
     "Point array<struct<position: string, quantity: string>>"
 )
+PERIODS_SCHEMA = f"Period array<struct<{PERIOD_SCHEMA}>>"
 XML_OPTIONS = {"ignoreNamespace": "true", "mode": "PERMISSIVE"}
 WELL_FORMED_OPTIONS = {
     "ignoreNamespace": "true",
@@ -159,7 +161,8 @@ def requested_responses(
         r = r.filter(F.col("day") >= F.lit(start))
     if end is not None:
         r = r.filter(F.col("day") < F.lit(end))
-    pairs = bounded_broadcast(area_neighbors(areas).select("area_code", "neighbor").distinct())
+    # Areas are unique and their codes de-duplicated, so the pairs are distinct.
+    pairs = bounded_broadcast(area_neighbors(areas).select("area_code", "neighbor"))
     area, nb, direction = F.col("area_code"), F.col("neighbor"), F.col("direction")
     return r.join(pairs, ["area_code", "neighbor"], "left_semi").filter(
         (direction == export_direction(area, nb)) | (direction == import_direction(area, nb))
@@ -192,17 +195,13 @@ def root_name(xml: Column) -> Column:
 
 def well_formed(xml: Column) -> Column:
     """True when the body parses as XML and ends with its root element."""
-    parsed = F.from_xml(xml, "_corrupt_record string", WELL_FORMED_OPTIONS)
+    corrupt = F.from_xml(xml, "_corrupt_record string", WELL_FORMED_OPTIONS)["_corrupt_record"]
     root = root_name(xml)
-    closes_root = F.regexp_extract(xml, LAST_CLOSE_PATTERN, 1) == root
+    # Only the tail can hold the final closing tag; searching it alone keeps
+    # the check independent of the body's length.
+    closes_root = F.regexp_extract(F.right(xml, F.lit(TAIL_CHARS)), LAST_CLOSE_PATTERN, 1) == root
     self_closed = F.regexp_extract(xml, r"^\s*(?:<\?.*?\?>\s*)?<[^>]*/>\s*$", 0) != ""
-    return (
-        xml.isNotNull()
-        & (root != "")
-        & parsed.isNotNull()
-        & parsed["_corrupt_record"].isNull()
-        & (closes_root | self_closed)
-    )
+    return F.coalesce((root != "") & corrupt.isNull() & (closes_root | self_closed), F.lit(False))
 
 
 def triage_status(xml: Column) -> Column:
@@ -219,10 +218,29 @@ def no_data_reason(xml: Column) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(UNKNOWN_REASON))
 
 
+def parse_position(text: Column) -> Column:
+    """Point position: missing or empty means 1; unparsable text gives NULL."""
+    raw = F.nullif(F.trim(text), F.lit(""))
+    return F.when(raw.isNull(), F.lit(1)).otherwise(raw.try_cast("int"))
+
+
+def parse_quantity(text: Column) -> Column:
+    """Point quantity as double; missing, empty or unparsable gives NULL."""
+    value = F.nullif(F.trim(text), F.lit("")).try_cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def parse_periods(xml: Column) -> Column:
-    """Array of every Period element, each parsed with ``PERIOD_SCHEMA``."""
+    """Every Period element, at any depth, parsed with ``PERIOD_SCHEMA``.
+
+    The Period fragments are cut out with a regular expression, joined under
+    one wrapper element and parsed in a single ``from_xml`` call per
+    document (namespace prefixes are ignored), so no per-fragment lambda
+    runs.  Texts stay as written; ``flow_points`` types them.
+    """
     fragments = F.regexp_extract_all(xml, F.lit(PERIOD_PATTERN), 0)
-    return F.transform(fragments, lambda f: F.from_xml(f, PERIOD_SCHEMA, XML_OPTIONS))
+    wrapped = F.concat(F.lit("<periods>"), F.array_join(fragments, ""), F.lit("</periods>"))
+    return F.from_xml(wrapped, PERIODS_SCHEMA, XML_OPTIONS)["Period"]
 
 
 def chosen_documents(responses: DataFrame) -> DataFrame:
@@ -230,17 +248,23 @@ def chosen_documents(responses: DataFrame) -> DataFrame:
 
     Columns: the request key, response_id, received_at, status, reason
     (only for no_data) and periods (only for ok: start, resolution and the
-    raw Point texts of every Period).
+    Point texts of every Period).
+
+    The latest response per request is picked first (a window group limit
+    keeps each task's best row per request before the shuffle), so only the
+    counting bodies are triaged and parsed, after the shuffle has spread
+    them evenly over tasks.
     """
     chosen = latest_response(responses)
+    xml = F.col("xml")
     status = F.col("status")
-    return chosen.withColumn("status", triage_status(F.col("xml"))).select(
+    return chosen.withColumn("status", triage_status(xml)).select(
         *REQUEST_KEY,
         "response_id",
         "received_at",
         "status",
-        F.when(status == STATUS_NO_DATA, no_data_reason(F.col("xml"))).alias("reason"),
-        F.when(status == STATUS_OK, parse_periods(F.col("xml"))).alias("periods"),
+        F.when(status == STATUS_NO_DATA, no_data_reason(xml)).alias("reason"),
+        F.when(status == STATUS_OK, parse_periods(xml)).alias("periods"),
     )
 
 
@@ -275,11 +299,6 @@ def step_minutes(resolution: Column) -> Column:
     return F.when(text.contains("60"), F.lit(60)).otherwise(F.lit(15))
 
 
-def parse_quantity(text: Column) -> Column:
-    value = F.nullif(F.trim(text), F.lit("")).try_cast("double")
-    return F.when(~F.isnan(value), value)
-
-
 def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per published point of each ok document.
 
@@ -299,8 +318,7 @@ def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     pts = periods.filter(F.col("start").isNotNull()).select(
         "area_code", "neighbor", "direction", *keep, "start", "step", F.explode("points").alias("pt")
     )
-    raw_pos = F.nullif(F.trim(F.col("pt.position")), F.lit(""))
-    position = F.when(raw_pos.isNull(), F.lit(1)).otherwise(raw_pos.try_cast("int"))
+    position = parse_position(F.col("pt.position"))
     return pts.select(
         "area_code",
         F.timestamp_add("MINUTE", (position - 1) * F.col("step"), F.col("start")).alias(
