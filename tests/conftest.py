@@ -43,6 +43,11 @@ def _data_root() -> str:
     return root
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return _data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(_data_root(), "sf0.01")

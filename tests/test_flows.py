@@ -198,3 +198,21 @@ def test_latest_response_wins(spark):
     )
     rows = flows.chosen_documents(df).collect()
     assert [(r.response_id, r.status, r.reason) for r in rows] == [(5, "no_data", "No data")]
+
+
+def test_odd_tables_match_reference(spark, data_root):
+    """Nulls, repeated rows and repeated keys: same answers as the reference."""
+    import os
+
+    tables = os.path.join(data_root, "odd")
+    responses, areas, _ = ref.load(tables)
+    best = ref.chosen(responses, areas)
+    assert_same_rows(spark_rows(queries.flow_points(spark, tables)), ref.all_points(best))
+    assert_same_rows(
+        spark_rows(queries.ingest_flows_hourly(spark, tables)),
+        ref.hourly(ref.all_points(best)),
+        rel=1e-12,
+        abs_tol=1e-9,
+    )
+    lo, hi = ref.span(responses)
+    assert_same_rows(spark_rows(queries.flow_response_triage(spark, tables)), ref.triage(responses, areas, lo, hi))

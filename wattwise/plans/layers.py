@@ -131,8 +131,9 @@ class MarketLayers:
         """Hourly exports/imports per area and neighbour over all landed days."""
 
         def build(path):
-            hourly = flows.hourly_flows(flows.flow_points(self.flow_documents()))
-            self._flows_written = sinks.write_flows_csv(hourly, path)
+            points = flows.flow_points(self.flow_documents())
+            hourly = flows.hourly_flows(points)
+            self._flows_written = sinks.write_flows_csv(hourly, path, probe=points)
 
         path = self._ensure("flows_hourly", build)
         if not self._flows_written:

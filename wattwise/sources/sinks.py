@@ -63,12 +63,15 @@ def write_sorted_parquet(df: DataFrame, path: str, keys: list[str]) -> None:
     )
 
 
-def write_flows_csv(df: DataFrame, path: str) -> bool:
+def write_flows_csv(df: DataFrame, path: str, probe: DataFrame | None = None) -> bool:
     """Replace the hourly flow CSV; write nothing for an empty batch.
 
-    Returns whether anything was written.
+    `probe` is an optional cheaper frame that is empty exactly when `df` is
+    (such as the points before the hourly aggregate); checking it stops at
+    the first row instead of running the aggregate twice.  Returns whether
+    anything was written.
     """
-    if df.isEmpty():
+    if (df if probe is None else probe).isEmpty():
         return False
     (
         df.select(*[f.name for f in FLOWS_HOURLY_SCHEMA.fields])
