@@ -58,3 +58,13 @@ def test_null_profile_lists_only_columns_with_nulls(spark):
 def test_accepted_labels_cover_mart(spark, sf001):
     seasons = {r.season for r in queries.staging_hours(spark, sf001).select("season").distinct().collect()}
     assert seasons <= set(L.SEASONS)
+
+
+def test_standalone_checks(spark):
+    df = spark.createDataFrame(
+        [("Winter", 1.0), ("Monsoon", None), (None, 2.0), ("Monsoon", 3.0)], "season string, price double"
+    )
+    nn = {(r.column_name, r.failures) for r in quality.not_null_failures(df, ["season", "price"]).collect()}
+    assert nn == {("season", 1), ("price", 1)}
+    bad = [(r.value, r.n) for r in quality.accepted_values_failures(df, "season", L.SEASONS).collect()]
+    assert bad == [("Monsoon", 2)]

@@ -62,6 +62,26 @@ def duplicate_keys(df: DataFrame, key: str, relation: str) -> DataFrame:
     )
 
 
+def not_null_failures(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, failures): rows where each column is NULL, one pass."""
+    counts = df.agg(*[count_where(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)])
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("failures"))
+        for i, c in enumerate(columns)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def accepted_values_failures(df: DataFrame, column: str, values) -> DataFrame:
+    """(value, n) for each non-NULL value outside `values`; NULL passes."""
+    c = F.col(column)
+    return (
+        df.filter(c.isNotNull() & ~c.isin(*values))
+        .groupBy(c.alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def _suite_row(relation: str, test: str, column: str, failures) -> F.Column:
     return F.struct(
         F.lit(relation).alias("relation"),

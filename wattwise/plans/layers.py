@@ -26,6 +26,7 @@ write, so they cost no extra pass.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import threading
 
@@ -45,6 +46,8 @@ from wattwise.sources.tables import (
     read_table,
 )
 
+log = logging.getLogger("wattwise")
+
 _REGISTRY: dict[tuple[str, str], "MarketLayers"] = {}
 _LOCK = threading.RLock()
 
@@ -63,6 +66,12 @@ def write_observed(df: DataFrame, path: str, extra: list | None = None) -> dict:
     return dict(obs.get)
 
 
+def _log_nulls(table: str, observed: dict) -> None:
+    rows = observed.get("__rows", 0)
+    nulls = {k: v for k, v in observed.items() if k != "__rows" and v}
+    log.info("%s: %d rows; NULL counts %s", table, rows, nulls)
+
+
 class MarketLayers:
     """Lazily built, stored layers over one tables folder."""
 
@@ -92,6 +101,12 @@ class MarketLayers:
                 self._built.add(layer)
         return self.path(layer)
 
+    def _view(self, name: str, path: str) -> DataFrame:
+        """The stored table at `path`, also published as a view named `name`."""
+        df = self.spark.read.parquet(path)
+        df.createOrReplaceTempView(name)
+        return df
+
     def zones(self) -> DataFrame:
         return self.raw(ZONES)
 
@@ -107,6 +122,7 @@ class MarketLayers:
         def build(path):
             df = cleaning.clean_generation(self.raw(GENERATION_EXPORTS))
             self.reports["generation"] = write_observed(df, path)
+            _log_nulls("generation", self.reports["generation"])
 
         return self.spark.read.parquet(self._ensure("clean_generation", build))
 
@@ -114,6 +130,7 @@ class MarketLayers:
         def build(path):
             df = cleaning.clean_prices(self.raw(PRICE_EXPORTS))
             self.reports["prices"] = write_observed(df, path)
+            _log_nulls("prices", self.reports["prices"])
 
         return self.spark.read.parquet(self._ensure("clean_prices", build))
 
@@ -152,6 +169,9 @@ class MarketLayers:
             )
             sinks.write_partitioned_fact(observed, path)
             self.reports["fact"] = dict(obs.get)
+            total, unknown = self.reports["fact"]["total_rows"], self.reports["fact"]["unknown_rows"]
+            share = f"{unknown / total * 100:.1f}%" if total else "n/a"
+            log.info("fact: %d rows, %d without flow data (%s)", total, unknown, share)
 
         return sinks.read_partitioned_fact(self.spark, self._ensure("fact", build))
 
@@ -170,20 +190,20 @@ class MarketLayers:
             mart = self.enriched().select(*market.HOURLY_MART_COLUMNS)
             sinks.write_sorted_parquet(mart, path, ["area_code", "interval_start_utc"])
 
-        return self.spark.read.parquet(self._ensure("hourly_mart", build))
+        return self._view("hourly_mart", self._ensure("hourly_mart", build))
 
     def daily_mart(self) -> DataFrame:
         def build(path):
             daily = reports.daily_summary(self.hourly_mart())
             sinks.write_sorted_parquet(daily, path, ["area_code", "date"])
 
-        return self.spark.read.parquet(self._ensure("daily_mart", build))
+        return self._view("daily_summary", self._ensure("daily_mart", build))
 
     def profile_mart(self) -> DataFrame:
         def build(path):
             sinks.write_parquet(reports.share_price_profile(self.hourly_mart()), path)
 
-        return self.spark.read.parquet(self._ensure("profile_mart", build))
+        return self._view("share_price_profile", self._ensure("profile_mart", build))
 
     def flow_span(self):
         """[first landed day, last landed day + 1), or None without responses."""
