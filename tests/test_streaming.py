@@ -50,7 +50,7 @@ def test_stream_hourly_equals_batch_with_restart(spark, sf001, scratch_dir):
 
 def test_stream_triage_equals_batch(spark, sf001, scratch_dir):
     layers, source = _landing(spark, sf001, scratch_dir, parts=3)
-    job = FlowDocumentStream(spark, f"{scratch_dir}/state")
+    job = FlowDocumentStream(spark, f"{scratch_dir}/state", hourly=False)
     job.run(source, layers.responses().schema, max_files_per_trigger=1)
     got = spark_rows(job.triage())
     want = spark_rows(queries.flow_response_triage(spark, sf001).filter(F.col("status") != "missing"))

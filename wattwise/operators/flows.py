@@ -243,7 +243,7 @@ def parse_periods(xml: Column) -> Column:
     return F.from_xml(wrapped, PERIODS_SCHEMA, XML_OPTIONS)["Period"]
 
 
-def chosen_documents(responses: DataFrame) -> DataFrame:
+def chosen_documents(responses: DataFrame, parse: bool = True) -> DataFrame:
     """One row per request with landed rows: the counting response, triaged.
 
     Columns: the request key, response_id, received_at, status, reason
@@ -253,7 +253,8 @@ def chosen_documents(responses: DataFrame) -> DataFrame:
     The latest response per request is picked first (a window group limit
     keeps each task's best row per request before the shuffle), so only the
     counting bodies are triaged and parsed, after the shuffle has spread
-    them evenly over tasks.
+    them evenly over tasks.  With ``parse=False`` the bodies are only
+    triaged and ``periods`` stays NULL.
     """
     chosen = latest_response(responses)
     xml = F.col("xml")
@@ -264,7 +265,11 @@ def chosen_documents(responses: DataFrame) -> DataFrame:
         "received_at",
         "status",
         F.when(status == STATUS_NO_DATA, no_data_reason(xml)).alias("reason"),
-        F.when(status == STATUS_OK, parse_periods(xml)).alias("periods"),
+        (
+            F.when(status == STATUS_OK, parse_periods(xml))
+            if parse
+            else F.lit(None).cast(f"array<struct<{PERIOD_SCHEMA}>>")
+        ).alias("periods"),
     )
 
 

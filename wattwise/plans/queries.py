@@ -411,7 +411,7 @@ def stream_response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wattwise.streaming.flows import FlowDocumentStream
 
     layers = layers_for(spark, tables_dir)
-    job = FlowDocumentStream(spark, fresh_dir(spark, "triage-stream"))
+    job = FlowDocumentStream(spark, fresh_dir(spark, "triage-stream"), hourly=False)
     job.run(table_path(tables_dir, FLOW_RESPONSES), layers.responses().schema)
     return job.triage()
 

@@ -57,13 +57,22 @@ class FlowDocumentStream:
     """Stateful merge of streamed flow responses into per-day tables.
 
     `areas`, when given, limits the documents to configured requests (as the
-    batch jobs do); without it every landed request is kept.
+    batch jobs do); without it every landed request is kept.  With
+    `hourly=False` only the triage is kept: bodies are classified but their
+    points are neither parsed nor rolled up.
     """
 
-    def __init__(self, spark: SparkSession, root: str, areas: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        areas: DataFrame | None = None,
+        hourly: bool = True,
+    ):
         self.spark = spark
         self.root = root
         self.areas = areas
+        self.keep_hourly = hourly
         self.documents_path = f"{root}/documents"
         self.hourly_path = f"{root}/hourly_by_day"
         self.checkpoint_path = f"{root}/_checkpoint"
@@ -81,7 +90,7 @@ class FlowDocumentStream:
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         """Merge one micro-batch (idempotent for a replayed batch)."""
         rows = batch if self.areas is None else flows.requested_responses(batch, self.areas)
-        fresh = flows.chosen_documents(rows).checkpoint(eager=True)
+        fresh = flows.chosen_documents(rows, parse=self.keep_hourly).checkpoint(eager=True)
         days = sorted(r["day"] for r in fresh.select("day").distinct().collect())
         if not days:
             return
@@ -92,6 +101,8 @@ class FlowDocumentStream:
             # Materialised before the stored days are overwritten below.
             merged = flows.latest_response(stored.unionByName(fresh)).checkpoint(eager=True)
         _replace_days(merged, self.documents_path, "day", days)
+        if not self.keep_hourly:
+            return
         contributions = flows.hourly_flows(flows.flow_points(merged, keep=("day",)), keys=("day",))
         _replace_days(contributions, self.hourly_path, "day", days)
 
