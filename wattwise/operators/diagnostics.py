@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from wattwise.functions.headers import (
     AREA_COLUMN,
-    END_COLUMN,
     KEY_COLUMNS,
     START_COLUMN,
     TIME_COLUMN,

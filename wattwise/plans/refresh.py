@@ -28,7 +28,6 @@ from wattwise.plans.layers import layers_for
 from wattwise.session import checkpoint_root, ensure_utc, fresh_dir
 from wattwise.sources import history as hist
 from wattwise.sources import sinks
-from wattwise.sources.tables import FLOW_RESPONSES, GENERATION_EXPORTS, MARKET_AREAS, PRICE_EXPORTS
 
 # ----------------------------------------------------------- flow history
 
@@ -292,16 +291,3 @@ def build_fact_from_raw(
         hourly,
         fact_root,
     )
-
-
-__all__ = [
-    "FLOW_RESPONSES",
-    "GENERATION_EXPORTS",
-    "MARKET_AREAS",
-    "PRICE_EXPORTS",
-    "build_fact_from_raw",
-    "daily_refresh_run",
-    "flows_incremental_load",
-    "model_layers_refresh",
-    "refresh_fact",
-]
