@@ -65,8 +65,11 @@ def load_flow_days(
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         if present:
+            # Whole days per writer: a day holds at most areas x 24 x
+            # neighbours rows, and up to one writer per day runs in parallel.
+            writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
             (
-                rows.hint("rebalance", "flow_date")
+                rows.repartition(writers, "flow_date")
                 .write.mode("overwrite")
                 .partitionBy("flow_date")
                 .parquet(history)

@@ -44,7 +44,9 @@ def _replace_days(df: DataFrame, path: str, column: str, days: list) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         if present:
-            df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+            # Whole days per writer, up to one writer per touched day.
+            writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
+            df.repartition(writers, column).write.mode("overwrite").partitionBy(column).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     empty = spark.createDataFrame([], df.drop(column).schema)
