@@ -29,6 +29,7 @@ import hashlib
 import logging
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,20 @@ from wattwise.sources.tables import (
 log = logging.getLogger("wattwise")
 
 _REGISTRY: dict[tuple[str, str], "MarketLayers"] = {}
-_LOCK = threading.RLock()
+_LOCK = threading.Lock()
+
+
+def in_parallel(*steps):
+    """Run independent steps (each submitting its own Spark jobs) concurrently.
+
+    Spark schedules the jobs of all steps side by side; results come back in
+    order and the first failure is raised.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
 
 
 def _slug(path: str) -> str:
@@ -84,6 +98,7 @@ class MarketLayers:
         )
         self.reports: dict[str, dict] = {}
         self._built: set[str] = set()
+        self._locks: dict[str, threading.Lock] = {}
         self._flows_written = True
 
     # ------------------------------------------------------------ helpers
@@ -95,7 +110,15 @@ class MarketLayers:
         return f"{self.root}/{layer}"
 
     def _ensure(self, layer: str, build) -> str:
+        """Build `layer` once; concurrent callers wait for the one build.
+
+        Each layer has its own lock, so independent layers build at the same
+        time; layers depend on each other without cycles, so nested builds
+        cannot deadlock.
+        """
         with _LOCK:
+            lock = self._locks.setdefault(layer, threading.Lock())
+        with lock:
             if layer not in self._built:
                 build(self.path(layer))
                 self._built.add(layer)
@@ -159,6 +182,7 @@ class MarketLayers:
 
     def fact(self) -> DataFrame:
         def build(path):
+            in_parallel(self.clean_generation, self.clean_prices, self.flows_hourly)
             totals = flows.hourly_totals(self.flows_hourly())
             fact = market.market_fact(self.clean_generation(), self.clean_prices(), totals)
             obs = Observation()
@@ -205,6 +229,11 @@ class MarketLayers:
 
         return self._view("share_price_profile", self._ensure("profile_mart", build))
 
+    def build(self) -> None:
+        """Build every stored layer, independent ones concurrently."""
+        self.hourly_mart()
+        in_parallel(self.daily_mart, self.profile_mart)
+
     def flow_span(self):
         """[first landed day, last landed day + 1), or None without responses."""
         if "span" not in self.reports:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wattwise.functions.numeric import count_where
 from wattwise.operators import cleaning, flows, market, reports
-from wattwise.plans.layers import layers_for
+from wattwise.plans.layers import in_parallel, layers_for
 from wattwise.session import checkpoint_root, ensure_utc, fresh_dir
 from wattwise.sources import history as hist
 from wattwise.sources import sinks
@@ -113,11 +113,13 @@ def refresh_layers(spark: SparkSession, fact: DataFrame, root: str) -> DataFrame
     sinks.write_sorted_parquet(hourly, f"{root}/hourly_mart", ["area_code", "interval_start_utc"])
     stored_hourly = spark.read.parquet(f"{root}/hourly_mart")
     daily = reports.daily_summary(stored_hourly).observe(daily_obs, F.count(F.lit(1)).alias("n"))
-    sinks.write_sorted_parquet(daily, f"{root}/daily_mart", ["area_code", "date"])
     profile = reports.share_price_profile(stored_hourly).observe(
         profile_obs, F.count(F.lit(1)).alias("n")
     )
-    profile.write.mode("overwrite").parquet(f"{root}/profile_mart")
+    in_parallel(
+        lambda: sinks.write_sorted_parquet(daily, f"{root}/daily_mart", ["area_code", "date"]),
+        lambda: profile.write.mode("overwrite").parquet(f"{root}/profile_mart"),
+    )
 
     market.staging(fact).createOrReplaceTempView(VIEW_NAMES["staging"])
     market.enriched(market.staging(fact)).createOrReplaceTempView(VIEW_NAMES["enriched"])
