@@ -61,21 +61,17 @@ def load_flow_days(
     use_micros(spark)
     rows = hourly_for_range(documents, start, end).select(*HISTORY_COLUMNS)
     present = {r["flow_date"] for r in rows.select("flow_date").distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if present:
-            # Whole days per writer: a day holds at most areas x 24 x
-            # neighbours rows, and up to one writer per day runs in parallel.
-            writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
-            (
-                rows.repartition(writers, "flow_date")
-                .write.mode("overwrite")
-                .partitionBy("flow_date")
-                .parquet(history)
-            )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if present:
+        # Whole days per writer: a day holds at most areas x 24 x
+        # neighbours rows, and up to one writer per day runs in parallel.
+        writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
+        (
+            rows.repartition(writers, "flow_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("flow_date")
+            .parquet(history)
+        )
     empty = spark.createDataFrame([], FLOWS_HOURLY_SCHEMA)
     for day in _days(start, end):
         if day not in present:

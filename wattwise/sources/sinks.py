@@ -112,19 +112,14 @@ def write_partitioned_fact(df: DataFrame, root: str) -> None:
 
 def replace_fact_partitions(df: DataFrame, root: str) -> None:
     """Replace only the year/month directories present in `df`."""
-    spark = df.sparkSession
-    use_micros(spark)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.hint("rebalance", *FACT_PARTITIONS)
-            .write.mode("overwrite")
-            .partitionBy(*FACT_PARTITIONS)
-            .parquet(root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    use_micros(df.sparkSession)
+    (
+        df.hint("rebalance", *FACT_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*FACT_PARTITIONS)
+        .parquet(root)
+    )
 
 
 def read_partitioned_fact(

@@ -40,15 +40,16 @@ def _replace_days(df: DataFrame, path: str, column: str, days: list) -> None:
     """Replace the `days` directories of `path` with the rows of `df`."""
     spark = df.sparkSession
     present = {r[column] for r in df.select(column).distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if present:
-            # Whole days per writer, up to one writer per touched day.
-            writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
-            df.repartition(writers, column).write.mode("overwrite").partitionBy(column).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if present:
+        # Whole days per writer, up to one writer per touched day.
+        writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
+        (
+            df.repartition(writers, column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
     empty = spark.createDataFrame([], df.drop(column).schema)
     for day in days:
         if day not in present:
