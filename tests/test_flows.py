@@ -216,3 +216,18 @@ def test_odd_tables_match_reference(spark, data_root):
     )
     lo, hi = ref.span(responses)
     assert_same_rows(spark_rows(queries.flow_response_triage(spark, tables)), ref.triage(responses, areas, lo, hi))
+
+
+def test_trailing_content(spark):
+    body = EDGE_DOC.replace("<Document", "<?xml version='1.0'?>\n<Document")
+    docs = _docs(
+        spark,
+        [
+            ("A1_to_FR", body + "\n" + " " * 2000 + "\n"),
+            ("FR_to_A1", body + "<junk/>"),
+        ],
+    )
+    got = {r.direction: r.status for r in docs.collect()}
+    assert got == {"A1_to_FR": "ok", "FR_to_A1": "malformed"}
+    assert ref.triage_one(body + "\n" + " " * 2000 + "\n")[0] == "ok"
+    assert ref.triage_one(body + "<junk/>")[0] == "malformed"

@@ -197,9 +197,10 @@ def well_formed(xml: Column) -> Column:
     """True when the body parses as XML and ends with its root element."""
     corrupt = F.from_xml(xml, "_corrupt_record string", WELL_FORMED_OPTIONS)["_corrupt_record"]
     root = root_name(xml)
-    # Only the tail can hold the final closing tag; searching it alone keeps
-    # the check independent of the body's length.
-    closes_root = F.regexp_extract(F.right(xml, F.lit(TAIL_CHARS)), LAST_CLOSE_PATTERN, 1) == root
+    # The final closing tag ends the body once trailing whitespace is cut;
+    # searching only that tail keeps the check independent of body length.
+    tail = F.right(F.rtrim(xml, F.lit(" \t\r\n")), F.lit(TAIL_CHARS))
+    closes_root = F.regexp_extract(tail, LAST_CLOSE_PATTERN, 1) == root
     self_closed = F.regexp_extract(xml, r"^\s*(?:<\?.*?\?>\s*)?<[^>]*/>\s*$", 0) != ""
     return F.coalesce((root != "") & corrupt.isNull() & (closes_root | self_closed), F.lit(False))
 

@@ -336,8 +336,9 @@ def negative_price_runs(hourly: DataFrame) -> DataFrame:
 
     Gaps-and-islands: an hour's run id is its epoch hour minus its rank
     among the area's negative hours, so consecutive hours share an id.  The
-    rank needs one ordered pass per area; the runs are then a plain
-    aggregate.
+    rank needs one ordered pass per area over its distinct negative hours,
+    a group bounded by the calendar (at most 8,784 hours per year of span)
+    rather than by data volume; the runs are then a plain aggregate.
     """
     neg_hours = (
         hourly.filter(_price() < 0)
