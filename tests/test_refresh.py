@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -119,3 +120,21 @@ def test_fact_upsert_equals_full_build(spark, sf001, scratch_dir):
     empty = [df.limit(0) for df in new]
     again = refresh.refresh_fact(spark, root, gen, px, resp, areas, *empty)
     assert_same_rows(spark_rows(again), spark_rows(got))
+
+
+def test_daily_run_restart_skips_finished_steps(spark, sf001, scratch_dir):
+    lo, _ = _span(spark, sf001)
+    root = f"{scratch_dir}/run"
+    history = f"{scratch_dir}/history"
+    first = spark_rows(refresh.daily_refresh_run(spark, sf001, lo, history, root))
+    # as if the run stopped after the load: the fact and models are redone,
+    # the load is not repeated (its marker stays)
+    import shutil
+
+    shutil.rmtree(f"{root}/_steps/fact")
+    shutil.rmtree(f"{root}/_steps/models")
+    loaded = os.path.getmtime(f"{root}/_steps/load")
+    again = spark_rows(refresh.daily_refresh_run(spark, sf001, lo, history, root))
+    assert os.path.getmtime(f"{root}/_steps/load") == loaded
+    assert_same_rows(again, first)
+    assert spark.table("hourly_mart").count() == len(first)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,10 +122,7 @@ def refresh_layers(spark: SparkSession, fact: DataFrame, root: str) -> DataFrame
         lambda: profile.write.mode("overwrite").parquet(f"{root}/profile_mart"),
     )
 
-    market.staging(fact).createOrReplaceTempView(VIEW_NAMES["staging"])
-    market.enriched(market.staging(fact)).createOrReplaceTempView(VIEW_NAMES["enriched"])
-    for layer in ("hourly_mart", "daily_mart", "profile_mart"):
-        spark.read.parquet(f"{root}/{layer}").createOrReplaceTempView(VIEW_NAMES[layer])
+    _publish_marts(spark, fact, root)
 
     counts = {
         "staging": stg_obs.get["n"],
@@ -175,6 +173,25 @@ def build_fact(
     return dict(obs.get)
 
 
+def _step_done(spark: SparkSession, marker: str) -> bool:
+    try:
+        spark.read.text(marker)
+        return True
+    except AnalysisException:
+        return False
+
+
+def _mark_step(spark: SparkSession, marker: str) -> None:
+    spark.createDataFrame([("done",)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+
+
+def _publish_marts(spark: SparkSession, fact: DataFrame, root: str) -> None:
+    market.staging(fact).createOrReplaceTempView(VIEW_NAMES["staging"])
+    market.enriched(market.staging(fact)).createOrReplaceTempView(VIEW_NAMES["enriched"])
+    for layer in ("hourly_mart", "daily_mart", "profile_mart"):
+        spark.read.parquet(f"{root}/{layer}").createOrReplaceTempView(VIEW_NAMES[layer])
+
+
 def daily_refresh_run(
     spark: SparkSession,
     tables_dir: str,
@@ -188,22 +205,41 @@ def daily_refresh_run(
     2. rebuild the fact with flow totals from the whole history,
     3. rebuild the model layers from the new fact.
 
-    Each step overwrites its own outputs deterministically, so a run that
-    stopped anywhere can be started again, and a second run changes nothing.
-    The marts become visible (as views) only after all of them are written.
+    Steps record completion markers under the run folder (by default one
+    folder per run day), so a run started again after a stop skips the
+    steps that finished and repeats no load; a step that was cut off is
+    redone from scratch, its output replaced as a whole.  A second run of
+    the same day changes nothing.  The history (by default one per tables
+    folder) keeps the days of earlier runs.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
     layers = layers_for(spark, tables_dir)
     day = run_day or yesterday_utc()
-    run_root = root or fresh_dir(spark, f"daily-run-{day.isoformat()}")
-    history_root = history_path or f"{run_root}/flow_history"
-    hist.load_flow_days(spark, layers.flow_documents(), history_root, day, day + dt.timedelta(days=1))
-    flow_hourly = hist.read_history(spark, history_root).drop("flow_date")
-    build_fact(spark, layers.clean_generation(), layers.clean_prices(), flow_hourly, f"{run_root}/fact")
+    run_root = root or f"{layers.root}/daily-runs/{day.isoformat()}"
+    history_root = history_path or f"{layers.root}/flow_history"
+    steps = f"{run_root}/_steps"
+
+    if not _step_done(spark, f"{steps}/load"):
+        hist.load_flow_days(
+            spark, layers.flow_documents(), history_root, day, day + dt.timedelta(days=1)
+        )
+        _mark_step(spark, f"{steps}/load")
+    if not _step_done(spark, f"{steps}/fact"):
+        flow_hourly = hist.read_history(spark, history_root).drop("flow_date")
+        build_fact(
+            spark, layers.clean_generation(), layers.clean_prices(), flow_hourly, f"{run_root}/fact"
+        )
+        _mark_step(spark, f"{steps}/fact")
     fact = sinks.read_partitioned_fact(spark, f"{run_root}/fact")
-    refresh_layers(spark, fact, f"{run_root}/models")
-    return spark.read.parquet(f"{run_root}/models/hourly_mart").orderBy("area_code", "interval_start_utc")
+    if not _step_done(spark, f"{steps}/models"):
+        refresh_layers(spark, fact, f"{run_root}/models")
+        _mark_step(spark, f"{steps}/models")
+    else:
+        _publish_marts(spark, fact, f"{run_root}/models")
+    return spark.read.parquet(f"{run_root}/models/hourly_mart").orderBy(
+        "area_code", "interval_start_utc"
+    )
 
 
 # ------------------------------------------------------------- fact upsert
