@@ -121,7 +121,9 @@ EDGE_DOC = (
     "<resolution>PT15M</resolution>"
     "<Point><position>1</position><quantity>100</quantity></Point>"
     "<Point><position>2</position><quantity>50.5</quantity></Point>"
-    "<Point><position>5</position></Point></Period>"
+    "<Point><position>5</position></Point>"
+    "<Point><position>6</position><quantity>Infinity</quantity></Point>"
+    "<Point><position>7</position><quantity>NaN</quantity></Point></Period>"
     "<Period><timeInterval><start>2024-06-06T02:00Z</start></timeInterval>"
     "<Point><quantity>7</quantity></Point>"
     "<Point><position>2</position><quantity>9</quantity></Point></Period>"
@@ -158,6 +160,8 @@ def test_point_edges(spark):
             ("A1_to_FR", t, 100.0),
             ("A1_to_FR", t + dt.timedelta(minutes=15), 50.5),
             ("A1_to_FR", t + dt.timedelta(hours=1), None),
+            ("A1_to_FR", t + dt.timedelta(minutes=75), None),
+            ("A1_to_FR", t + dt.timedelta(minutes=90), None),
             ("A1_to_FR", t + dt.timedelta(hours=2), 7.0),
             ("A1_to_FR", t + dt.timedelta(hours=3), 9.0),
             ("FR_to_A1", t + dt.timedelta(minutes=15), 4.0),

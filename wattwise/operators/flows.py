@@ -226,9 +226,10 @@ def parse_position(text: Column) -> Column:
 
 
 def parse_quantity(text: Column) -> Column:
-    """Point quantity as double; missing, empty or unparsable gives NULL."""
+    """Point quantity as double; missing, empty, unparsable or non-finite
+    text (NaN, Infinity) gives NULL."""
     value = F.nullif(F.trim(text), F.lit("")).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_periods(xml: Column) -> Column:
