@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from wattwise.plans import queries
 from wattwise.plans.layers import layers_for
-from wattwise.streaming.flows import FlowDocumentStream
+from wattwise.streaming.flows import FlowHourlyStream, ResponseTriageStream
 from wattwise.streaming.prices import run_negative_price_stream
 
 
@@ -36,11 +36,11 @@ def test_stream_hourly_equals_batch_with_restart(spark, sf001, scratch_dir):
     schema = layers.responses().schema
     root = f"{scratch_dir}/state"
     # first run sees only the first two files, as if stopped there
-    first = FlowDocumentStream(spark, root, layers.areas())
+    first = FlowHourlyStream(spark, root, layers.areas())
     first.run(source.replace("*", "part00[12]"), schema, max_files_per_trigger=1)
     partial = first.hourly().count()
     # restart on the whole landing folder: resumes, then sees the rest
-    second = FlowDocumentStream(spark, root, layers.areas())
+    second = FlowHourlyStream(spark, root, layers.areas())
     second.run(source, schema, max_files_per_trigger=1)
     got = spark_rows(second.hourly())
     want = spark_rows(queries.ingest_flows_hourly(spark, sf001))
@@ -50,7 +50,7 @@ def test_stream_hourly_equals_batch_with_restart(spark, sf001, scratch_dir):
 
 def test_stream_triage_equals_batch(spark, sf001, scratch_dir):
     layers, source = _landing(spark, sf001, scratch_dir, parts=3)
-    job = FlowDocumentStream(spark, f"{scratch_dir}/state", hourly=False)
+    job = ResponseTriageStream(spark, f"{scratch_dir}/state")
     job.run(source, layers.responses().schema, max_files_per_trigger=1)
     got = spark_rows(job.triage())
     want = spark_rows(queries.flow_response_triage(spark, sf001).filter(F.col("status") != "missing"))

@@ -396,10 +396,10 @@ def stream_flows_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly flows maintained by streaming the landed responses to the end."""
     from wattwise.session import fresh_dir
     from wattwise.sources.tables import FLOW_RESPONSES, table_path
-    from wattwise.streaming.flows import FlowDocumentStream
+    from wattwise.streaming.flows import FlowHourlyStream
 
     layers = layers_for(spark, tables_dir)
-    job = FlowDocumentStream(spark, fresh_dir(spark, "flow-stream"), layers.areas())
+    job = FlowHourlyStream(spark, fresh_dir(spark, "flow-stream"), layers.areas())
     job.run(table_path(tables_dir, FLOW_RESPONSES), layers.responses().schema)
     return job.hourly()
 
@@ -408,10 +408,10 @@ def stream_response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current triage of every landed request after streaming all responses."""
     from wattwise.session import fresh_dir
     from wattwise.sources.tables import FLOW_RESPONSES, table_path
-    from wattwise.streaming.flows import FlowDocumentStream
+    from wattwise.streaming.flows import ResponseTriageStream
 
     layers = layers_for(spark, tables_dir)
-    job = FlowDocumentStream(spark, fresh_dir(spark, "triage-stream"), hourly=False)
+    job = ResponseTriageStream(spark, fresh_dir(spark, "triage-stream"))
     job.run(table_path(tables_dir, FLOW_RESPONSES), layers.responses().schema)
     return job.triage()
 

@@ -1,32 +1,52 @@
-"""Flow responses as a stream: current documents, hourly flows, triage.
-
-Responses land continuously, late ones and re-fetches included.  The stream
-keeps, per request day, the counting response of every request (latest
-``received_at``, then highest ``response_id``) and the hourly contributions
-of those documents:
-
-* each micro-batch is triaged and parsed once,
-* the request days it touches are merged with the stored documents of those
-  days (the later response wins, exact resends collapse),
-* the merged days replace their directories in the document table and in
-  the contribution table.
-
-A replaced response's points therefore leave the totals with its day's
-rewrite, and no response is dropped for arriving late.  Progress lives in
-the stream's checkpoint; every batch is idempotent, so a batch replayed
-after a restart rewrites the same days with the same rows.
+"""Flow responses as a stream: hourly flows and triage kept current.
+
+Responses land continuously, late ones and re-fetches included.  Work per
+micro-batch is proportional to the responses that arrived in it:
+
+* ``FlowHourlyStream`` keeps, in Spark's state store and per area and day,
+  the counting response of every request (latest ``received_at``, then
+  highest ``response_id``) together with that response's hourly
+  contributions (a few dozen numbers per request).
+  When a later response wins, the stateful step emits the difference
+  between the new and the old contributions; the differences are appended
+  to a Parquet log whose commits follow the stream checkpoint, so each is
+  written exactly once.  The current hourly exports and imports are the sum
+  of the log per area, hour and neighbour, and a replaced response's points
+  leave the totals through its negative differences.  No response is
+  dropped for arriving late (no watermark; state is one small entry per
+  area and day).
+* ``ResponseTriageStream`` keeps the triage of the counting response per
+  request with a streaming aggregation (``max_by`` on arrival order) and
+  writes the changed requests of each batch under the batch id, so a
+  replayed batch rewrites its own output.
+
+Documents are triaged and their points timed in the JVM before the
+stateful step; the per-request Python function only compares two arrival
+stamps and adds up the points of one document per hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wattwise.operators import flows
 from wattwise.session import checkpoint_root, ensure_utc
 from wattwise.sources.sinks import use_micros
 
+DELTA_SCHEMA = (
+    "area_code string, hour_utc timestamp, neighbor string, "
+    "exports_delta double, imports_delta double, points_delta long"
+)
+STATE_SCHEMA = "winners string"
+
 
 def watch_path(path: str) -> str:
     """A file-stream path for `path`; a single landed file is watched through a
@@ -36,107 +56,254 @@ def watch_path(path: str) -> str:
     return path
 
 
-def _replace_days(df: DataFrame, path: str, column: str, days: list) -> None:
-    """Replace the `days` directories of `path` with the rows of `df`."""
-    spark = df.sparkSession
-    present = {r[column] for r in df.select(column).distinct().collect()}
-    if present:
-        # Whole days per writer, up to one writer per touched day.
-        writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
-        (
-            df.repartition(writers, column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(path)
+def _read_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(watch_path(source))
+
+
+def _periods_type() -> str:
+    return f"array<struct<{flows.PERIOD_SCHEMA}>>"
+
+
+def _timed_points(periods: Column) -> Column:
+    """Every point of the parsed Periods as (time, quantity), typed in the JVM.
+
+    Same rules as ``flows.flow_points``: Periods without a parsable start
+    are skipped, a missing position is 1, an unparsable one drops the point.
+    """
+    empty_points = F.array().cast("array<struct<position: string, quantity: string>>")
+
+    def period_points(p: Column) -> Column:
+        start = F.try_to_timestamp(F.trim(p["timeInterval"]["start"]), F.lit(flows.PERIOD_START_FORMAT))
+        step = flows.step_minutes(p["resolution"])
+        return F.transform(
+            F.coalesce(p["Point"], empty_points),
+            lambda pt: F.struct(
+                F.timestamp_add(
+                    "MINUTE", (flows.parse_position(pt["position"]) - 1) * step, start
+                ).alias("ts"),
+                flows.parse_quantity(pt["quantity"]).alias("qty"),
+            ),
         )
-    empty = spark.createDataFrame([], df.drop(column).schema)
-    for day in days:
-        if day not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+
+    all_periods = F.coalesce(periods, F.array().cast(_periods_type()))
+    timed = F.flatten(F.transform(all_periods, period_points))
+    return F.filter(timed, lambda pt: pt["ts"].isNotNull())
 
 
-class FlowDocumentStream:
-    """Stateful merge of streamed flow responses into per-day tables.
+def winner_deltas_function(ok_status: str = flows.STATUS_OK):
+    """The state function for ``applyInPandasWithState``, one call per area-day.
 
-    `areas`, when given, limits the documents to configured requests (as the
-    batch jobs do); without it every landed request is kept.  With
-    `hourly=False` only the triage is kept: bodies are classified but their
-    points are neither parsed nor rolled up.
+    The state of an (area, day) holds, for each of its requests (neighbour
+    and direction), the arrival stamp of the counting response and that
+    response's hourly contributions.  A group is bounded by the area's
+    neighbour list, not by data volume.  Built as a closure over plain
+    values, so it is shipped to the Python workers by value and needs only
+    pandas and numpy there.  Points arrive as epoch hours and quantities
+    (typed in the JVM) and are bucketed per hour with numpy.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        areas: DataFrame | None = None,
-        hourly: bool = True,
-    ):
+    def contributions(hours, quantities, export: bool) -> dict:
+        """{epoch hour: [exports, imports, points]} of one document."""
+        if hours is None or len(hours) == 0:
+            return {}
+        h = np.asarray(hours, dtype=np.int64)
+        q = np.asarray([np.nan if v is None else v for v in quantities], dtype=np.float64)
+        keys, slot = np.unique(h, return_inverse=True)
+        sums = np.bincount(slot, weights=np.nan_to_num(q, nan=0.0), minlength=len(keys))
+        counts = np.bincount(slot, minlength=len(keys))
+        side = 0 if export else 1
+        out = {}
+        for k, total, n in zip(keys.tolist(), sums.tolist(), counts.tolist()):
+            cell = [0.0, 0.0, int(n)]
+            cell[side] = total
+            out[str(k)] = cell
+        return out
+
+    def winner_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        """Update the counting responses of one area-day, emit contribution changes."""
+        area, _day = key
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        arrived = pdf["received_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+        pdf = pdf.assign(_at=arrived).sort_values(["neighbor", "direction", "_at", "response_id"])
+        latest = pdf.drop_duplicates(["neighbor", "direction"], keep="last")
+        winners = json.loads(state.get[0]) if state.exists else {}
+        changes: dict = {}
+        for i in range(len(latest)):
+            neighbor = latest["neighbor"].iat[i]
+            direction = latest["direction"].iat[i]
+            stamp = [int(latest["_at"].iat[i]), int(latest["response_id"].iat[i])]
+            request = f"{neighbor}|{direction}"
+            before = winners.get(request)
+            if before is not None and before[:2] >= stamp:
+                continue
+            if latest["status"].iat[i] == ok_status:
+                export = direction.startswith(f"{area}_to_")
+                new = contributions(latest["hours"].iat[i], latest["quantities"].iat[i], export)
+            else:
+                new = {}
+            old = before[2] if before is not None else {}
+            for h in set(old) | set(new):
+                o = old.get(h, [0.0, 0.0, 0])
+                n = new.get(h, [0.0, 0.0, 0])
+                if o != n:
+                    cell = changes.setdefault((int(h), neighbor), [0.0, 0.0, 0])
+                    cell[0] += n[0] - o[0]
+                    cell[1] += n[1] - o[1]
+                    cell[2] += n[2] - o[2]
+            winners[request] = stamp + [new]
+        state.update((json.dumps(winners),))
+        if changes:
+            keys = sorted(changes)
+            yield pd.DataFrame(
+                {
+                    "area_code": [area] * len(keys),
+                    "hour_utc": (np.asarray([k[0] for k in keys], dtype=np.int64) * 3600).astype(
+                        "datetime64[s]"
+                    ),
+                    "neighbor": [k[1] for k in keys],
+                    "exports_delta": np.asarray([changes[k][0] for k in keys], dtype=np.float64),
+                    "imports_delta": np.asarray([changes[k][1] for k in keys], dtype=np.float64),
+                    "points_delta": np.asarray([changes[k][2] for k in keys], dtype=np.int64),
+                }
+            )
+
+    return winner_deltas
+
+
+class FlowHourlyStream:
+    """Hourly exports and imports per area, hour and neighbour, kept current."""
+
+    def __init__(self, spark: SparkSession, root: str, areas: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.areas = areas
-        self.keep_hourly = hourly
-        self.documents_path = f"{root}/documents"
-        self.hourly_path = f"{root}/hourly_by_day"
+        self.log_path = f"{root}/deltas"
         self.checkpoint_path = f"{root}/_checkpoint"
 
-    def _stored_documents(self, days: list) -> DataFrame | None:
-        """Stored documents of `days`; None before the first batch was merged."""
-        try:
-            stored = self.spark.read.option("basePath", self.documents_path).parquet(
-                self.documents_path
-            )
-        except AnalysisException:
-            return None
-        return stored.filter(F.col("day").isin(days))
-
-    def apply(self, batch: DataFrame, epoch_id: int) -> None:
-        """Merge one micro-batch (idempotent for a replayed batch)."""
-        rows = batch if self.areas is None else flows.requested_responses(batch, self.areas)
-        fresh = flows.chosen_documents(rows, parse=self.keep_hourly).checkpoint(eager=True)
-        days = sorted(r["day"] for r in fresh.select("day").distinct().collect())
-        if not days:
-            return
-        stored = self._stored_documents(days)
-        if stored is None:
-            merged = fresh
-        else:
-            # Materialised before the stored days are overwritten below.
-            merged = flows.latest_response(stored.unionByName(fresh)).checkpoint(eager=True)
-        _replace_days(merged, self.documents_path, "day", days)
-        if not self.keep_hourly:
-            return
-        contributions = flows.hourly_flows(flows.flow_points(merged, keep=("day",)), keys=("day",))
-        _replace_days(contributions, self.hourly_path, "day", days)
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """Contribution changes of the counting responses, per request."""
+        rows = stream if self.areas is None else flows.requested_responses(stream, self.areas)
+        xml = F.col("xml")
+        triaged = rows.select(
+            *flows.REQUEST_KEY, "response_id", "received_at", "xml", flows.triage_status(xml).alias("status")
+        )
+        points = _timed_points(flows.parse_periods(xml))
+        ok = F.col("status") == flows.STATUS_OK
+        documents = triaged.withColumn("_points", F.when(ok, points)).select(
+            *flows.REQUEST_KEY,
+            "response_id",
+            "received_at",
+            "status",
+            F.transform(
+                "_points", lambda p: F.floor(F.unix_seconds(p["ts"]) / F.lit(3600)).cast("long")
+            ).alias("hours"),
+            F.transform("_points", lambda p: p["qty"]).alias("quantities"),
+        )
+        return documents.groupBy("area_code", "day").applyInPandasWithState(
+            winner_deltas_function(),
+            DELTA_SCHEMA,
+            STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
 
     def run(self, source: str, schema, max_files_per_trigger: int | None = None) -> None:
         """Process everything landed under `source` and stop (available-now)."""
         ensure_utc(self.spark)
         checkpoint_root(self.spark)
         use_micros(self.spark)
-        reader = self.spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         query = (
-            reader.parquet(watch_path(source))
-            .writeStream.foreachBatch(self.apply)
+            self.changes(_read_stream(self.spark, source, schema, max_files_per_trigger))
+            .writeStream.format("parquet")
+            .option("path", self.log_path)
             .option("checkpointLocation", self.checkpoint_path)
+            .outputMode("append")
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
 
     def hourly(self) -> DataFrame:
-        """Current hourly exports/imports per area, hour and neighbour."""
-        stored = self.spark.read.option("basePath", self.hourly_path).parquet(self.hourly_path)
-        return stored.groupBy("area_code", "hour_utc", "neighbor").agg(
-            F.sum("total_exports_mwh").alias("total_exports_mwh"),
-            F.sum("total_imports_mwh").alias("total_imports_mwh"),
+        """Current totals: the change log summed per area, hour and neighbour."""
+        try:
+            log = self.spark.read.schema(DELTA_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            log = self.spark.createDataFrame([], DELTA_SCHEMA)
+        return (
+            log.groupBy("area_code", "hour_utc", "neighbor")
+            .agg(
+                F.sum("exports_delta").alias("total_exports_mwh"),
+                F.sum("imports_delta").alias("total_imports_mwh"),
+                F.sum("points_delta").alias("_points"),
+            )
+            .filter(F.col("_points") > 0)
+            .drop("_points")
+        )
+
+
+class ResponseTriageStream:
+    """Triage of the counting response of every landed request, kept current."""
+
+    def __init__(self, spark: SparkSession, root: str, areas: DataFrame | None = None):
+        self.spark = spark
+        self.root = root
+        self.areas = areas
+        self.updates_path = f"{root}/updates"
+        self.checkpoint_path = f"{root}/_checkpoint"
+
+    def current(self, stream: DataFrame) -> DataFrame:
+        """Streaming aggregation: the triage of the latest response per request."""
+        rows = stream if self.areas is None else flows.requested_responses(stream, self.areas)
+        xml = F.col("xml")
+        with_status = rows.withColumn("status", flows.triage_status(xml))
+        status = F.col("status")
+        triaged = with_status.select(
+            *flows.REQUEST_KEY,
+            "response_id",
+            "received_at",
+            F.struct(
+                status.alias("status"),
+                F.when(status == flows.STATUS_NO_DATA, flows.no_data_reason(xml)).alias("reason"),
+                F.col("response_id").alias("response_id"),
+            ).alias("triage"),
+        )
+        return triaged.groupBy(*flows.REQUEST_KEY).agg(
+            F.max_by("triage", F.struct("received_at", "response_id")).alias("triage")
         )
 
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{self.updates_path}/batch={batch_id}"
+        )
+
+    def run(self, source: str, schema, max_files_per_trigger: int | None = None) -> None:
+        """Process everything landed under `source` and stop (available-now)."""
+        ensure_utc(self.spark)
+        checkpoint_root(self.spark)
+        use_micros(self.spark)
+        query = (
+            self.current(_read_stream(self.spark, source, schema, max_files_per_trigger))
+            .writeStream.outputMode("update")
+            .foreachBatch(self._write_batch)
+            .option("checkpointLocation", self.checkpoint_path)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
     def triage(self) -> DataFrame:
-        """Current status of every request with landed rows."""
-        stored = self.spark.read.option("basePath", self.documents_path).parquet(self.documents_path)
-        return stored.select(
-            *flows.REQUEST_KEY, "status", "reason", F.col("response_id").cast("bigint")
+        """The latest update of every request."""
+        updates = self.spark.read.option("basePath", self.updates_path).parquet(self.updates_path)
+        latest = updates.groupBy(*flows.REQUEST_KEY).agg(F.max_by("triage", "batch_id").alias("t"))
+        return latest.select(
+            *flows.REQUEST_KEY,
+            F.col("t.status").alias("status"),
+            F.col("t.reason").alias("reason"),
+            F.col("t.response_id").cast("bigint").alias("response_id"),
         )
