@@ -134,8 +134,8 @@ def request_grid(
             "neighbor",
             "direction",
             F.lit(DOCUMENT_TYPE).alias("document_type"),
-            F.concat(F.date_format("day", "yyyyMMdd"), F.lit("0000")).alias("period_start"),
-            F.concat(F.date_format(F.date_add("day", 1), "yyyyMMdd"), F.lit("0000")).alias(
+            F.date_format(F.col("day").cast("timestamp"), REQUEST_TIME_FORMAT).alias("period_start"),
+            F.date_format(F.date_add("day", 1).cast("timestamp"), REQUEST_TIME_FORMAT).alias(
                 "period_end"
             ),
             "in_domain",

@@ -9,7 +9,6 @@ created only for a local session that has none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,12 +57,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    p = path[len("file:") :] if path.startswith("file:") else path
-    return os.path.exists(p)

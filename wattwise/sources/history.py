@@ -6,6 +6,9 @@ of the range in the history (``flow_date`` directories).  Days outside the
 range are never touched, so a rerun of a range, or loads repeated after a
 stop and restart, leave the same history.  Days of the range that now yield
 no rows are replaced by empty days.
+
+``load_flow_days`` takes triaged documents: the stored document table of a
+tables folder, or ``triaged_documents`` computed from raw landed responses.
 """
 
 from __future__ import annotations
