@@ -15,6 +15,7 @@ from wattwise.plans.reference_sql import _MART_CTE
 
 
 def test_fact_join_semantics(spark):
+    # made-up hours: a repeated local hour, a floor price and a NULL price
     t0, t1, t2 = (dt.datetime(2024, 10, 27, h) for h in (1, 2, 3))
     gen = spark.createDataFrame(
         [("A", t, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 6.0, 12.0, 50.0) for t in (t0, t1, t1, t2)],
