@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import flow_reference as ref
+from compare import assert_same_rows, spark_rows
 from wattwise.operators import diagnostics, flows, reports
 from wattwise.plans import queries
 
@@ -144,3 +145,51 @@ def test_check_unique_finds_repeated_local_hours(spark, sf001):
     dup = mart.groupBy("area_code", "interval_start_utc").count().filter("count > 1")
     assert len(found) == dup.count()
     assert all(len(r.key_value) == 19 for r in found)
+
+
+def test_flow_reports_against_reference(spark, sf001):
+    responses, areas, _ = ref.load(sf001)
+    lo, hi = ref.span(responses)
+    per_day = defaultdict(lambda: {"ok": 0, "no_data": 0, "malformed": 0, "missing": 0})
+    for area, day, _nb, _d, status, _r, _id in ref.triage(responses, areas, lo, hi):
+        per_day[(area, day)][status] += 1
+    want = [(a, d, sum(c.values()), c["ok"], c["no_data"], c["malformed"], c["missing"]) for (a, d), c in per_day.items()]
+    assert_same_rows(spark_rows(queries.response_status_daily(spark, sf001)), want)
+
+    hourly = ref.hourly(ref.all_points(ref.chosen(responses, areas)))
+    months = defaultdict(lambda: [0, 0.0, 0.0])
+    for a, h, n, e, i in hourly:
+        m = months[(a, n, h.year, h.month)]
+        m[0] += 1
+        m[1] += e
+        m[2] += i
+    want = [(a, n, y, mo, c, e, i, e - i) for (a, n, y, mo), (c, e, i) in months.items()]
+    assert_same_rows(spark_rows(queries.net_flow_by_neighbor_month(spark, sf001)), want, rel=1e-9, abs_tol=1e-6)
+
+    totals = defaultdict(lambda: [0.0, 0.0])
+    for a, h, _n, e, i in hourly:
+        totals[(a, h)][0] += e
+        totals[(a, h)][1] += i
+    mart = queries.hourly_mart(spark, sf001).select("area_code", "interval_start_utc", "date").collect()
+    days = defaultdict(lambda: [0, 0.0, 0.0, 0.0, 0, 0, False])
+    for r in mart:
+        d = days[(r.area_code, r.date)]
+        d[0] += 1
+        t = totals.get((r.area_code, r.interval_start_utc))
+        if t is None:
+            d[4] += 1
+        else:
+            d[6] = True
+            d[1] += t[0]
+            d[2] += t[1]
+            d[3] += t[0] - t[1]
+            d[5] += 1 if t[0] - t[1] > 0 else 0
+    got = {(r.area_code, r.date): r for r in queries.daily_trade_balance(spark, sf001).collect()}
+    assert len(got) == len(days)
+    for key, (hours, e, i, net, unknown, exporter, any_flow) in days.items():
+        r = got[key]
+        assert (r.hours, r.unknown_hours, r.exporter_hours) == (hours, unknown, exporter)
+        if any_flow:
+            assert abs(r.exports_mwh - round(e, 2)) < 0.0051 and abs(r.net_flow_mwh - round(net, 2)) < 0.0051
+        else:
+            assert r.exports_mwh is None and r.net_flow_mwh is None
