@@ -63,6 +63,11 @@ def _read_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(watch_path(source))
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Partition count of stateful operators (fixed by the first run's checkpoint)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _periods_type() -> str:
     return f"array<struct<{flows.PERIOD_SCHEMA}>>"
 
@@ -189,6 +194,9 @@ class FlowHourlyStream:
     def changes(self, stream: DataFrame) -> DataFrame:
         """Contribution changes of the counting responses, per request."""
         rows = stream if self.areas is None else flows.requested_responses(stream, self.areas)
+        # Spread the bodies by the state key before parsing them: the same
+        # hash partitioning the state store needs, so it is the only shuffle.
+        rows = rows.repartition(_state_partitions(self.spark), "area_code", "day")
         xml = F.col("xml")
         triaged = rows.select(
             *flows.REQUEST_KEY, "response_id", "received_at", "xml", flows.triage_status(xml).alias("status")
@@ -260,6 +268,7 @@ class ResponseTriageStream:
     def current(self, stream: DataFrame) -> DataFrame:
         """Streaming aggregation: the triage of the latest response per request."""
         rows = stream if self.areas is None else flows.requested_responses(stream, self.areas)
+        rows = rows.repartition(_state_partitions(self.spark), *flows.REQUEST_KEY)
         xml = F.col("xml")
         with_status = rows.withColumn("status", flows.triage_status(xml))
         status = F.col("status")
