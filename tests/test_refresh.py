@@ -138,3 +138,15 @@ def test_daily_run_restart_skips_finished_steps(spark, sf001, scratch_dir):
     assert os.path.getmtime(f"{root}/_steps/load") == loaded
     assert_same_rows(again, first)
     assert spark.table("hourly_mart").count() == len(first)
+
+
+def test_forget_layers_builds_fresh_ones(spark, sf0001):
+    from wattwise.plans.layers import forget_layers
+
+    first = layers_for(spark, sf0001)
+    assert layers_for(spark, sf0001) is first
+    before = queries.merit_order(spark, sf0001).collect()
+    forget_layers(spark, sf0001)
+    second = layers_for(spark, sf0001)
+    assert second is not first and second.root != first.root
+    assert queries.merit_order(spark, sf0001).collect() == before

@@ -50,6 +50,7 @@ from wattwise.sources.tables import (
 log = logging.getLogger("wattwise")
 
 _REGISTRY: dict[tuple[str, str], "MarketLayers"] = {}
+_GENERATIONS: dict[tuple[str, str], int] = {}
 _LOCK = threading.Lock()
 
 
@@ -247,7 +248,22 @@ def layers_for(spark: SparkSession, tables_dir: str) -> MarketLayers:
     with _LOCK:
         found = _REGISTRY.get(key)
         if found is None:
+            generation = _GENERATIONS.get(key, 0) + 1
+            _GENERATIONS[key] = generation
             found = MarketLayers(spark, tables_dir)
+            found.root = f"{found.root}/v{generation}"
             _REGISTRY[key] = found
     ensure_utc(spark)
     return found
+
+
+def forget_layers(spark: SparkSession, tables_dir: str) -> None:
+    """Drop this application's stored-layer registration of `tables_dir`.
+
+    Layers reflect the tables as they were when first used; after new rows
+    land, forget the folder and the next report builds fresh layers (in a
+    new folder; the old files stay until the work folder is cleaned).
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    with _LOCK:
+        found = _REGISTRY.pop(key, None)
