@@ -62,19 +62,24 @@ def load_flow_days(
     if end <= start:
         return
     use_micros(spark)
-    rows = hourly_for_range(documents, start, end).select(*HISTORY_COLUMNS)
-    present = {r["flow_date"] for r in rows.select("flow_date").distinct().collect()}
-    if present:
-        # Whole days per writer: a day holds at most areas x 24 x
-        # neighbours rows, and up to one writer per day runs in parallel.
-        writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
-        (
-            rows.repartition(writers, "flow_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("flow_date")
-            .parquet(history)
-        )
+    # Kept for the two passes below (listing the days present, writing them);
+    # a lost executor recomputes its part from lineage.
+    rows = hourly_for_range(documents, start, end).select(*HISTORY_COLUMNS).persist()
+    try:
+        present = {r["flow_date"] for r in rows.select("flow_date").distinct().collect()}
+        if present:
+            # Whole days per writer: a day holds at most areas x 24 x
+            # neighbours rows, and up to one writer per day runs in parallel.
+            writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
+            (
+                rows.repartition(writers, "flow_date")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("flow_date")
+                .parquet(history)
+            )
+    finally:
+        rows.unpersist()
     empty = spark.createDataFrame([], FLOWS_HOURLY_SCHEMA)
     for day in _days(start, end):
         if day not in present:
