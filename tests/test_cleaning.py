@@ -29,8 +29,9 @@ def _gen(spark, rows):
     "raw,clean",
     [
         ("Wind offshore [MWh] Calculated resolutions", "wind_offshore_mwh"),
-        ("Germany/Luxembourg [€/MWh] Calculated resolutions", "germany_luxembourg_eur_mwh"),
-        ("∅ DE/LU neighbours [€/MWh] Calculated resolutions", "avg_de_lu_neighbours_eur_mwh"),
+        # made-up zone names in the display-header layout
+        ("Northland/Eastmark [€/MWh] Calculated resolutions", "northland_eastmark_eur_mwh"),
+        ("∅ NL/EM neighbours [€/MWh] Calculated resolutions", "avg_nl_em_neighbours_eur_mwh"),
         ("\ufeffStart date", "interval_start_utc"),
         ("biomass_mwh_calculated_resolutions", "biomass_mwh"),
         ("market_area_eur_mwh_calculated_resolutions", "market_area_eur_mwh"),

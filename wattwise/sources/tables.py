@@ -50,7 +50,7 @@ def read_delimited_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-_VERDICTS: dict[tuple[str, int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -61,8 +61,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     from runtime sizes).  The row check runs once per application and plan.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _VERDICTS.get(key)
+    small = _SIZE_CHECKS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _VERDICTS[key] = small
+        _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
