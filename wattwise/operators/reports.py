@@ -284,12 +284,12 @@ MIX_SOURCES = (
 
 def renewable_mix_monthly(hourly: DataFrame) -> DataFrame:
     """Monthly energy per renewable source and the energy-weighted share."""
-    from wattwise.functions.numeric import EXACT
+    from wattwise.functions.numeric import fixed_point
 
     sums = hourly.groupBy("area_code", "year", "month").agg(
         *[exact_sum(c, 2).alias(c) for c in MIX_SOURCES],
-        F.sum(F.col("total_renewable_mwh").cast(EXACT)).alias("_ren"),
-        F.sum(F.col("total_generation_mwh").cast(EXACT)).alias("_tot"),
+        F.sum(fixed_point("total_renewable_mwh")).alias("_ren"),
+        F.sum(fixed_point("total_generation_mwh")).alias("_tot"),
     )
     share = F.when(
         F.col("_tot") != 0, F.round(F.col("_ren") * F.lit(100) / F.col("_tot"), 2)
@@ -372,13 +372,13 @@ def daily_trade_balance(hourly: DataFrame) -> DataFrame:
 def daily_peak_spread(hourly: DataFrame) -> DataFrame:
     """Daily mean peak price minus mean off-peak price per area."""
     peak = F.col("is_peak_hour")
-    from wattwise.functions.numeric import EXACT
+    from wattwise.functions.numeric import fixed_point
 
     agg = hourly.groupBy("area_code", "date").agg(
         count_where(peak).alias("peak_hours"),
         count_where(~peak).alias("offpeak_hours"),
-        F.avg(F.when(peak, _price()).cast(EXACT)).alias("_peak"),
-        F.avg(F.when(~peak, _price()).cast(EXACT)).alias("_off"),
+        F.avg(fixed_point(F.when(peak, _price()))).alias("_peak"),
+        F.avg(fixed_point(F.when(~peak, _price()))).alias("_off"),
     )
     return agg.select(
         "area_code",
