@@ -58,3 +58,22 @@ def test_rounded_aggregates_are_exact_and_partition_free(spark, values, parts):
         row = frame.agg(exact_sum("x", 2).alias("s"), exact_mean("x", 2).alias("m")).first()
         assert row.s == expected_sum
         assert row.m == expected_mean
+
+
+def test_t_distribution_tail():
+    from wattwise.functions.stats import t_two_sided_p
+
+    # textbook values: t(10) = 2.0, the 97.5 % quantiles of t(1) and of the normal
+    assert abs(t_two_sided_p(2.0, 10) - 0.0733880347) < 1e-8
+    assert abs(t_two_sided_p(12.706204736, 1) - 0.05) < 1e-8
+    assert abs(t_two_sided_p(1.959963985, 1e7) - 0.05) < 1e-6
+    assert t_two_sided_p(0.0, 5) == 1.0
+
+
+def test_regression_significance(spark, sf001):
+    from wattwise.plans import queries
+
+    (row,) = queries.regression_significance(spark, sf001).collect()
+    (fit,) = queries.merit_order_regression(spark, sf001).collect()
+    assert (row.n, row.slope, row.t_stat) == (fit.n, fit.slope, fit.t_stat)
+    assert 0.0 <= row.p_value < 1e-4

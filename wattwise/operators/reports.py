@@ -221,6 +221,23 @@ def regression_by_season(hourly: DataFrame) -> DataFrame:
     return _ols(hourly, ["area_code", "season"])
 
 
+def regression_significance(hourly: DataFrame) -> DataFrame:
+    """Two-sided p-value of the price-on-share slope per area.
+
+    The fit is ``merit_order_regression``'s; the p-value of its t statistic
+    with n - 2 degrees of freedom comes from Student's t distribution,
+    evaluated on the one aggregated row per area.
+    """
+    from wattwise.functions.stats import two_sided_p_value
+
+    fit = _ols(hourly, ["area_code"])
+    p = F.when(
+        F.col("t_stat").isNotNull(),
+        two_sided_p_value(F.col("t_stat"), (F.col("n") - 2).cast("double")),
+    )
+    return fit.select("area_code", "n", "slope", "t_stat", p.alias("p_value"))
+
+
 def seasonal_premium(hourly: DataFrame) -> DataFrame:
     """How much higher the mean winter price is than the mean summer price."""
     season = F.col("season")

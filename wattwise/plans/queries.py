@@ -114,6 +114,11 @@ def regression_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.regression_by_season(_hourly(spark, tables_dir))
 
 
+def regression_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-sided p-value of the price-on-share slope per area."""
+    return reports.regression_significance(_hourly(spark, tables_dir))
+
+
 def seasonal_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.seasonal_premium(_hourly(spark, tables_dir))
 
