@@ -14,8 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators import diagnostics, flows, market, quality, reports
+from wattwise.plans import refresh
 from wattwise.plans.layers import layers_for
-from wattwise.sources.tables import GENERATION_EXPORTS, PRICE_EXPORTS
+from wattwise.session import fresh_dir
+from wattwise.sources.sinks import read_partitioned_fact
+from wattwise.sources.tables import (
+    FLOW_RESPONSES,
+    GENERATION_EXPORTS,
+    PRICE_EXPORTS,
+    table_path,
+)
+from wattwise.streaming.flows import FlowHourlyStream, ResponseTriageStream
+from wattwise.streaming.prices import run_negative_price_stream
 
 # ------------------------------------------------------------ model layers
 
@@ -46,8 +56,6 @@ def fact_month_slice(
     Without bounds the slice is the whole fact.  The bounds filter the
     partition columns, so other months' directories are never read.
     """
-    from wattwise.sources.sinks import read_partitioned_fact
-
     root = layers_for(spark, tables_dir).fact_root()
     return read_partitioned_fact(spark, root, first, last).select(*market.FACT_COLUMNS)
 
@@ -399,10 +407,6 @@ def local_time_to_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_flows_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly flows maintained by streaming the landed responses to the end."""
-    from wattwise.session import fresh_dir
-    from wattwise.sources.tables import FLOW_RESPONSES, table_path
-    from wattwise.streaming.flows import FlowHourlyStream
-
     layers = layers_for(spark, tables_dir)
     job = FlowHourlyStream(spark, fresh_dir(spark, "flow-stream"), layers.areas())
     job.run(table_path(tables_dir, FLOW_RESPONSES), layers.responses().schema)
@@ -411,10 +415,6 @@ def stream_flows_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current triage of every landed request after streaming all responses."""
-    from wattwise.session import fresh_dir
-    from wattwise.sources.tables import FLOW_RESPONSES, table_path
-    from wattwise.streaming.flows import ResponseTriageStream
-
     layers = layers_for(spark, tables_dir)
     job = ResponseTriageStream(spark, fresh_dir(spark, "triage-stream"))
     job.run(table_path(tables_dir, FLOW_RESPONSES), layers.responses().schema)
@@ -423,10 +423,6 @@ def stream_response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_negative_price_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid negative-price hours emitted while streaming the price export."""
-    from wattwise.session import fresh_dir
-    from wattwise.sources.tables import PRICE_EXPORTS, table_path
-    from wattwise.streaming.prices import run_negative_price_stream
-
     layers = layers_for(spark, tables_dir)
     root = fresh_dir(spark, "negative-price-stream")
     return run_negative_price_stream(
@@ -443,19 +439,13 @@ def stream_negative_price_hours(spark: SparkSession, tables_dir: str) -> DataFra
 
 def flows_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow history after loading overlapping and repeated day ranges."""
-    from wattwise.plans import refresh
-
     return refresh.flows_incremental_load(spark, tables_dir)
 
 
 def model_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wattwise.plans import refresh
-
     return refresh.model_layers_refresh(spark, tables_dir)
 
 
 def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run for yesterday (UTC) on a fresh flow history."""
-    from wattwise.plans import refresh
-
     return refresh.daily_refresh_run(spark, tables_dir)
