@@ -284,8 +284,14 @@ def refresh_fact(
     ensure_utc(spark)
     checkpoint_root(spark)
     touched = touched_area_months(new_generation, new_prices, new_responses).checkpoint(eager=True)
-    if touched.isEmpty():
+    # The touched months are few (bounded by the calendar span); their date
+    # range prunes the document scan and the fact partitions read below.
+    months = sorted({(r["year"], r["month"]) for r in touched.select("year", "month").distinct().collect()})
+    if not months:
         return sinks.read_partitioned_fact(spark, fact_root).select(*market.FACT_COLUMNS)
+    first_day = dt.date(months[0][0], months[0][1], 1)
+    last_y, last_m = months[-1]
+    last_day = dt.date(last_y + last_m // 12, last_m % 12 + 1, 1) - dt.timedelta(days=1)
     keys = ["area_code", "year", "month"]
 
     def only_touched(raw: DataFrame) -> DataFrame:
@@ -295,13 +301,14 @@ def refresh_fact(
 
     gen = cleaning.clean_generation(only_touched(generation_raw))
     px = cleaning.clean_prices(only_touched(prices_raw), drop=[])
-    resp = responses.withColumn("year", F.year("day")).withColumn("month", F.month("day"))
+    resp = responses.filter(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    resp = resp.withColumn("year", F.year("day")).withColumn("month", F.month("day"))
     resp = resp.join(touched, keys, "left_semi").drop("year", "month")
     docs = flows.chosen_documents(flows.requested_responses(resp, areas))
     hourly = flows.hourly_flows(flows.flow_points(docs))
     recomputed = market.market_fact(gen, px, flows.hourly_totals(hourly))
 
-    old = sinks.read_partitioned_fact(spark, fact_root)
+    old = sinks.read_partitioned_fact(spark, fact_root, months[0], months[-1])
     touched_months = touched.select("year", "month").distinct()
     kept = old.join(touched_months, ["year", "month"], "left_semi").join(touched, keys, "left_anti")
     merged = kept.select(*market.FACT_COLUMNS).unionByName(recomputed.select(*market.FACT_COLUMNS))
