@@ -60,17 +60,16 @@ def flows_incremental_load(
     """Load date ranges one after another into a flow history; return it.
 
     Without `ranges`, the landed days are loaded as ``default_load_ranges``
-    gives them.  Without `history_path` the history is a fresh folder.  The
-    loads read the stored, already triaged documents of the tables folder,
-    so no document is parsed more than once however often a day is loaded.
+    gives them.  Without `history_path` the history is a fresh folder.  Each
+    load reads and parses only the landed documents of its own days.
     """
     layers = layers_for(spark, tables_dir)
     if ranges is None:
         span = layers.flow_span()
         ranges = [] if span is None else default_load_ranges(*span)
     path = history_path or fresh_dir(spark, "flow-history")
-    documents = layers.flow_documents()
     for start, end in ranges:
+        documents = hist.triaged_documents(layers.responses(), layers.areas(), start, end)
         hist.load_flow_days(spark, documents, path, start, end)
     if not ranges:
         return spark.createDataFrame([], hist.HISTORY_SCHEMA)
@@ -221,9 +220,9 @@ def daily_refresh_run(
     steps = f"{run_root}/_steps"
 
     if not _step_done(spark, f"{steps}/load"):
-        hist.load_flow_days(
-            spark, layers.flow_documents(), history_root, day, day + dt.timedelta(days=1)
-        )
+        next_day = day + dt.timedelta(days=1)
+        documents = hist.triaged_documents(layers.responses(), layers.areas(), day, next_day)
+        hist.load_flow_days(spark, documents, history_root, day, next_day)
         _mark_step(spark, f"{steps}/load")
     if not _step_done(spark, f"{steps}/fact"):
         flow_hourly = hist.read_history(spark, history_root).drop("flow_date")

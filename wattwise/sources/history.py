@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from wattwise.operators import flows
-from wattwise.session import checkpoint_root
 from wattwise.sources.sinks import FLOWS_HOURLY_SCHEMA, use_micros
 
 HISTORY_COLUMNS = [f.name for f in FLOWS_HOURLY_SCHEMA.fields] + ["flow_date"]
@@ -87,11 +86,12 @@ def load_flow_days(
 
 
 def triaged_documents(responses: DataFrame, areas: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Counting responses of [start, end) triaged and parsed, checkpointed so
-    the documents are parsed once even though a load reads them twice."""
-    checkpoint_root(responses.sparkSession)
-    docs = flows.chosen_documents(flows.requested_responses(responses, areas, start, end))
-    return docs.checkpoint(eager=True)
+    """Counting responses of [start, end), triaged and parsed.
+
+    The day bounds are pushed into the scan of the landed responses, so a
+    load parses only the documents of its own days.
+    """
+    return flows.chosen_documents(flows.requested_responses(responses, areas, start, end))
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
