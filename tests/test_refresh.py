@@ -150,3 +150,20 @@ def test_forget_layers_builds_fresh_ones(spark, sf0001):
     second = layers_for(spark, sf0001)
     assert second is not first and second.root != first.root
     assert queries.merit_order(spark, sf0001).collect() == before
+
+
+def test_documents_for_a_range_parse_only_that_range(spark, sf001, capsys):
+    from wattwise.plans.layers import MarketLayers
+
+    lo, _ = _span(spark, sf001)
+    hi = lo + dt.timedelta(days=2)
+    fresh = MarketLayers(spark, sf001, root=f"{layers_for(spark, sf001).root}-fresh")
+    parsed = fresh.documents_for(lo, hi)
+    capsys.readouterr()
+    parsed.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(day," in plan and "LessThan(day," in plan
+    stored = layers_for(spark, sf001)
+    stored.flow_documents()
+    cols = ["area_code", "day", "neighbor", "direction", "response_id", "status", "reason"]
+    assert_same_rows(spark_rows(parsed.select(*cols)), spark_rows(stored.documents_for(lo, hi).select(*cols)))

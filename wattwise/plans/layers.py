@@ -168,6 +168,18 @@ class MarketLayers:
 
         return self.spark.read.parquet(self._ensure("flow_documents", build))
 
+    def documents_for(self, start, end) -> DataFrame:
+        """Triaged documents of the days [start, end).
+
+        Reuses the stored document table when this application has already
+        built it; otherwise parses only the landed documents of those days,
+        so a fresh daily run never parses the whole history.
+        """
+        if "flow_documents" in self._built:
+            day = F.col("day")
+            return self.flow_documents().filter((day >= F.lit(start)) & (day < F.lit(end)))
+        return flows.chosen_documents(flows.requested_responses(self.responses(), self.areas(), start, end))
+
     def flows_hourly(self) -> DataFrame:
         """Hourly exports/imports per area and neighbour over all landed days."""
 

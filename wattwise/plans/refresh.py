@@ -61,7 +61,8 @@ def flows_incremental_load(
 
     Without `ranges`, the landed days are loaded as ``default_load_ranges``
     gives them.  Without `history_path` the history is a fresh folder.  Each
-    load reads and parses only the landed documents of its own days.
+    load reads only the documents of its own days (stored ones when this
+    application already holds them, else parsed from the landed rows).
     """
     layers = layers_for(spark, tables_dir)
     if ranges is None:
@@ -69,8 +70,7 @@ def flows_incremental_load(
         ranges = [] if span is None else default_load_ranges(*span)
     path = history_path or fresh_dir(spark, "flow-history")
     for start, end in ranges:
-        documents = hist.triaged_documents(layers.responses(), layers.areas(), start, end)
-        hist.load_flow_days(spark, documents, path, start, end)
+        hist.load_flow_days(spark, layers.documents_for(start, end), path, start, end)
     if not ranges:
         return spark.createDataFrame([], hist.HISTORY_SCHEMA)
     return hist.read_history(spark, path)
@@ -221,8 +221,7 @@ def daily_refresh_run(
 
     if not _step_done(spark, f"{steps}/load"):
         next_day = day + dt.timedelta(days=1)
-        documents = hist.triaged_documents(layers.responses(), layers.areas(), day, next_day)
-        hist.load_flow_days(spark, documents, history_root, day, next_day)
+        hist.load_flow_days(spark, layers.documents_for(day, next_day), history_root, day, next_day)
         _mark_step(spark, f"{steps}/load")
     if not _step_done(spark, f"{steps}/fact"):
         flow_hourly = hist.read_history(spark, history_root).drop("flow_date")
