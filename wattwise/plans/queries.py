@@ -201,7 +201,15 @@ def flow_request_grid(
     return flows.request_grid(layers.areas(), layers.zones(), lo, hi)
 
 
-def _documents_in(layers, lo: dt.date, hi: dt.date) -> DataFrame:
+def _documents_in(layers, lo: dt.date, hi: dt.date, explicit: bool) -> DataFrame:
+    """Triaged documents of [lo, hi).
+
+    A call over every landed day builds (or reuses) the stored document
+    table that later reports read; an explicit range parses only its own
+    days unless the stored table already exists.
+    """
+    if explicit:
+        return layers.documents_for(lo, hi)
     return layers.flow_documents().filter((F.col("day") >= F.lit(lo)) & (F.col("day") < F.lit(hi)))
 
 
@@ -212,7 +220,8 @@ def flow_response_triage(
     layers = layers_for(spark, tables_dir)
     lo, hi = _span(layers, start, end)
     grid = flows.request_grid(layers.areas(), layers.zones(), lo, hi)
-    return flows.triage(grid, _documents_in(layers, lo, hi))
+    explicit = start is not None or end is not None
+    return flows.triage(grid, _documents_in(layers, lo, hi, explicit))
 
 
 def response_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +247,8 @@ def flow_points(
     """Every published point of the ok documents of the range."""
     layers = layers_for(spark, tables_dir)
     lo, hi = _span(layers, start, end)
-    return flows.flow_points(_documents_in(layers, lo, hi))
+    explicit = start is not None or end is not None
+    return flows.flow_points(_documents_in(layers, lo, hi, explicit))
 
 
 def ingest_flows_hourly(
@@ -252,7 +262,7 @@ def ingest_flows_hourly(
     if start is None and end is None:
         return layers.flows_hourly()
     lo, hi = _span(layers, start, end)
-    return flows.hourly_flows(flows.flow_points(_documents_in(layers, lo, hi)))
+    return flows.hourly_flows(flows.flow_points(_documents_in(layers, lo, hi, True)))
 
 
 def flows_hourly_total(spark: SparkSession, tables_dir: str) -> DataFrame:
