@@ -62,7 +62,7 @@ def similarity(left: np.ndarray, right: np.ndarray) -> float:
 class Group(NamedTuple):
     """Items with the same number of shingles."""
 
-    items: np.ndarray
+    items: list
     hashes: list[np.ndarray]
     prints: np.ndarray  # (items, 8)
     near: np.ndarray  # (blocks, 256, items): True where a block value is near the item's
@@ -71,7 +71,9 @@ class Group(NamedTuple):
 class Benchmark:
     """The searchable form of a part of the benchmark."""
 
-    def __init__(self, item_ids: list, texts: pa.Array) -> None:
+    def __init__(self, item_ids: pa.Array, texts: pa.Array) -> None:
+        self.id_type = item_ids.type
+        ids = item_ids.to_pylist()
         words = word_hashes(texts)
         shingles = shingle_hashes(words)
         by_size: dict[int, list[int]] = defaultdict(list)
@@ -84,7 +86,7 @@ class Benchmark:
             hashes = [shingles.hashes[shingles.first[row] : shingles.first[row + 1]] for row in rows]
             prints = np.concatenate([fingerprints(bit_sums(h), np.zeros(1, int), size) for h in hashes])
             near = np.stack([NEAR[:, prints[:, block]] for block in range(BLOCKS)])
-            self.groups[size] = Group(np.array([item_ids[row] for row in rows]), hashes, prints, near)
+            self.groups[size] = Group([ids[row] for row in rows], hashes, prints, near)
             known += hashes
             sizes += [np.full(size, size)] * len(hashes)
         pairs = np.unique(np.rec.fromarrays((np.concatenate(known), np.concatenate(sizes)), names="hash,size"))
@@ -130,7 +132,7 @@ class Benchmark:
                     alike = similarity(hashes[start : start + width], group.hashes[number])
                     if alike >= SIMILARITY:
                         done.add(number)
-                        found.append((group.items[number].item(), alike, start, width))
+                        found.append((group.items[number], alike, start, width))
         return found
 
 
@@ -141,7 +143,7 @@ def parts_of(benchmark: DataFrame) -> Iterator[Benchmark]:
     parts = 1 + total // PART_CHARACTERS
     for number in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).toArrow()
-        yield Benchmark(rows.column("item_id").to_pylist(), rows.column("text").combine_chunks())
+        yield Benchmark(rows.column("item_id").combine_chunks(), rows.column("text").combine_chunks())
 
 
 def search(benchmark: Benchmark, texts: pa.Array) -> Iterator[tuple]:
@@ -172,6 +174,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 if found:
                     row, *rest = zip(*found, strict=True)
                     columns = dict(zip(COLUMNS, map(pa.array, rest), strict=True))
+                    columns["item_id"] = columns["item_id"].cast(part.id_type)
                     yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(row))} | columns)
 
         return mapped(

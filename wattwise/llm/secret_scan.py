@@ -21,6 +21,7 @@ from wattwise.llm.batches import mapped, sampled, slices
 
 SAMPLE_ROWS = 2000
 CLEAR_RATIO = 12.0  # natural log of the likelihood ratio from which a string is reported
+LEAN = 5.0
 KINDS = ("assign", "access", "hex", "random")
 
 # For each kind: a quick test for whole texts, the pattern, the group that must
@@ -60,12 +61,16 @@ def known_secrets(text: str, kinds: Iterable[str] = FORMS) -> list[tuple[str, in
 
 
 def transitions(strings: Iterable[str]) -> np.ndarray:
-    """Log probability of each character after each other; 0 stands for the start."""
-    counts = np.ones((128, 128))
+    """Log probability of each character after each other; 0 stands for the start.
+
+    Pairs that were seen seldom lean on how frequent the second character is.
+    """
+    counts = np.zeros((128, 128))
     for string in strings:
         codes = np.frombuffer(b"\0" + string.encode("ascii"), dtype=np.uint8)
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    single = (counts.sum(axis=0) + 0.5) / (counts.sum() + 64)
+    return np.log((counts + LEAN * single) / (counts.sum(axis=1, keepdims=True) + LEAN))
 
 
 def random_strings(count: int = 3000, seed: int = 5) -> list[str]:
