@@ -8,8 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from wattwise.operators import flows
 from wattwise.plans import queries, refresh
-from wattwise.plans.layers import layers_for
+from wattwise.plans.layers import MarketLayers, layers_for
 from wattwise.sources import history as hist
 from wattwise.sources import sinks
 from wattwise.sources.tables import (
@@ -17,6 +18,7 @@ from wattwise.sources.tables import (
     GENERATION_EXPORTS,
     MARKET_AREAS,
     PRICE_EXPORTS,
+    ZONES,
     read_table,
 )
 
@@ -128,11 +130,9 @@ def test_daily_run_restart_skips_finished_steps(spark, sf001, scratch_dir):
     history = f"{scratch_dir}/history"
     first = spark_rows(refresh.daily_refresh_run(spark, sf001, lo, history, root))
     # as if the run stopped after the load: the fact and models are redone,
-    # the load is not repeated (its marker stays)
-    import shutil
-
-    shutil.rmtree(f"{root}/_steps/fact")
-    shutil.rmtree(f"{root}/_steps/models")
+    # the load is not repeated (its note stays)
+    hist.write_note(spark, f"{root}/_steps/fact", "")
+    hist.write_note(spark, f"{root}/_steps/models", "")
     loaded = os.path.getmtime(f"{root}/_steps/load")
     again = spark_rows(refresh.daily_refresh_run(spark, sf001, lo, history, root))
     assert os.path.getmtime(f"{root}/_steps/load") == loaded
@@ -140,21 +140,82 @@ def test_daily_run_restart_skips_finished_steps(spark, sf001, scratch_dir):
     assert spark.table("hourly_mart").count() == len(first)
 
 
-def test_forget_layers_builds_fresh_ones(spark, sf0001):
-    from wattwise.plans.layers import forget_layers
-
-    first = layers_for(spark, sf0001)
-    assert layers_for(spark, sf0001) is first
-    before = queries.merit_order(spark, sf0001).collect()
-    forget_layers(spark, sf0001)
-    second = layers_for(spark, sf0001)
-    assert second is not first and second.root != first.root
-    assert queries.merit_order(spark, sf0001).collect() == before
+def _landing(spark, sf, folder, before):
+    """A copy of the landed tables with the flow responses of the days before `before`."""
+    for name in (ZONES, MARKET_AREAS, GENERATION_EXPORTS, PRICE_EXPORTS):
+        read_table(spark, sf, name).write.parquet(f"{folder}/{name}.parquet")
+    _land(spark, sf, folder, F.col("day") < F.lit(before))
+
+
+def _land(spark, sf, folder, rows):
+    read_table(spark, sf, FLOW_RESPONSES).filter(rows).write.mode("append").parquet(f"{folder}/{FLOW_RESPONSES}.parquet")
+
+
+def _flow_days(mart):
+    return {r.day for r in mart.filter("net_flow_mwh is not null").select(F.to_date("interval_start_utc").alias("day")).distinct().collect()}
+
+
+def test_daily_run_sees_rows_that_landed_after_a_report(spark, sf0001, scratch_dir):
+    lo, _ = _span(spark, sf0001)
+    first, second = lo, lo + dt.timedelta(days=1)
+    landing = f"{scratch_dir}/landing"
+    _landing(spark, sf0001, landing, second)
+    assert queries.flows_hourly_total(spark, landing).count() > 0
+    assert _flow_days(refresh.daily_refresh_run(spark, landing, first)) == {first}
+    _land(spark, sf0001, landing, F.col("day") == F.lit(second))
+    assert _flow_days(refresh.daily_refresh_run(spark, landing, second)) == {first, second}
+    # the first day again: the history still holds both
+    assert _flow_days(refresh.daily_refresh_run(spark, landing, first)) == {first, second}
+
+
+def test_stored_layers_serve_later_sessions(spark, sf0001):
+    before = spark_rows(queries.hourly_mart(spark, sf0001))
+    stored = layers_for(spark, sf0001)
+    later = MarketLayers(spark, sf0001)
+    assert later is not stored and later.root == stored.root
+    written = os.path.getmtime(f"{stored.root.removeprefix('file:')}/hourly_mart/_SUCCESS")
+    assert_same_rows(spark_rows(later.hourly_mart()), before)
+    assert os.path.getmtime(f"{stored.root.removeprefix('file:')}/hourly_mart/_SUCCESS") == written
+
+
+def test_stopped_fact_upsert_is_completed_by_the_next(spark, sf0001, scratch_dir):
+    fact = queries.market_fact_build(spark, sf0001)
+    root, staged = f"{scratch_dir}/fact", f"{scratch_dir}/staged"
+    sinks.write_partitioned_fact(fact, staged)
+    # as if the job stopped after it had removed a month: only other months are left
+    month = fact.agg(F.min("month")).first()[0]
+    sinks.write_partitioned_fact(fact.filter(F.col("month") != month), root)
+    if fact.select("month").distinct().count() == 1:
+        sinks.write_partitioned_fact(fact.limit(1), root)
+    hist.write_note(spark, refresh.swap_note(root), staged)
+    nothing = [read_table(spark, sf0001, t).limit(0) for t in (GENERATION_EXPORTS, PRICE_EXPORTS, FLOW_RESPONSES)]
+    got = refresh.refresh_fact(spark, root, *nothing, read_table(spark, sf0001, MARKET_AREAS), *nothing)
+    assert_same_rows(spark_rows(got), spark_rows(fact))
+
+
+def test_history_keeps_hours_of_neighbouring_days(spark, scratch_dir):
+    """Made-up documents that start at noon, so half of each one's hours lie in the next day."""
+    body = "".join(f"<Point><position>{i}</position><quantity>{i}</quantity></Point>" for i in range(1, 25))
+    days = [dt.date(2024, 7, d) for d in (1, 2, 3)]
+    rows = [
+        (i, "A", day, "N", "A_to_N", dt.datetime(2024, 7, 9), "<Publication_MarketDocument><Period><timeInterval>"
+         f"<start>{day}T12:00Z</start></timeInterval><resolution>PT60M</resolution>{body}</Period></Publication_MarketDocument>")
+        for i, day in enumerate(days)
+    ]
+    responses = spark.createDataFrame(
+        rows, "response_id long, area_code string, day date, neighbor string, direction string, received_at timestamp, xml string"
+    )
+    documents, day = flows.chosen_documents(responses), dt.timedelta(days=1)
+    once, again = f"{scratch_dir}/once", f"{scratch_dir}/again"
+    hist.load_flow_days(spark, documents, once, days[0], days[2] + day)
+    for start, end in ((days[0], days[2] + day), (days[1], days[2]), (days[0], days[1])):
+        hist.load_flow_days(spark, documents, again, start, end)
+    want = spark_rows(hist.read_history(spark, once))
+    assert len(want) == 12 + 24 + 24
+    assert_same_rows(spark_rows(hist.read_history(spark, again)), want)
 
 
 def test_documents_for_a_range_parse_only_that_range(spark, sf001, capsys):
-    from wattwise.plans.layers import MarketLayers
-
     lo, _ = _span(spark, sf001)
     hi = lo + dt.timedelta(days=2)
     fresh = MarketLayers(spark, sf001, root=f"{layers_for(spark, sf001).root}-fresh")

@@ -19,22 +19,21 @@ END_COLUMN = "end_date"
 KEY_COLUMNS = (AREA_COLUMN, START_COLUMN, END_COLUMN)
 TIME_COLUMN = "interval_start_utc"
 
-_UNIT = re.compile(r"\[(.*?)\]")
-_RESOLUTION_SUFFIX = re.compile(r"calculated[\s_]+resolutions", re.IGNORECASE)
-_NON_ALNUM = re.compile(r"[^a-z0-9]+")
+# Signs that stand for words, and the pair of words that names no measure.
+SPOKEN = str.maketrans({"∅": "avg", "€": "eur"})
+NOISE = ["calculated", "resolutions"]
 
 
 def clean_header(raw: str) -> str:
-    """Display or snake header -> clean snake_case name."""
-    name = raw.lstrip("\ufeff")
-    name = name.replace("∅", "avg").replace("€", "eur")
-    name = _UNIT.sub(lambda m: " " + m.group(1).replace("/", "_"), name)
-    name = _RESOLUTION_SUFFIX.sub("", name)
-    name = _NON_ALNUM.sub("_", name.lower())
-    name = name.strip("_")
-    if name == START_COLUMN:
-        return TIME_COLUMN
-    return name
+    """Display or snake header -> clean snake_case name: its words but for the noise."""
+    words = re.findall("[a-z0-9]+", raw.translate(SPOKEN).lower())
+    told = [
+        word
+        for place, word in enumerate(words)
+        if words[place : place + 2] != NOISE and words[max(place - 1, 0) : place + 1] != NOISE
+    ]
+    name = "_".join(told)
+    return TIME_COLUMN if name == START_COLUMN else name
 
 
 def header_map(columns: list[str]) -> list[tuple[str, str]]:

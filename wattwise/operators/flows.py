@@ -31,8 +31,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattwise.sources.tables import bounded_broadcast
-
 REQUEST_KEY = ["area_code", "day", "neighbor", "direction"]
 DOCUMENT_TYPE = "A11"
 
@@ -48,11 +46,12 @@ UNKNOWN_REASON = "unknown"
 
 # One Period element with an optional namespace prefix, across lines.
 PERIOD_PATTERN = r"(?s)<(?:[\w.-]+:)?Period[\s>].*?</(?:[\w.-]+:)?Period\s*>"
-# Name of the first element (skips the XML declaration, comments, doctype).
-ROOT_NAME_PATTERN = r"<([A-Za-z_][\w.:-]*)[\s/>]"
-# Name of the last closing tag, when the body ends with one.
-LAST_CLOSE_PATTERN = r"</\s*([A-Za-z_][\w.:-]*)\s*>\s*$"
-TAIL_CHARS = 512
+# What may stand before the root element and cannot stand inside another one.
+PROLOG_PATTERN = r"(?s)^\s*(?:<\?xml\s.*?\?>)?\s*(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)?"
+PLAIN_CDATA_PATTERN = r"<!\[CDATA\[([^<&\]]*)\]\]>"
+UNREAD_PATTERN = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+ROOT_NAME_PATTERN = r"^\s*<([^\s/<>!?]+)"
+ONE_ROOT_XPATH = "count(/*/*) = 1 and not(/*/text()[normalize-space() != ''])"
 FIRST_TEXT_XPATH = "(//*[local-name()='text'])[1]"
 
 PERIOD_SCHEMA = (
@@ -102,7 +101,7 @@ def request_grid(
     zone still gets rows, its identification code NULL.
     """
     n_days = (end - start).days
-    zone_codes = bounded_broadcast(
+    zone_codes = (
         zones.select(F.col("zone_code").alias("neighbor"), F.col("eic_code").alias("zone_eic"))
     )
     pairs = area_neighbors(areas).join(zone_codes, "neighbor", "left")
@@ -153,8 +152,8 @@ def requested_responses(
     """Landed rows that answer a request of the grid for [start, end).
 
     The day bounds are pushed to the scan; membership in the areas'
-    neighbour lists is a semi join against the (small, size-checked) list
-    of configured pairs, so the document bodies are never shuffled for it.
+    neighbour lists is a semi join against the list of configured pairs,
+    which Spark broadcasts while it is small.
     """
     r = responses
     if start is not None:
@@ -162,7 +161,7 @@ def requested_responses(
     if end is not None:
         r = r.filter(F.col("day") < F.lit(end))
     # Areas are unique and their codes de-duplicated, so the pairs are distinct.
-    pairs = bounded_broadcast(area_neighbors(areas).select("area_code", "neighbor"))
+    pairs = (area_neighbors(areas).select("area_code", "neighbor"))
     area, nb, direction = F.col("area_code"), F.col("neighbor"), F.col("direction")
     return r.join(pairs, ["area_code", "neighbor"], "left_semi").filter(
         (direction == export_direction(area, nb)) | (direction == import_direction(area, nb))
@@ -189,20 +188,33 @@ def latest_response(responses: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ triage
 
 
+def plain_xml(xml: Column) -> Column:
+    """The body without comments and instructions; CDATA counts as text, never as elements."""
+    text = F.regexp_replace(F.regexp_replace(xml, PROLOG_PATTERN, ""), PLAIN_CDATA_PATTERN, "$1")
+    return F.when(text.contains("<!") | text.contains("<?"), F.regexp_replace(text, UNREAD_PATTERN, "")).otherwise(text)
+
+
 def root_name(xml: Column) -> Column:
-    return F.regexp_extract(xml, ROOT_NAME_PATTERN, 1)
+    return F.regexp_extract(plain_xml(xml), ROOT_NAME_PATTERN, 1)
 
 
 def well_formed(xml: Column) -> Column:
-    """True when the body parses as XML and ends with its root element."""
-    corrupt = F.from_xml(xml, "_corrupt_record string", WELL_FORMED_OPTIONS)["_corrupt_record"]
-    root = root_name(xml)
-    # The final closing tag ends the body once trailing whitespace is cut;
-    # searching only that tail keeps the check independent of body length.
-    tail = F.right(F.rtrim(xml, F.lit(" \t\r\n")), F.lit(TAIL_CHARS))
-    closes_root = F.regexp_extract(tail, LAST_CLOSE_PATTERN, 1) == root
-    self_closed = F.regexp_extract(xml, r"^\s*(?:<\?.*?\?>\s*)?<[^>]*/>\s*$", 0) != ""
-    return F.coalesce((root != "") & corrupt.isNull() & (closes_root | self_closed), F.lit(False))
+    """True when the whole body parses as XML with exactly one root element.
+
+    The body is parsed inside another element, so the parser has to reach its
+    end.  One root is certain when its first closing tag ends the body; other
+    bodies are asked for the number of their outermost elements.
+    """
+    inside = F.concat(F.lit("<body>"), F.regexp_replace(xml, PROLOG_PATTERN, ""), F.lit("</body>"))
+    parses = F.from_xml(inside, "_corrupt_record string", WELL_FORMED_OPTIONS)["_corrupt_record"].isNull()
+    plain, root = plain_xml(xml), root_name(xml)
+    closing = F.concat(F.lit("</"), root)
+    rest = F.substring(plain, F.greatest(F.call_function("instr", plain, closing), F.lit(1)), F.length(plain))
+    ended = F.regexp_replace(F.substring(rest, F.lit(1), F.length(root) + 64), r"\s", "") == F.concat(closing, F.lit(">"))
+    one_root = F.when(ended & (F.length(rest) <= F.length(root) + 64), True).otherwise(
+        F.xpath_boolean(inside, F.lit(ONE_ROOT_XPATH))
+    )
+    return F.coalesce(F.when((root != "") & parses, one_root), F.lit(False))
 
 
 def triage_status(xml: Column) -> Column:
@@ -240,7 +252,7 @@ def parse_periods(xml: Column) -> Column:
     document (namespace prefixes are ignored), so no per-fragment lambda
     runs.  Texts stay as written; ``flow_points`` types them.
     """
-    fragments = F.regexp_extract_all(xml, F.lit(PERIOD_PATTERN), 0)
+    fragments = F.regexp_extract_all(plain_xml(xml), F.lit(PERIOD_PATTERN), 0)
     wrapped = F.concat(F.lit("<periods>"), F.array_join(fragments, ""), F.lit("</periods>"))
     return F.from_xml(wrapped, PERIODS_SCHEMA, XML_OPTIONS)["Period"]
 
@@ -290,6 +302,31 @@ def triage(grid: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def refetch_ranges(grid: DataFrame, triaged: DataFrame) -> DataFrame:
+    """Maximal runs of days whose document is missing or malformed, per request series.
+
+    Days of one run differ from their rank by the same date.  A series holds at
+    most one row per day, so no window grows beyond the calendar.
+    """
+    series = ["area_code", "neighbor", "direction"]
+    rank = F.row_number().over(Window.partitionBy(*series).orderBy("day"))
+    status = F.col("status")
+    unanswered = triaged.filter(status.isin(STATUS_MISSING, STATUS_MALFORMED))
+    ranges = (
+        unanswered.withColumn("run", F.date_sub("day", rank))
+        .groupBy(*series, "run")
+        .agg(
+            F.min("day").alias("start_day"),
+            F.date_add(F.max("day"), 1).alias("end_day"),
+            F.count_if(status == STATUS_MISSING).alias("missing_days"),
+            F.count_if(status == STATUS_MALFORMED).alias("malformed_days"),
+        )
+        .drop("run")
+    )
+    domains = grid.select(*series, "in_domain", "out_domain").distinct()
+    return ranges.join(domains, series)
+
+
 # ------------------------------------------------------------------ points
 
 
@@ -306,6 +343,13 @@ def step_minutes(resolution: Column) -> Column:
     return F.when(text.contains("60"), F.lit(60)).otherwise(F.lit(15))
 
 
+def point_time(start: Column, position: Column, step: Column) -> Column:
+    """Start plus position - 1 steps; NULL beyond the year 9999."""
+    minutes = (position.cast("bigint") - 1) * step
+    time = F.timestamp_micros(F.unix_micros(start) + minutes * 60_000_000)
+    return F.when(F.year(time).between(1, 9999), time)
+
+
 def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per published point of each ok document.
 
@@ -328,9 +372,7 @@ def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     position = parse_position(F.col("pt.position"))
     return pts.select(
         "area_code",
-        F.timestamp_add("MINUTE", (position - 1) * F.col("step"), F.col("start")).alias(
-            "timestamp_utc"
-        ),
+        point_time(F.col("start"), position, F.col("step")).alias("timestamp_utc"),
         "neighbor",
         "direction",
         parse_quantity(F.col("pt.quantity")).alias("flow_mwh"),
@@ -395,7 +437,7 @@ def neighbor_avg_net_flow(hourly: DataFrame, zones: DataFrame) -> DataFrame:
     means = hourly.groupBy("area_code", "neighbor").agg(
         F.avg(F.col("total_exports_mwh") - F.col("total_imports_mwh")).alias("avg_net_flow_mwh")
     )
-    names = bounded_broadcast(
+    names = (
         zones.select(F.col("zone_code").alias("neighbor"), "zone_name")
     )
     return means.join(names, "neighbor", "inner").select(
@@ -405,14 +447,14 @@ def neighbor_avg_net_flow(hourly: DataFrame, zones: DataFrame) -> DataFrame:
 
 def flow_map_edges(avg_flows: DataFrame, areas: DataFrame, zones: DataFrame) -> DataFrame:
     """One edge per area and known neighbour, width scaled within the area."""
-    ends = bounded_broadcast(
+    ends = (
         zones.select(
             F.col("zone_code").alias("neighbor"),
             F.col("latitude").alias("to_latitude"),
             F.col("longitude").alias("to_longitude"),
         )
     )
-    starts = bounded_broadcast(
+    starts = (
         areas.select(
             "area_code",
             F.col("latitude").alias("from_latitude"),
@@ -446,7 +488,7 @@ def neighbors_without_data(areas: DataFrame, zones: DataFrame, hourly: DataFrame
     """Configured neighbours of each area with no hourly flow row at all."""
     configured = area_neighbors(areas).select("area_code", "neighbor")
     present = hourly.select("area_code", "neighbor").distinct()
-    names = bounded_broadcast(zones.select(F.col("zone_code").alias("neighbor"), "zone_name"))
+    names = (zones.select(F.col("zone_code").alias("neighbor"), "zone_name"))
     return (
         configured.join(present, ["area_code", "neighbor"], "left_anti")
         .join(names, "neighbor", "left")

@@ -97,6 +97,7 @@ def market_fact(
         "renewable_share_pct",
     )
     price = F.col(price_column)
+    prices = with_columns_of(prices, [price_column])
     px = prices.filter(L.valid_price(price)).select(*KEY, price.alias("price_eur_mwh"))
     flows = flow_totals.select(
         "area_code",
@@ -114,6 +115,11 @@ def market_fact(
     )
 
 
+def with_columns_of(df: DataFrame, names: list[str]) -> DataFrame:
+    """`df` with a NULL double column for each name it lacks."""
+    return df.withColumns({c: F.lit(None).cast("double") for c in names if c not in df.columns})
+
+
 def staging(fact: DataFrame) -> DataFrame:
     """Typed staging relation over the stored fact."""
     t = F.col("interval_start_utc")

@@ -18,6 +18,7 @@ from wattwise.functions.numeric import (
     exact_sum,
     round_half_up,
 )
+from wattwise.operators.market import with_columns_of
 
 
 
@@ -176,38 +177,35 @@ def monthly_trend(daily: DataFrame) -> DataFrame:
     )
 
 
+EXACT_FIT = 1e-12  # share of the price variance below which a residual is rounding noise
+
+
 def _ols(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Least squares of price on share per group, from sufficient statistics.
+    """Least squares of price on share per group, in one aggregation.
 
-    Only counts and sums travel through the shuffle; NULL-guarded so that
-    degenerate groups give NULL instead of an error.
+    Hours without price or share do not count.  Groups with fewer than three
+    hours or a constant share have no fit; an exact fit has no r2 and t_stat.
     """
     y, x = _price(), _share()
-    pairs = df.filter(x.isNotNull() & y.isNotNull())
-    stats = pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_intercept"),
-        F.regr_sxx(y, x).alias("_sxx"),
-        F.regr_syy(y, x).alias("_syy"),
-        F.regr_sxy(y, x).alias("_sxy"),
-    )
-    everyone = df.select(*keys).distinct()
-    n, sxx, syy, sxy = F.col("n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
+    stats = df.groupBy(*keys).agg(
+        F.regr_count(y, x).alias("n"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+    n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
     fit = (n >= 3) & (sxx > 0)
-    sse = syy - sxy * sxy / sxx
-    slope = F.when(fit, F.col("_slope"))
-    intercept = F.when(fit, F.col("_intercept"))
-    defined = fit & (syy > 0) & (sse > 0)
-    r2 = F.when(defined, F.lit(1.0) - sse / syy)
-    t_stat = F.when(defined, F.col("_slope") / F.sqrt(sse / (n - 2) / sxx))
-    return everyone.join(stats, keys, "left").select(
+    sse = syy - F.try_divide(sxy * sxy, sxx)
+    noisy = fit & (sse > syy * F.lit(EXACT_FIT))
+    return stats.select(
         *keys,
-        F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
-        r2.alias("r2"),
-        t_stat.alias("t_stat"),
+        n.cast("bigint").alias("n"),
+        F.when(fit, F.col("slope")).alias("slope"),
+        F.when(fit, F.col("intercept")).alias("intercept"),
+        F.when(noisy, F.lit(1.0) - F.try_divide(sse, syy)).alias("r2"),
+        F.when(noisy, F.col("slope") / F.sqrt(sse / (n - 2) / sxx)).alias("t_stat"),
     )
 
 
@@ -459,7 +457,11 @@ def top_neighbors_by_flow(avg_flows: DataFrame, k: int = 3) -> DataFrame:
 
 
 def neighbour_price_spread_monthly(prices: DataFrame) -> DataFrame:
-    """Monthly mean and largest spread of own price against neighbours' average."""
+    """Monthly mean and largest spread of own price against neighbours' average.
+
+    Cleaning drops columns that hold placeholders only; hours then have no spread.
+    """
+    prices = with_columns_of(prices, ["market_area_eur_mwh", "avg_neighbours_eur_mwh"])
     own, nb = F.col("market_area_eur_mwh"), F.col("avg_neighbours_eur_mwh")
     t = F.col("interval_start_utc")
     both = prices.filter(own.isNotNull() & nb.isNotNull()).select(

@@ -42,15 +42,18 @@ from wattwise.sources.tables import (
     FLOW_RESPONSES,
     GENERATION_EXPORTS,
     MARKET_AREAS,
+    LANDED,
     PRICE_EXPORTS,
     ZONES,
+    file_exists,
+    folder_state,
     read_table,
+    table_path,
 )
 
 log = logging.getLogger("wattwise")
 
 _REGISTRY: dict[tuple[str, str], "MarketLayers"] = {}
-_GENERATIONS: dict[tuple[str, str], int] = {}
 _LOCK = threading.Lock()
 
 
@@ -67,8 +70,16 @@ def in_parallel(*steps):
         return [f.result() for f in futures]
 
 
-def _slug(path: str) -> str:
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+def slug(path: str) -> str:
+    """A short name for a tables folder."""
+    place = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
+
+
+def landed_state(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever one of the landed tables does."""
+    states = [folder_state(spark, table_path(tables_dir, name)) for name in LANDED]
+    return hashlib.sha1("".join(states).encode()).hexdigest()[:12]
 
 
 def write_observed(df: DataFrame, path: str, extra: list | None = None) -> dict:
@@ -94,9 +105,7 @@ class MarketLayers:
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
-        self.root = root or work_dir(
-            spark, "layers", spark.sparkContext.applicationId, _slug(tables_dir)
-        )
+        self.root = root or work_dir(spark, "layers", slug(tables_dir), landed_state(spark, tables_dir))
         self.reports: dict[str, dict] = {}
         self._built: set[str] = set()
         self._locks: dict[str, threading.Lock] = {}
@@ -111,7 +120,7 @@ class MarketLayers:
         return f"{self.root}/{layer}"
 
     def _ensure(self, layer: str, build) -> str:
-        """Build `layer` once; concurrent callers wait for the one build.
+        """Build `layer` unless this or an earlier session stored it as a whole.
 
         Each layer has its own lock, so independent layers build at the same
         time; layers depend on each other without cycles, so nested builds
@@ -121,7 +130,8 @@ class MarketLayers:
             lock = self._locks.setdefault(layer, threading.Lock())
         with lock:
             if layer not in self._built:
-                build(self.path(layer))
+                if not file_exists(self.spark, f"{self.path(layer)}/_SUCCESS"):
+                    build(self.path(layer))
                 self._built.add(layer)
         return self.path(layer)
 
@@ -171,9 +181,9 @@ class MarketLayers:
     def documents_for(self, start, end) -> DataFrame:
         """Triaged documents of the days [start, end).
 
-        Reuses the stored document table when this application has already
-        built it; otherwise parses only the landed documents of those days,
-        so a fresh daily run never parses the whole history.
+        Reads the stored document table if there is one of the landed rows as
+        they are now; otherwise parses only the documents of those days, so a
+        daily run never parses the whole history.
         """
         if "flow_documents" in self._built:
             day = F.col("day")
@@ -255,27 +265,15 @@ class MarketLayers:
 
 
 def layers_for(spark: SparkSession, tables_dir: str) -> MarketLayers:
-    """The shared layers of `tables_dir` in this application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    with _LOCK:
-        found = _REGISTRY.get(key)
-        if found is None:
-            generation = _GENERATIONS.get(key, 0) + 1
-            _GENERATIONS[key] = generation
-            found = MarketLayers(spark, tables_dir)
-            found.root = f"{found.root}/v{generation}"
-            _REGISTRY[key] = found
-    ensure_utc(spark)
-    return found
+    """The stored layers of `tables_dir` as its tables are now.
 
-
-def forget_layers(spark: SparkSession, tables_dir: str) -> None:
-    """Drop this application's stored-layer registration of `tables_dir`.
-
-    Layers reflect the tables as they were when first used; after new rows
-    land, forget the folder and the next report builds fresh layers (in a
-    new folder; the old files stay until the work folder is cleaned).
+    Every session finds the layers that earlier ones stored.  When rows have
+    landed since, new layers are built beside the old ones.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    ensure_utc(spark)
+    root = work_dir(spark, "layers", slug(tables_dir), landed_state(spark, tables_dir))
+    key = (spark.sparkContext.applicationId, root)
     with _LOCK:
-        found = _REGISTRY.pop(key, None)
+        if key not in _REGISTRY:
+            _REGISTRY[key] = MarketLayers(spark, tables_dir, root)
+        return _REGISTRY[key]

@@ -60,8 +60,15 @@ def fact_month_slice(
     return read_partitioned_fact(spark, root, first, last).select(*market.FACT_COLUMNS)
 
 
-def staging_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers_for(spark, tables_dir).staging()
+def staging_hours(
+    spark: SparkSession,
+    tables_dir: str,
+    first: tuple[int, int] | None = None,
+    last: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Typed hours of the fact; (year, month) bounds leave other months unread."""
+    root = layers_for(spark, tables_dir).fact_root()
+    return market.staging(read_partitioned_fact(spark, root, first, last))
 
 
 def enriched_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,6 +231,13 @@ def flow_response_triage(
     return flows.triage(grid, _documents_in(layers, lo, hi, explicit))
 
 
+def flow_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half-open day ranges that a backfill must fetch again, one per run of unanswered days."""
+    layers = layers_for(spark, tables_dir)
+    grid = flows.request_grid(layers.areas(), layers.zones(), *_span(layers, None, None))
+    return flows.refetch_ranges(grid, flow_response_triage(spark, tables_dir))
+
+
 def response_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per area and day by triage status."""
     status = F.col("status")

@@ -19,14 +19,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions.numeric import count_where
 from wattwise.operators import cleaning, flows, market, reports
-from wattwise.plans.layers import in_parallel, layers_for
-from wattwise.session import checkpoint_root, ensure_utc, fresh_dir
+from wattwise.plans.layers import in_parallel, landed_state, layers_for, slug
+from wattwise.session import checkpoint_root, ensure_utc, fresh_dir, work_dir
 from wattwise.sources import history as hist
 from wattwise.sources import sinks
 
@@ -70,7 +69,8 @@ def flows_incremental_load(
         ranges = [] if span is None else default_load_ranges(*span)
     path = history_path or fresh_dir(spark, "flow-history")
     for start, end in ranges:
-        hist.load_flow_days(spark, layers.documents_for(start, end), path, start, end)
+        documents = layers.documents_for(*hist.day_reach(start, end))
+        hist.load_flow_days(spark, documents, path, start, end)
     if not ranges:
         return spark.createDataFrame([], hist.HISTORY_SCHEMA)
     return hist.read_history(spark, path)
@@ -172,18 +172,6 @@ def build_fact(
     return dict(obs.get)
 
 
-def _step_done(spark: SparkSession, marker: str) -> bool:
-    try:
-        spark.read.text(marker)
-        return True
-    except AnalysisException:
-        return False
-
-
-def _mark_step(spark: SparkSession, marker: str) -> None:
-    spark.createDataFrame([("done",)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-
-
 def _publish_marts(spark: SparkSession, fact: DataFrame, root: str) -> None:
     market.staging(fact).createOrReplaceTempView(VIEW_NAMES["staging"])
     market.enriched(market.staging(fact)).createOrReplaceTempView(VIEW_NAMES["enriched"])
@@ -204,35 +192,35 @@ def daily_refresh_run(
     2. rebuild the fact with flow totals from the whole history,
     3. rebuild the model layers from the new fact.
 
-    Steps record completion markers under the run folder (by default one
-    folder per run day), so a run started again after a stop skips the
-    steps that finished and repeats no load; a step that was cut off is
-    redone from scratch, its output replaced as a whole.  A second run of
-    the same day changes nothing.  The history (by default one per tables
-    folder) keeps the days of earlier runs.
+    Each finished step notes the state of its inputs.  A run started again
+    after a stop skips what is finished; when rows have landed or other days
+    were loaded since, the steps they touch are done again.  By default the
+    history, the fact and the marts of a tables folder have one fixed place,
+    so any later session goes on from there.
     """
-    ensure_utc(spark)
-    checkpoint_root(spark)
     layers = layers_for(spark, tables_dir)
     day = run_day or yesterday_utc()
-    run_root = root or f"{layers.root}/daily-runs/{day.isoformat()}"
-    history_root = history_path or f"{layers.root}/flow_history"
-    steps = f"{run_root}/_steps"
-
-    if not _step_done(spark, f"{steps}/load"):
-        next_day = day + dt.timedelta(days=1)
-        hist.load_flow_days(spark, layers.documents_for(day, next_day), history_root, day, next_day)
-        _mark_step(spark, f"{steps}/load")
-    if not _step_done(spark, f"{steps}/fact"):
+    next_day = day + dt.timedelta(days=1)
+    run_root = root or work_dir(spark, "daily-run", slug(tables_dir))
+    history_root = history_path or f"{run_root}/flow_history"
+    steps, landed = f"{run_root}/_steps", landed_state(spark, tables_dir)
+
+    load = f"{day} {landed} {history_root}"
+    if hist.read_note(spark, f"{steps}/load") != load:
+        documents = layers.documents_for(*hist.day_reach(day, next_day))
+        hist.load_flow_days(spark, documents, history_root, day, next_day)
+        hist.write_note(spark, f"{steps}/load", load)
+    inputs = f"{landed} {hist.read_note(spark, f'{history_root}_version')}"
+    if hist.read_note(spark, f"{steps}/fact") != inputs:
         flow_hourly = hist.read_history(spark, history_root).drop("flow_date")
         build_fact(
             spark, layers.clean_generation(), layers.clean_prices(), flow_hourly, f"{run_root}/fact"
         )
-        _mark_step(spark, f"{steps}/fact")
+        hist.write_note(spark, f"{steps}/fact", inputs)
     fact = sinks.read_partitioned_fact(spark, f"{run_root}/fact")
-    if not _step_done(spark, f"{steps}/models"):
+    if hist.read_note(spark, f"{steps}/models") != inputs:
         refresh_layers(spark, fact, f"{run_root}/models")
-        _mark_step(spark, f"{steps}/models")
+        hist.write_note(spark, f"{steps}/models", inputs)
     else:
         _publish_marts(spark, fact, f"{run_root}/models")
     return spark.read.parquet(f"{run_root}/models/hourly_mart").orderBy(
@@ -259,6 +247,22 @@ def touched_area_months(
     return out.filter(F.col("year").isNotNull()).distinct()
 
 
+def swap_note(fact_root: str) -> str:
+    return f"{fact_root.rstrip('/')}_swap"
+
+
+def finish_swap(spark: SparkSession, fact_root: str) -> None:
+    """Bring noted new months into the fact.
+
+    The note is written before the first month is replaced and cleared after
+    the last, so a job that was stopped in between is completed by the next.
+    """
+    staged = hist.read_note(spark, swap_note(fact_root))
+    if staged:
+        sinks.replace_fact_partitions(sinks.read_partitioned_fact(spark, staged), fact_root)
+        hist.write_note(spark, swap_note(fact_root), "")
+
+
 def refresh_fact(
     spark: SparkSession,
     fact_root: str,
@@ -281,6 +285,7 @@ def refresh_fact(
     """
     ensure_utc(spark)
     checkpoint_root(spark)
+    finish_swap(spark, fact_root)
     touched = touched_area_months(new_generation, new_prices, new_responses).checkpoint(eager=True)
     # The touched months are few (bounded by the calendar span); their date
     # range prunes the document scan and the fact partitions read below.
@@ -312,7 +317,8 @@ def refresh_fact(
     merged = kept.select(*market.FACT_COLUMNS).unionByName(recomputed.select(*market.FACT_COLUMNS))
     staging_dir = fresh_dir(spark, "fact-upsert")
     sinks.write_partitioned_fact(merged, staging_dir)
-    sinks.replace_fact_partitions(sinks.read_partitioned_fact(spark, staging_dir), fact_root)
+    hist.write_note(spark, swap_note(fact_root), staging_dir)
+    finish_swap(spark, fact_root)
     return sinks.read_partitioned_fact(spark, fact_root).select(*market.FACT_COLUMNS)
 
 

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+HOME_SETTING = "spark.wattwise.home"
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC (idempotent)."""
@@ -50,8 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder; nothing is created."""
-    return "/".join([checkpoint_root(spark).rstrip("/"), "wattwise", *parts])
+    """A path in the home of stored layers, histories and runs; nothing is created.
+
+    The home is the folder in HOME_SETTING, or else a folder in the one that
+    ``spark.checkpoint.dir`` names.  It is the same for every session.
+    """
+    home = spark.conf.get(HOME_SETTING, None)
+    if not home:
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+        home = f"{shared.rstrip('/')}/wattwise"
+    return "/".join([home.rstrip("/"), *parts])
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

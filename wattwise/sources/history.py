@@ -14,31 +14,37 @@ tables folder, or ``triaged_documents`` computed from raw landed responses.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from wattwise.operators import flows
+from wattwise.session import fresh_dir
 from wattwise.sources.sinks import FLOWS_HOURLY_SCHEMA, use_micros
+from wattwise.sources.tables import file_exists
 
 HISTORY_COLUMNS = [f.name for f in FLOWS_HOURLY_SCHEMA.fields] + ["flow_date"]
 HISTORY_SCHEMA = StructType(FLOWS_HOURLY_SCHEMA.fields + [StructField("flow_date", DateType())])
 
 
 def hourly_for_range(documents: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Hourly flows of the triaged documents of [start, end), with their UTC day.
+    """Hourly flows of the UTC days [start, end), with their day.
 
-    `documents` are counting responses as ``flows.chosen_documents`` gives
-    them (a stored document table or freshly triaged responses); the day
-    bounds filter them before any point is exploded.
+    A document may reach into the day before or after its own, so `documents`
+    must hold those of one more day on each side (``day_reach``).
     """
-    docs = documents.filter((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
+    first, last = day_reach(start, end)
+    docs = documents.filter((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(last)))
     hourly = flows.hourly_flows(flows.flow_points(docs))
     day = F.to_date("hour_utc")
-    return hourly.withColumn("flow_date", day).filter(
-        (day >= F.lit(start)) & (day < F.lit(end))
-    )
+    return hourly.withColumn("flow_date", day).filter((day >= F.lit(start)) & (day < F.lit(end)))
+
+
+def day_reach(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
+    """Days whose documents can hold hours of [start, end)."""
+    return start - dt.timedelta(days=1), end + dt.timedelta(days=1)
 
 
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -54,35 +60,45 @@ def load_flow_days(
 ) -> None:
     """Replace the days [start, end) of the history with freshly computed rows.
 
-    Days with rows are replaced in one write with dynamic partition
-    overwrite; each is committed as a whole directory, so a reader never
-    sees half a day.  Days of the range without rows become empty days.
+    Days with rows are replaced in one write with dynamic partition overwrite;
+    adaptive execution splits a day over several writers.  Stored days of the
+    range that have no rows any more become empty.
     """
     if end <= start:
         return
     use_micros(spark)
-    # Kept for the two passes below (listing the days present, writing them);
-    # a lost executor recomputes its part from lineage.
-    rows = hourly_for_range(documents, start, end).select(*HISTORY_COLUMNS).persist()
-    try:
-        present = {r["flow_date"] for r in rows.select("flow_date").distinct().collect()}
-        if present:
-            # Whole days per writer: a day holds at most areas x 24 x
-            # neighbours rows, and up to one writer per day runs in parallel.
-            writers = max(1, min(len(present), spark.sparkContext.defaultParallelism))
-            (
-                rows.repartition(writers, "flow_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("flow_date")
-                .parquet(history)
-            )
-    finally:
-        rows.unpersist()
+    fresh = fresh_dir(spark, "flow-days")
+    hourly_for_range(documents, start, end).select(*HISTORY_COLUMNS).write.parquet(fresh)
+    rows = spark.read.schema(HISTORY_SCHEMA).parquet(fresh)
+    present = {row.flow_date for row in rows.select("flow_date").distinct().collect()}
+    if present:
+        (
+            rows.hint("rebalance", "flow_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("flow_date")
+            .parquet(history)
+        )
     empty = spark.createDataFrame([], FLOWS_HOURLY_SCHEMA)
+    started = file_exists(spark, history)
     for day in _days(start, end):
-        if day not in present:
-            empty.write.mode("overwrite").parquet(f"{history}/flow_date={day.isoformat()}")
+        folder = f"{history}/flow_date={day.isoformat()}"
+        if day not in present and (not started or file_exists(spark, folder)):
+            empty.write.mode("overwrite").parquet(folder)
+            started = True
+    write_note(spark, f"{history.rstrip('/')}_version", uuid.uuid4().hex)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep one line of text at `path`, replacing the earlier one."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The line kept at `path`; empty if there is none."""
+    if not file_exists(spark, f"{path}/_SUCCESS"):
+        return ""
+    return "".join(row.value for row in spark.read.text(path).collect())
 
 
 def triaged_documents(responses: DataFrame, areas: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

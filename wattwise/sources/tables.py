@@ -14,17 +14,17 @@ byte-order mark; ``read_delimited_export`` reads those as all-text columns.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ZONES = "zones"
 MARKET_AREAS = "market_areas"
 GENERATION_EXPORTS = "generation_exports"
 PRICE_EXPORTS = "price_exports"
 FLOW_RESPONSES = "flow_responses"
-
-# Upper bound on rows of a dimension that may be shipped to every executor.
-BROADCAST_ROW_LIMIT = 200_000
+LANDED = (ZONES, MARKET_AREAS, GENERATION_EXPORTS, PRICE_EXPORTS, FLOW_RESPONSES)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -50,19 +50,19 @@ def read_delimited_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a file or of a folder's files.
 
+    It changes when rows land; a missing path has the state of an empty one.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    listed = system.listStatus(place) if system.exists(place) else []
+    text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(listed) if listed else ""
+    files = sorted(re.sub(r"access_time=\d+", "", text).split("FileStatus{"))
+    return hashlib.sha1("".join(files).encode()).hexdigest()[:12]
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast only after checking it has at most `max_rows`.
 
-    Beyond the bound the frame is returned unmarked and Spark plans a
-    shuffle join (which adaptive execution may still turn into a broadcast
-    from runtime sizes).  The row check runs once per application and plan.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+def file_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -86,9 +86,7 @@ def _timed_points(periods: Column) -> Column:
         return F.transform(
             F.coalesce(p["Point"], empty_points),
             lambda pt: F.struct(
-                F.timestamp_add(
-                    "MINUTE", (flows.parse_position(pt["position"]) - 1) * step, start
-                ).alias("ts"),
+                flows.point_time(start, flows.parse_position(pt["position"]), step).alias("ts"),
                 flows.parse_quantity(pt["quantity"]).alias("qty"),
             ),
         )
