@@ -56,39 +56,36 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-# Largest magnitude the fixed-point type holds with room for summing.
-EXACT_LIMIT = 1e19
-
-
 def fixed_point(c: Column | str) -> Column:
     """The value in ``EXACT`` fixed point; NULL beyond its range."""
     return _col(c).try_cast(EXACT)
 
 
-def _rounded(exact: Column, fallback: Column, values: Column, digits: int) -> Column:
-    """Fixed-point result unless the group holds values beyond its range."""
-    too_large = F.max(F.abs(values)) >= F.lit(EXACT_LIMIT)
-    return F.when(too_large, F.round(fallback, digits)).otherwise(
-        F.round(exact, digits).cast("double")
-    )
+def _unfit(x: Column) -> Column:
+    """Values beyond the fixed-point range."""
+    return F.when(fixed_point(x).isNull(), x)
 
 
 def exact_sum(c: Column | str, digits: int) -> Column:
     """Sum, NULLs skipped (all NULL gives NULL), rounded half up to `digits`.
 
     The sum runs in fixed point, so the rounded result is the same for any
-    row order or partitioning.  A group holding values beyond the
-    fixed-point range is summed in double precision instead.
+    row order or partitioning.  Values too large for that are added as doubles.
     """
     x = _col(c)
-    return _rounded(F.sum(fixed_point(x)), F.sum(x), x, digits)
+    fits = F.round(F.sum(fixed_point(x)), digits).cast("double")
+    return F.coalesce(fits + F.sum(_unfit(x)), fits, F.sum(_unfit(x)))
 
 
 def exact_mean(c: Column | str, digits: int) -> Column:
-    """Mean over non-NULL values, rounded half up to `digits`, in fixed point
-    (double precision for a group with values beyond that range)."""
+    """Mean over non-NULL values, rounded half up to `digits`, in fixed point.
+
+    Values too large for that add their part as doubles.
+    """
     x = _col(c)
-    return _rounded(F.avg(fixed_point(x)), F.avg(x), x, digits)
+    fits = F.when(x.isNotNull(), F.coalesce(fixed_point(x), F.lit(0).cast(EXACT)))
+    mean = F.round(F.avg(fits), digits).cast("double")
+    return F.coalesce(mean + F.sum(_unfit(x)) / F.count(x), mean)
 
 
 def count_where(cond: Column) -> Column:

@@ -92,7 +92,7 @@ def write_observed(df: DataFrame, path: str, extra: list | None = None) -> dict:
     return dict(obs.get)
 
 
-def _log_nulls(table: str, observed: dict) -> None:
+def log_nulls(table: str, observed: dict) -> None:
     rows = observed.get("__rows", 0)
     nulls = {k: v for k, v in observed.items() if k != "__rows" and v}
     log.info("%s: %d rows; NULL counts %s", table, rows, nulls)
@@ -156,7 +156,7 @@ class MarketLayers:
         def build(path):
             df = cleaning.clean_generation(self.raw(GENERATION_EXPORTS))
             self.reports["generation"] = write_observed(df, path)
-            _log_nulls("generation", self.reports["generation"])
+            log_nulls("generation", self.reports["generation"])
 
         return self.spark.read.parquet(self._ensure("clean_generation", build))
 
@@ -164,7 +164,7 @@ class MarketLayers:
         def build(path):
             df = cleaning.clean_prices(self.raw(PRICE_EXPORTS))
             self.reports["prices"] = write_observed(df, path)
-            _log_nulls("prices", self.reports["prices"])
+            log_nulls("prices", self.reports["prices"])
 
         return self.spark.read.parquet(self._ensure("clean_prices", build))
 

@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.operators import diagnostics, flows, market, quality, reports
+from wattwise.operators import diagnostics, flows, market, quality, reports, text_exports
 from wattwise.plans import refresh
-from wattwise.plans.layers import layers_for
+from wattwise.plans.layers import layers_for, log_nulls, write_observed
 from wattwise.session import fresh_dir
-from wattwise.sources.sinks import read_partitioned_fact
+from wattwise.sources.sinks import read_partitioned_fact, write_parquet
 from wattwise.sources.tables import (
+    EXPORT_FILES,
     FLOW_RESPONSES,
     GENERATION_EXPORTS,
     PRICE_EXPORTS,
@@ -238,6 +239,27 @@ def flow_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.refetch_ranges(grid, flow_response_triage(spark, tables_dir))
 
 
+def clean_text_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered text exports as typed values, also stored as one wide table per dataset.
+
+    NULL counts per column and the number of dropped lines per file are logged.
+    """
+    layers = layers_for(spark, tables_dir)
+    lines = text_exports.delivered_lines(layers.raw(EXPORT_FILES))
+    dropped = lines.filter("cells is null").groupBy("file_id").agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
+    write_parquet(dropped, layers.path("text_exports/dropped_lines"))
+    counting = text_exports.counting_lines(lines)
+    tables = []
+    for dataset in (text_exports.GENERATION, text_exports.PRICES):
+        path = layers.path(f"text_exports/{dataset}")
+        wide = text_exports.wide_table(counting, dataset, text_exports.measure_names(lines, dataset))
+        log_nulls(dataset, write_observed(wide, path))
+        tables.append(text_exports.long_table(spark.read.schema(wide.schema).parquet(path)))
+    return tables[0].unionByName(tables[1]).select(
+        "dataset", "area_code", "file_id", "line_no", "interval_start_utc", "column_name", "value"
+    )
+
+
 def response_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per area and day by triage status."""
     status = F.col("status")

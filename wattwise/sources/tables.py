@@ -7,6 +7,7 @@ A tables folder holds one Parquet file (or folder) per table, named
 * ``market_areas`` -- home areas with their configured neighbour codes.
 * ``generation_exports`` / ``price_exports`` -- raw hourly exports, all text.
 * ``flow_responses`` -- landed cross-border flow documents, one row per fetch.
+* ``export_files`` -- both exports as delivered text files, one row per file.
 
 Raw exports can also arrive as ``;``-separated text with a header and a
 byte-order mark; ``read_delimited_export`` reads those as all-text columns.
@@ -24,7 +25,8 @@ MARKET_AREAS = "market_areas"
 GENERATION_EXPORTS = "generation_exports"
 PRICE_EXPORTS = "price_exports"
 FLOW_RESPONSES = "flow_responses"
-LANDED = (ZONES, MARKET_AREAS, GENERATION_EXPORTS, PRICE_EXPORTS, FLOW_RESPONSES)
+EXPORT_FILES = "export_files"
+LANDED = (ZONES, MARKET_AREAS, GENERATION_EXPORTS, PRICE_EXPORTS, FLOW_RESPONSES, EXPORT_FILES)
 
 
 def table_path(tables_dir: str, name: str) -> str:

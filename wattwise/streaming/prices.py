@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions import labels as L
-from wattwise.functions.headers import AREA_COLUMN, START_COLUMN, TIME_COLUMN
+from wattwise.functions.headers import AREA_COLUMN, START_COLUMN, TIME_COLUMN, measure_columns
 from wattwise.functions.numeric import parse_measure
 from wattwise.operators.cleaning import parse_export_time
 from wattwise.session import checkpoint_root, ensure_utc
@@ -25,14 +25,19 @@ PRICE_RAW_COLUMN = "market_area_eur_mwh_calculated_resolutions"
 
 
 def negative_price_rows(raw_stream: DataFrame, price_column: str = PRICE_RAW_COLUMN) -> DataFrame:
-    """Distinct raw rows with a valid negative price -> (area, hour, price)."""
-    price = parse_measure(F.col(price_column))
-    tagged = raw_stream.withColumn("_price", price)
-    negative = tagged.filter(L.valid_price(F.col("_price")) & (F.col("_price") < 0))
-    return negative.dropDuplicates(raw_stream.columns).select(
-        F.col(AREA_COLUMN).alias("area_code"),
+    """Distinct cleaned rows with a valid negative price -> (area, hour, price).
+
+    Rows that differ only in how a number is written are the same row.
+    """
+    measures = {m: parse_measure(F.col(m)) for m in measure_columns(raw_stream)}
+    cleaned = raw_stream.select(
+        F.col(AREA_COLUMN),
         parse_export_time(F.col(START_COLUMN)).alias(TIME_COLUMN),
-        F.col("_price").alias("price_eur_mwh"),
+        *[value.alias(name) for name, value in measures.items()],
+    )
+    price = F.col(price_column)
+    return cleaned.filter(L.valid_price(price) & (price < 0)).dropDuplicates().select(
+        AREA_COLUMN, TIME_COLUMN, price.alias("price_eur_mwh")
     )
 
 
