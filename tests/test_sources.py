@@ -70,16 +70,15 @@ def test_resolution_mix_matches_reference(spark, sf001):
     best = ref.chosen(responses, areas)
     counts = {}
     for (area, _day, nb, _d), (_at, rid, body) in best.items():
-        status, _, root = ref.triage_one(body)
+        status, _, document = ref.triage_one(body)
         if status != "ok":
             continue
         seen = set()
-        for period in root.findall(".//{*}Period"):
-            res = period.findtext("{*}resolution")
-            key = (area, nb, "missing" if res is None else res)
+        for period in document.periods:
+            key = (area, nb, period.get("resolution", "missing"))
             c = counts.setdefault(key, [0, 0, 0])
             c[1] += 1
-            c[2] += len(period.findall("{*}Point"))
+            c[2] += len(period["points"])
             if key not in seen:
                 seen.add(key)
                 c[0] += 1

@@ -245,7 +245,9 @@ def clean_text_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     NULL counts per column and the number of dropped lines per file are logged.
     """
     layers = layers_for(spark, tables_dir)
-    lines = text_exports.delivered_lines(layers.raw(EXPORT_FILES))
+    parsed = text_exports.delivered_lines(layers.raw(EXPORT_FILES))
+    write_parquet(parsed, layers.path("text_exports/lines"))
+    lines = spark.read.schema(parsed.schema).parquet(layers.path("text_exports/lines"))
     dropped = lines.filter("cells is null").groupBy("file_id").agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
     write_parquet(dropped, layers.path("text_exports/dropped_lines"))
     counting = text_exports.counting_lines(lines)
