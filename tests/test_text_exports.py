@@ -6,7 +6,7 @@ import datetime as dt
 
 from wattwise.operators import text_exports as te
 
-HEAD = "﻿Start date;End date;Biomass [MWh] Calculated resolutions;Wind offshore [MWh] Calculated resolutions;Nuclear [MWh] Calculated resolutions"
+HEAD = "\ufeffStart date;End date;Biomass [MWh] Calculated resolutions;Wind offshore [MWh] Calculated resolutions;Nuclear [MWh] Calculated resolutions"
 
 
 def line(day, hour, *cells):
@@ -16,7 +16,7 @@ def line(day, hour, *cells):
 def test_latest_delivery_of_each_day_counts(spark):
     quoted = ";".join(f'"{part}"' for part in line(2, 1, "9.00", "1.00", "-").split(";"))
     first = "\n".join([HEAD, line(1, 1, "1,000.50", "-", "2.00"), line(2, 1, "5.00", "1.00", "2.00"), "broken;line", "soon;x;1;2;3", ""])
-    second = "\r\n".join([HEAD.replace("﻿", ""), quoted])
+    second = "\r\n".join([HEAD.replace("\ufeff", ""), quoted])
     prices = "Start date;End date;∅ Neighbours [€/MWh] Calculated resolutions;Old [€/MWh] Calculated resolutions\n" + line(1, 1, "-5.25", "-")
     files = spark.createDataFrame(
         [(1, "A", "generation", dt.datetime(2024, 7, 3), first), (2, "A", "generation", dt.datetime(2024, 7, 4), second), (3, "A", "prices", dt.datetime(2024, 7, 3), prices)],

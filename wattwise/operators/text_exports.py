@@ -46,7 +46,7 @@ def delivered_lines(files: DataFrame) -> DataFrame:
 
     Dropped lines have NULL cells; an empty end of the file is no line.
     """
-    lines = F.split(F.regexp_replace("body", "^﻿", ""), "\r?\n", -1)
+    lines = F.split(F.regexp_replace("body", "^\ufeff", ""), "\r?\n", -1)
     spread = files.select("dataset", "area_code", "file_id", "received_at", lines.alias("lines")).select(
         "dataset",
         "area_code",
