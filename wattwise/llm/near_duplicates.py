@@ -179,7 +179,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 def one_per_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without those that a smaller id of their group stands for.
 
-    Columns and texts stay as they are; documents with a NULL id stay.
+    Columns and texts stay as they are; documents with a NULL id stay.  Rows that
+    repeat an id are one document: all of them stay or go.
     """
     spare = near_duplicate_groups(documents, id_column, text_column)
     spare = spare.filter(F.col(id_column) != F.col("group_id")).select(id_column)
