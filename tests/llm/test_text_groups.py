@@ -48,6 +48,22 @@ def test_groups_are_the_components_of_similar_texts(spark):
     assert {r.doc_id for r in kept.collect()} == set(group) | {None}
 
 
+def test_crowded_families_lose_no_link(spark, monkeypatch):
+    """Edits of one source: most pairs are just too different, and those that are not must be found."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    source = prose(3, 200)
+    texts = [edited(source, i, 7 + i % 4) for i in range(60)]
+    texts += [edited(text.split(), 100 + i, 2) for i, text in enumerate(texts[:30])]
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if group[i] != group[j] and similarity(a, texts[j]) >= 0.8:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert len(set(group)) > 20
+    rows = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts)], ROWS)
+    assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == dict(enumerate(group))
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], ROWS)).count() == 0
 
@@ -59,7 +75,7 @@ def test_agreeing_darts_estimate_weighted_similarity():
         near_duplicates.signatures(*near_duplicates.counted(*shingle_hashes(word_hashes(text))[:2]), 1, 4000)
         for text in pair
     ]
-    assert abs((marks[0] == marks[1]).mean() - near_duplicates.similarities(*pair)[0]) < 0.04
+    assert abs((marks[0] == marks[1]).mean() - near_duplicates.similarities(pa.concat_arrays(pair))[0, 1]) < 0.04
 
 
 def test_benchmark_items_are_found_wherever_they_stand(spark):

@@ -21,10 +21,8 @@ SLICE_ROWS = 1 << 14
 _GIVEN_TO: set[str] = set()
 
 
-def mapped(
-    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
-) -> DataFrame:
-    """`df.mapInArrow`, with this package sent to the executors once per application."""
+def send_package(df: DataFrame) -> None:
+    """Give this package to the executors, once per application."""
     context = df.sparkSession.sparkContext
     package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     if context.applicationId not in _GIVEN_TO and os.path.isdir(package):
@@ -32,9 +30,22 @@ def mapped(
         root, name = os.path.split(package)
         context.addPyFile(shutil.make_archive(archive, "zip", root, name))
         _GIVEN_TO.add(context.applicationId)
+
+
+def mapped(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
+) -> DataFrame:
+    """`df.mapInArrow` with a function of this package."""
+    send_package(df)
     return df.mapInArrow(function, schema)
 
 
+def mapped_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
+    """`applyInArrow` over the groups of `keys` with a function of this package."""
+    send_package(df)
+    return df.groupBy(*keys).applyInArrow(function, schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet in the shared folder and read it back.
 

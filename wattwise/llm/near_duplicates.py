@@ -7,11 +7,11 @@ agree in a coordinate with a probability equal to their weighted Jaccard
 similarity.  A text throws only as many darts as its coordinates need, so the
 work is one draw per word plus a constant.
 
-Texts that share a band of coordinates are candidates.  In every band each text
-is compared exactly with one other: the text there whose bands are the most
-shared, which in a family of edited copies is their common source.  That keeps
-the comparisons in proportion to the texts, however large a family is.
-Groups are the connected components of pairs with similarity 0.8 or more.
+Texts that share a band of coordinates are candidates, and all candidates are
+compared exactly.  Bands with the same texts are compared once.  The texts of a
+band meet in blocks of bounded size, every two blocks in one task, which returns
+one link per text instead of all similar pairs.  Groups are the connected
+components of pairs with similarity 0.8 or more.
 """
 
 from __future__ import annotations
@@ -20,15 +20,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwise.llm.batches import mapped, slices, stored
+from wattwise.llm.batches import mapped, mapped_groups, slices, stored
 from wattwise.llm.words import MULTIPLIER, counted, mixed, shingle_hashes, span_hashes, word_hashes
 
 BANDS = 20
 BAND_ROWS = 4
 SIMILARITY = 0.8
+BLOCK_TEXTS = 512
+BLOCK_BYTES = 4 << 20
+MATRIX_CELLS = 4 << 20
 NO_DART = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -80,6 +84,7 @@ def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "id": batch.column("id"),
+                "size": pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64()),
                 "copy_a": pa.array(span_hashes(words.hashes, begin, end).view(np.int64)),
                 "copy_b": pa.array(span_hashes(mixed(words.hashes + np.uint64(1)), begin, end).view(np.int64)),
                 "bands": pa.ListArray.from_arrays(ends, keys[has_words].reshape(-1).view(np.int64)),
@@ -87,22 +92,67 @@ def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingles of each pair of texts."""
-    a = counted(*shingle_hashes(word_hashes(left))[:2])
-    b = counted(*shingle_hashes(word_hashes(right))[:2])
-    key = lambda side: (side[0].astype(np.uint64) << np.uint64(48)) | (side[1] >> np.uint64(16))
-    both = np.sort(np.concatenate((key(a), key(b))))
-    shared = both[1:][both[1:] == both[:-1]] >> np.uint64(48)
-    common = np.bincount(shared.astype(np.int64), minlength=len(left))
-    union = np.bincount(a[0], minlength=len(left)) + np.bincount(b[0], minlength=len(left)) - common
-    return common / np.maximum(union, 1)
+def similarities(texts: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of every two texts, as a matrix."""
+    owner, element = counted(*shingle_hashes(word_hashes(texts))[:2])
+    size = np.bincount(owner, minlength=len(texts))
+    _, column, uses = np.unique(element, return_inverse=True, return_counts=True)
+    several = uses > 1
+    place = np.cumsum(several) - 1
+    owner, column = owner[several[column]], place[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(texts), len(texts)), dtype=np.float32)
+    width = max(MATRIX_CELLS // len(texts), 1)
+    for first in range(0, int(several.sum()), width):
+        low, high = np.searchsorted(column, (first, first + width))
+        holds = np.zeros((len(texts), min(width, column[-1] + 1 - first)), dtype=np.float32)
+        holds[owner[low:high], column[low:high] - first] = 1
+        common += holds @ holds.T
+    return common / np.maximum(size[:, None] + size[None] - common.astype(np.float64), 1)
+
+
+def first_linked(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric truth table, the first row of its component."""
+    first = np.arange(len(alike))
+    while True:
+        least = np.minimum(np.where(alike, first, len(alike)).min(axis=1), first)
+        if (least == first).all():
+            return first
+        first = least[least]
 
 
-def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        alike = similarities(batch.column("text"), batch.column("other_text")) >= SIMILARITY
-        yield batch.select(["id", "other"]).filter(pa.array(alike))
+def link_texts(block: pa.Table) -> pa.Table:
+    """(id, other) for each text linked to an earlier one of the block."""
+    first = first_linked(similarities(block.column("text").combine_chunks()) >= SIMILARITY)
+    linked = np.flatnonzero(first != np.arange(len(first)))
+    ids = block.column("id")
+    return pa.table({"id": ids.take(pa.array(linked)), "other": ids.take(pa.array(first[linked]))})
+
+
+def candidate_blocks(banded: DataFrame) -> DataFrame:
+    """(id, band, low, high): the texts that task (band, low, high) compares.
+
+    `banded` has id, size and band.  A crowded band is cut into parts by a hash of
+    the id; each two parts form a task, so all texts of a band meet.
+    """
+    members = F.struct(F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64(F.lit(1), "id")))
+    shared = (
+        banded.groupBy("band")
+        .agg(members.alias("members"), F.count("*").alias("texts"), F.sum("size").alias("bytes"))
+        .filter("texts > 1")
+        .groupBy("members", "texts", "bytes")
+        .agg(F.min("band").alias("band"))
+    )
+    parts = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES))
+    parts = F.least(parts, F.col("texts")).cast("int")
+    placed = (
+        banded.join(shared.select("band", F.greatest(parts, F.lit(1)).alias("parts")), "band")
+        .withColumn("part", F.pmod(F.xxhash64("id", "band"), "parts").cast("int"))
+        .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .filter("parts = 1 or meets <> part")
+    )
+    return placed.select("id", "band", F.least("part", "meets").alias("low"), F.greatest("part", "meets").alias("high"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -149,27 +199,17 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     ).filter("id is not null")
     id_type = texts.schema["id"].dataType.simpleString()
     signed = stored(
-        mapped(texts, sign_batches, f"id {id_type}, copy_a long, copy_b long, bands array<long>"),
+        mapped(texts, sign_batches, f"id {id_type}, size long, copy_a long, copy_b long, bands array<long>"),
         "signatures",
     )
     first = signed.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first_id"))
-    copies = stored(signed.join(first, ["copy_a", "copy_b"]).select("id", "first_id", "bands"), "copies")
-
-    banded = copies.filter("id = first_id").select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1")
-    members = stored(banded.join(shared, "band"), "shared-bands")
-    known = members.groupBy("id").agg(F.sum("texts").alias("shared_with"))
-    centers = (
-        members.join(known, "id")
-        .groupBy("band")
-        .agg(F.min_by("id", F.struct(-F.col("shared_with"), F.col("id"))).alias("other"))
-    )
-    pairs = stored(members.join(centers, "band").filter("id <> other").select("id", "other").distinct(), "pairs")
-    both = pairs.join(texts, "id").join(
-        texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other"
-    )
-    both = both.select("id", "other", "text", "other_text")
-    links = mapped(both, link_batches, f"id {id_type}, other {id_type}")
+    copies = stored(signed.join(first, ["copy_a", "copy_b"]).select("id", "size", "first_id", "bands"), "copies")
+
+    banded = copies.filter("id = first_id").select("id", "size", F.explode("bands").alias("band"))
+    banded = banded.groupBy("id", "band").agg(F.max("size").alias("size"))
+    blocks = stored(candidate_blocks(banded), "candidates").join(texts, "id")
+    links = mapped_groups(blocks, ["band", "low", "high"], link_texts, f"id {id_type}, other {id_type}")
+    links = links.filter("id <> other")
     groups = connected(links).select(F.col("id").alias("first_id"), "group_id")
     return copies.join(groups, "first_id", "left").select(
         F.col("id").alias(id_column), F.coalesce("group_id", "first_id").alias("group_id")
