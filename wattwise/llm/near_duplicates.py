@@ -207,7 +207,9 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 
     banded = copies.filter("id = first_id").select("id", "size", F.explode("bands").alias("band"))
     banded = banded.groupBy("id", "band").agg(F.max("size").alias("size"))
-    blocks = stored(candidate_blocks(banded), "candidates").join(texts, "id")
+    candidates = stored(candidate_blocks(banded), "candidates")
+    compared = stored(candidates.select("id").distinct(), "compared")
+    blocks = candidates.join(texts.join(compared, "id", "left_semi"), "id")
     links = mapped_groups(blocks, ["band", "low", "high"], link_texts, f"id {id_type}, other {id_type}")
     links = links.filter("id <> other")
     groups = connected(links).select(F.col("id").alias("first_id"), "group_id")
