@@ -23,6 +23,7 @@ def documents(spark):
         source = str(draw.choice(["web", "books", "code"], p=[0.6, 0.3, 0.1]))
         rows.append((i, " ".join(draw.choice(["tree", "Über", "12,5", "\n\n", " x", "don't"], draw.integers(0, 900))), source, ""))
     rows += [(900, None, None, None), (901, "", "web", ""), (902, "a<|endoftext|>b  ", "web", ""), (903, "wort " * 30000, "books", "")]
+    rows += [(904, "a" + " " * 1_200_000 + "b", "web", "")]
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 

@@ -52,6 +52,23 @@ def encoder(ranks_file: str):
     )
 
 
+@lru_cache(maxsize=2)
+def patient_encoder(tokenizer_file: str):
+    """The same encoder without a limit on what its split pattern can take."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The text's ids; the slower encoder takes what has about a million blanks in a row."""
+    try:
+        return encoder(ranks_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        slower = patient_encoder(os.path.splitext(ranks_file)[0] + ".json")
+        return np.array(slower.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -134,12 +151,11 @@ def tokenized(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Token ids per document, with its place in its source's queue within the task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(ranks_file)
         part, used = TaskContext.get().partitionId(), defaultdict(int)
         for batch in slices(batches, "text"):
             ids, sizes, before = [], [], []
             for source, text in zip(batch.column("source").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found = encoding.encode_to_numpy(text, allowed_special="all")
+                found = token_ids(text, ranks_file)
                 ids.append(np.append(found, END_ID).astype("<u2").tobytes())
                 sizes.append(len(found) + 1)
                 before.append(used[source])
@@ -178,6 +194,7 @@ def packed(
     the end.  Sources that `weights` leaves out get the smallest share.  The
     largest MAX_QUEUES sources have queues of their own, the others share one.
     NULL and empty texts consist of the end token; NULL sources count as "".
+    `ranks_file` (.tiktoken) has the same vocabulary as a .json file beside it.
     """
     tokens = stored(tokenized(documents, ranks_file or default_ranks_file()), "tokens")
     parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
