@@ -9,7 +9,9 @@ first explains far better than the second is reported as `random`.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -101,12 +103,13 @@ def ratio(model: np.ndarray, string: str) -> float:
 
 def secrets_in(text: str, model: np.ndarray, kinds: Iterable[str] = FORMS) -> list[tuple[str, int, int]]:
     """Known secrets, and random-looking strings that overlap none of them."""
-    spans = known_secrets(text, kinds)
+    known = known_secrets(text, kinds)
+    starts = [start for _, start, _ in known]
+    reach = [0, *accumulate((end for _, _, end in known), max)]  # of the first 0, 1, 2... spans
+    spans = list(known)
     for found in CANDIDATE.finditer(text):
         start, end = found.span()
-        if any(start < last and first < end for kind, first, last in spans if kind != "random"):
-            continue
-        if ratio(model, found.group()) >= CLEAR_RATIO:
+        if reach[bisect_left(starts, end)] <= start and ratio(model, found.group()) >= CLEAR_RATIO:
             spans.append(("random", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
