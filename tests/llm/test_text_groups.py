@@ -93,3 +93,13 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     clean = decontamination.without_benchmark(documents, benchmark)
     assert clean.columns == documents.columns and {r.doc_id for r in clean.collect()} == set(range(13, 18))
     assert decontamination.benchmark_passages(documents, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_items_are_found_in_steps_through_long_texts(monkeypatch):
+    monkeypatch.setattr(decontamination, "STEP_WINDOWS", 16)
+    item = prose(1, 60)
+    part = decontamination.Benchmark(pa.array([7]), pa.array([" ".join(item)]))
+    words = prose(2, 3000)
+    words[1000:1000] = item
+    words[2500:2500] = item[:30]  # too little of the item
+    assert list(decontamination.search(part, pa.array([" ".join(words)]))) == [(0, 7, 1.0, 1000, 60)]

@@ -34,6 +34,8 @@ RADIUS = 20
 BLOCKS = 8
 PART_CHARACTERS = 32_000_000
 FILTER_BITS = 22
+STEP_WINDOWS = 1 << 15
+STEP_PAIRS = 1 << 21
 COLUMNS = ("item_id", "similarity", "first_word", "words")
 
 ONES = np.array([bin(value).count("1") for value in range(256)], dtype=np.uint8)
@@ -68,6 +70,27 @@ class Group(NamedTuple):
     near: np.ndarray  # (blocks, 256, items): True where a block value is near the item's
 
 
+def close_windows(group: Group, hashes: np.ndarray, starts: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+    """(start, item) of the windows within RADIUS of an item, nearest first.
+
+    Goes through the text in steps, so memory does not grow with its length.
+    """
+    step = max(min(STEP_WINDOWS, STEP_PAIRS // len(group.items)), 1)
+    found = []
+    for low in range(starts[0], starts[-1] + 1, step):
+        own = starts[slice(*np.searchsorted(starts, (low, low + step)))]
+        if len(own):
+            prints = fingerprints(bit_sums(hashes[own[0] : own[-1] + width]), own - own[0], width)
+            near = reduce(np.logical_or, (group.near[block][prints[:, block]] for block in range(BLOCKS)))
+            window, item = np.nonzero(near)
+            distance = ONES[prints[window] ^ group.prints[item]].sum(axis=1)
+            close = distance <= RADIUS
+            found.append((own[window[close]], item[close], distance[close]))
+    start, item, distance = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(distance, kind="stable")
+    return zip(start[order].tolist(), item[order].tolist(), strict=True)
+
+
 class Benchmark:
     """The searchable form of a part of the benchmark."""
 
@@ -119,15 +142,8 @@ class Benchmark:
             np.add.at(touched, np.maximum(own - width + 1, 0), 1)
             np.add.at(touched, np.minimum(own, len(hashes) - width) + 1, -1)
             starts = np.flatnonzero(np.cumsum(touched[:-1]) > 0)
-            base = starts[0]
-            prints = fingerprints(bit_sums(hashes[base : starts[-1] + width]), starts - base, width)
-            near = reduce(np.logical_or, (group.near[block][prints[:, block]] for block in range(BLOCKS)))
-            window, item = np.nonzero(near)
-            distance = ONES[prints[window] ^ group.prints[item]].sum(axis=1)
-            order = np.argsort(distance, kind="stable")
             done = set()
-            for place in order[: np.searchsorted(distance[order], RADIUS, side="right")]:
-                number, start = int(item[place]), int(starts[window[place]])
+            for start, number in close_windows(group, hashes, starts, width):
                 if number not in done:
                     alike = similarity(hashes[start : start + width], group.hashes[number])
                     if alike >= SIMILARITY:
