@@ -178,19 +178,40 @@ def test_stored_layers_serve_later_sessions(spark, sf0001):
     assert os.path.getmtime(f"{stored.root.removeprefix('file:')}/hourly_mart/_SUCCESS") == written
 
 
-def test_stopped_fact_upsert_is_completed_by_the_next(spark, sf0001, scratch_dir):
+def test_stopped_fact_upsert_leaves_the_fact_whole(spark, sf0001, scratch_dir):
     fact = queries.market_fact_build(spark, sf0001)
-    root, staged = f"{scratch_dir}/fact", f"{scratch_dir}/staged"
-    sinks.write_partitioned_fact(fact, staged)
-    # as if the job stopped after it had removed a month: only other months are left
-    month = fact.agg(F.min("month")).first()[0]
-    sinks.write_partitioned_fact(fact.filter(F.col("month") != month), root)
-    if fact.select("month").distinct().count() == 1:
-        sinks.write_partitioned_fact(fact.limit(1), root)
-    hist.write_note(spark, refresh.swap_note(root), staged)
-    nothing = [read_table(spark, sf0001, t).limit(0) for t in (GENERATION_EXPORTS, PRICE_EXPORTS, FLOW_RESPONSES)]
-    got = refresh.refresh_fact(spark, root, *nothing, read_table(spark, sf0001, MARKET_AREAS), *nothing)
-    assert_same_rows(spark_rows(got), spark_rows(fact))
+    root, whole = f"{scratch_dir}/fact", spark_rows(fact)
+    sinks.write_partitioned_fact(fact, root)
+    assert_same_rows(spark_rows(sinks.read_partitioned_fact(spark, root)), whole)
+    # as if a job stopped while it wrote: some files, but no sign that all are there
+    unfinished = fact.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.partitionBy("year", "month").parquet(f"{root}/change=1")
+    reader = sinks.read_partitioned_fact(spark, root)
+    assert_same_rows(spark_rows(reader), whole)
+    month = fact.agg(F.min(F.struct("year", "month")).alias("m")).first().m
+    touched = fact.filter((F.col("year") == month[0]) & (F.col("month") == month[1]))
+    sinks.replace_fact_months(touched.withColumn("price_eur_mwh", F.lit(1.0)), root)
+    changed = sinks.read_partitioned_fact(spark, root)
+    assert changed.count() == len(whole)
+    assert changed.filter("price_eur_mwh = 1").count() >= touched.count()
+    # whoever began to read before the upsert still finds all of the earlier rows
+    assert_same_rows(spark_rows(reader), whole)
+    assert sinks.read_partitioned_fact(spark, root, month, month).count() == touched.count()
+
+
+def test_empty_fact_can_be_read(spark, sf0001, scratch_dir):
+    fact = queries.market_fact_build(spark, sf0001)
+    sinks.write_partitioned_fact(fact.limit(0), f"{scratch_dir}/fact")
+    empty = sinks.read_partitioned_fact(spark, f"{scratch_dir}/fact")
+    assert empty.dtypes == fact.dtypes and empty.count() == 0
+
+
+def test_late_documents_touch_the_months_they_reach(spark):
+    exports = spark.createDataFrame([], "area_code string, start_date string")
+    rows = [("A", dt.date(2024, 6, 30)), ("B", dt.date(2024, 6, 15))]
+    late = spark.createDataFrame(rows, "area_code string, day date")
+    found = {tuple(r) for r in refresh.touched_area_months(exports, exports, late).collect()}
+    assert found == {("A", 2024, 6), ("A", 2024, 7), ("B", 2024, 6)}
 
 
 def test_history_keeps_hours_of_neighbouring_days(spark, scratch_dir):

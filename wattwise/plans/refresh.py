@@ -234,35 +234,23 @@ def daily_refresh_run(
 def touched_area_months(
     new_generation: DataFrame, new_prices: DataFrame, new_responses: DataFrame
 ) -> DataFrame:
-    """(area_code, year, month) that any new raw row can change."""
+    """(area_code, year, month) that any new raw row can change.
+
+    A flow document may reach into the day before or after its own.
+    """
     t = cleaning.parse_export_time(F.col("start_date"))
     export_months = [
         df.select("area_code", F.year(t).alias("year"), F.month(t).alias("month"))
         for df in (new_generation, new_prices)
     ]
-    flow_months = new_responses.select(
+    reached = F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1)))
+    flow_months = new_responses.select("area_code", reached.alias("day")).select(
         "area_code", F.year("day").alias("year"), F.month("day").alias("month")
     )
     out = export_months[0].unionByName(export_months[1]).unionByName(flow_months)
     return out.filter(F.col("year").isNotNull()).distinct()
 
 
-def swap_note(fact_root: str) -> str:
-    return f"{fact_root.rstrip('/')}_swap"
-
-
-def finish_swap(spark: SparkSession, fact_root: str) -> None:
-    """Bring noted new months into the fact.
-
-    The note is written before the first month is replaced and cleared after
-    the last, so a job that was stopped in between is completed by the next.
-    """
-    staged = hist.read_note(spark, swap_note(fact_root))
-    if staged:
-        sinks.replace_fact_partitions(sinks.read_partitioned_fact(spark, staged), fact_root)
-        hist.write_note(spark, swap_note(fact_root), "")
-
-
 def refresh_fact(
     spark: SparkSession,
     fact_root: str,
@@ -279,22 +267,21 @@ def refresh_fact(
     `generation_raw`, `prices_raw` and `responses` hold all rows, old and
     new; the `new_*` frames only the newly arrived ones.  The touched
     area-months are recomputed from all rows, merged with the untouched
-    areas of the same year/month directories, staged under the shared work
-    folder, and then swapped in with dynamic partition overwrite, one whole
-    directory per year/month.  With no new rows nothing is written.
+    areas of the same months, and published together as new versions of these
+    months.  Until then readers see the earlier ones, also after a stop.  With
+    no new rows nothing is written.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
-    finish_swap(spark, fact_root)
     touched = touched_area_months(new_generation, new_prices, new_responses).checkpoint(eager=True)
     # The touched months are few (bounded by the calendar span); their date
-    # range prunes the document scan and the fact partitions read below.
+    # range prunes the document scan and the fact months read below.
     months = sorted({(r["year"], r["month"]) for r in touched.select("year", "month").distinct().collect()})
     if not months:
-        return sinks.read_partitioned_fact(spark, fact_root).select(*market.FACT_COLUMNS)
+        return sinks.read_partitioned_fact(spark, fact_root)
     first_day = dt.date(months[0][0], months[0][1], 1)
     last_y, last_m = months[-1]
-    last_day = dt.date(last_y + last_m // 12, last_m % 12 + 1, 1) - dt.timedelta(days=1)
+    next_month = dt.date(last_y + last_m // 12, last_m % 12 + 1, 1)
     keys = ["area_code", "year", "month"]
 
     def only_touched(raw: DataFrame) -> DataFrame:
@@ -304,10 +291,11 @@ def refresh_fact(
 
     gen = cleaning.clean_generation(only_touched(generation_raw))
     px = cleaning.clean_prices(only_touched(prices_raw), drop=[])
-    resp = responses.filter(F.col("day").between(F.lit(first_day), F.lit(last_day)))
-    resp = resp.withColumn("year", F.year("day")).withColumn("month", F.month("day"))
-    resp = resp.join(touched, keys, "left_semi").drop("year", "month")
-    docs = flows.chosen_documents(flows.requested_responses(resp, areas))
+    month_start = F.make_date("year", "month", F.lit(1))
+    days = F.sequence(F.date_sub(month_start, 1), F.date_add(F.last_day(month_start), 1))
+    wanted = touched.select("area_code", F.explode(days).alias("day")).distinct()
+    resp = flows.requested_responses(responses, areas, *hist.day_reach(first_day, next_month))
+    docs = flows.chosen_documents(resp.join(wanted, ["area_code", "day"], "left_semi"))
     hourly = flows.hourly_flows(flows.flow_points(docs))
     recomputed = market.market_fact(gen, px, flows.hourly_totals(hourly))
 
@@ -315,11 +303,8 @@ def refresh_fact(
     touched_months = touched.select("year", "month").distinct()
     kept = old.join(touched_months, ["year", "month"], "left_semi").join(touched, keys, "left_anti")
     merged = kept.select(*market.FACT_COLUMNS).unionByName(recomputed.select(*market.FACT_COLUMNS))
-    staging_dir = fresh_dir(spark, "fact-upsert")
-    sinks.write_partitioned_fact(merged, staging_dir)
-    hist.write_note(spark, swap_note(fact_root), staging_dir)
-    finish_swap(spark, fact_root)
-    return sinks.read_partitioned_fact(spark, fact_root).select(*market.FACT_COLUMNS)
+    sinks.replace_fact_months(merged, fact_root)
+    return sinks.read_partitioned_fact(spark, fact_root)
 
 
 def build_fact_from_raw(

@@ -4,9 +4,11 @@
   output.
 * Hourly flows: comma CSV with a header and offset timestamps, read back
   with a declared schema (no inference pass).
-* The market fact: Parquet partitioned by ``year`` and ``month``; readers go
-  through partition discovery, so filters on the stored columns prune
-  directories.
+* The market fact: Parquet by change, ``year`` and ``month``.  A full build is
+  change 0; an upsert adds a change with new versions of the months it touches.
+  Readers take the latest finished version of each month, so they never see a
+  month missing or half-written during an upsert.  Earlier versions stay, for
+  readers that still use them, until the next full build.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from wattwise.operators.market import FACT_COLUMNS
+from wattwise.sources.tables import matching_paths
+
 FLOWS_CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
 FLOWS_HOURLY_SCHEMA = StructType(
@@ -34,6 +39,20 @@ FLOWS_HOURLY_SCHEMA = StructType(
 )
 
 FACT_PARTITIONS = ("year", "month")
+FACT_TYPES = {  # all others are double
+    "area_code": "string",
+    "interval_start_utc": "timestamp",
+    "date": "date",
+    "hour": "int",
+    "year": "int",
+    "month": "int",
+    "day_of_week": "int",
+    "is_weekend": "boolean",
+    "season": "string",
+    "price_band": "string",
+    "trade_position": "string",
+}
+FACT_SCHEMA = ", ".join(f"{name} {FACT_TYPES.get(name, 'double')}" for name in FACT_COLUMNS)
 
 
 def use_micros(spark: SparkSession) -> None:
@@ -103,38 +122,60 @@ def write_partitioned_fact(df: DataFrame, root: str) -> None:
     """
     use_micros(df.sparkSession)
     (
-        df.hint("rebalance", *FACT_PARTITIONS)
+        df.withColumn("change", F.lit(0))
+        .hint("rebalance", *FACT_PARTITIONS)
         .write.mode("overwrite")
-        .partitionBy(*FACT_PARTITIONS)
+        .partitionBy("change", *FACT_PARTITIONS)
         .parquet(root)
     )
 
 
-def replace_fact_partitions(df: DataFrame, root: str) -> None:
-    """Replace only the year/month directories present in `df`."""
+def replace_fact_months(df: DataFrame, root: str) -> None:
+    """Publish a new version of each year and month present in `df`.
+
+    Readers turn to it when the write has finished; a stopped write leaves no trace
+    in what they see.
+    """
     use_micros(df.sparkSession)
+    earlier = [_numbers(path)[-1] for path in matching_paths(df.sparkSession, f"{root}/change=*")]
     (
         df.hint("rebalance", *FACT_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FACT_PARTITIONS)
-        .parquet(root)
+        .write.partitionBy(*FACT_PARTITIONS)
+        .parquet(f"{root}/change={max(earlier, default=0) + 1}")
     )
 
 
+def _numbers(path: str) -> tuple[int, ...]:
+    """The values of the `name=value` folders in a path."""
+    return tuple(int(folder.partition("=")[2]) for folder in path.split("/") if folder.startswith(("change=", "year=", "month=")))
+
+
+def fact_months(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:
+    """(year, month) -> the directory of its latest finished version."""
+    finished = {0} | {_numbers(path)[-1] for path in matching_paths(spark, f"{root}/change=*/_SUCCESS")}
+    latest: dict[tuple[int, int], tuple[int, str]] = {}
+    for path in matching_paths(spark, f"{root}/change=*/year=*/month=*"):
+        change, *month = _numbers(path)[-3:]
+        if change in finished:
+            latest[tuple(month)] = max(latest.get(tuple(month), (-1, "")), (change, path))
+    return {month: path for month, (_, path) in sorted(latest.items())}
+
+
 def read_partitioned_fact(
     spark: SparkSession,
     root: str,
     first: tuple[int, int] | None = None,
     last: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """The fact over its year/month directories.
+    """The fact as its latest finished change leaves it.
 
     With `first` and/or `last` (inclusive (year, month) bounds) the filter
-    is on the stored partition columns, so only matching directories are
-    listed and read.
+    is on the stored partition columns, so only matching directories are read.
     """
-    df = spark.read.option("basePath", root).parquet(root)
+    paths = fact_months(spark, root).values()
+    if not paths:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    df = spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(*paths).select(*FACT_COLUMNS)
     ym = F.col("year") * 100 + F.col("month")
     if first is not None:
         df = df.filter(ym >= first[0] * 100 + first[1])

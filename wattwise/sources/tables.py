@@ -68,3 +68,10 @@ def folder_state(spark: SparkSession, path: str) -> str:
 def file_exists(spark: SparkSession, path: str) -> bool:
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern with `*`."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or []]
