@@ -48,6 +48,13 @@ def test_stream_hourly_equals_batch_with_restart(spark, sf001, scratch_dir):
     assert_same_rows(got, want, rel=1e-12, abs_tol=1e-9)
 
 
+def test_flow_stream_runs_without_python(spark, sf0001, scratch_dir, capsys):
+    layers = layers_for(spark, sf0001)
+    FlowHourlyStream(spark, scratch_dir, layers.areas()).current(layers.responses()).explain()
+    assert "Python" not in (plan := capsys.readouterr().out) and "Pandas" not in plan
+    assert FlowHourlyStream(spark, f"{scratch_dir}/new").hourly().count() == 0
+
+
 def test_stream_triage_equals_batch(spark, sf001, scratch_dir):
     layers, source = _landing(spark, sf001, scratch_dir, parts=3)
     job = ResponseTriageStream(spark, f"{scratch_dir}/state")

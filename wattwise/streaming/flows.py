@@ -1,51 +1,31 @@
 """Flow responses as a stream: hourly flows and triage kept current.
 
-Responses land continuously, late ones and re-fetches included.  Work per
-micro-batch is proportional to the responses that arrived in it:
-
-* ``FlowHourlyStream`` keeps, in Spark's state store and per area and day,
-  the counting response of every request (latest ``received_at``, then
-  highest ``response_id``) together with that response's hourly
-  contributions (a few dozen numbers per request).
-  When a later response wins, the stateful step emits the difference
-  between the new and the old contributions; the differences are appended
-  to a Parquet log whose commits follow the stream checkpoint, so each is
-  written exactly once.  The current hourly exports and imports are the sum
-  of the log per area, hour and neighbour, and a replaced response's points
-  leave the totals through its negative differences.  No response is
-  dropped for arriving late (no watermark; state is one small entry per
-  area and day).
-* ``ResponseTriageStream`` keeps the triage of the counting response per
-  request with a streaming aggregation (``max_by`` on arrival order) and
-  writes the changed requests of each batch under the batch id, so a
-  replayed batch rewrites its own output.
-
-Documents are triaged and their points timed in the JVM before the
-stateful step; the per-request Python function only compares two arrival
-stamps and adds up the points of one document per hour.
+Responses land continuously, late ones and re-fetches included.  Both streams
+keep, in Spark's state store, what the counting response of every request says
+(latest ``received_at``, then highest ``response_id``), with a streaming
+``max_by``:
+
+* ``FlowHourlyStream`` keeps the hourly sums of its points, a few dozen numbers,
+* ``ResponseTriageStream`` keeps its triage.
+
+Each batch writes the requests it changed under its batch id, so a replayed
+batch rewrites its own output, and work per batch is proportional to the
+responses that arrived in it.  Readers take the latest entry per request; a
+replaced response leaves the totals with its entry.  No response is dropped for
+arriving late (there is no watermark).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wattwise.operators import flows
 from wattwise.session import checkpoint_root, ensure_utc
 from wattwise.sources.sinks import use_micros
+from wattwise.sources.tables import file_exists
 
-DELTA_SCHEMA = (
-    "area_code string, hour_utc timestamp, neighbor string, "
-    "exports_delta double, imports_delta double, points_delta long"
-)
-STATE_SCHEMA = "winners string"
+REQUEST_SCHEMA = "area_code string, day date, neighbor string, direction string"
 
 
 def watch_path(path: str) -> str:
@@ -72,8 +52,8 @@ def _periods_type() -> str:
     return f"array<struct<{flows.PERIOD_SCHEMA}>>"
 
 
-def _timed_points(periods: Column) -> Column:
-    """Every point of the parsed Periods as (time, quantity), typed in the JVM.
+def _hourly_points(periods: Column) -> Column:
+    """Every point of the parsed Periods as (hour, quantity).
 
     Same rules as ``flows.flow_points``: Periods without a parsable start
     are skipped, a missing position is 1, an unparsable one drops the point.
@@ -86,175 +66,30 @@ def _timed_points(periods: Column) -> Column:
         return F.transform(
             F.coalesce(p["Point"], empty_points),
             lambda pt: F.struct(
-                flows.point_time(start, flows.parse_position(pt["position"]), step).alias("ts"),
+                F.date_trunc("hour", flows.point_time(start, flows.parse_position(pt["position"]), step)).alias("hour"),
                 flows.parse_quantity(pt["quantity"]).alias("qty"),
             ),
         )
 
     all_periods = F.coalesce(periods, F.array().cast(_periods_type()))
-    timed = F.flatten(F.transform(all_periods, period_points))
-    return F.filter(timed, lambda pt: pt["ts"].isNotNull())
-
+    return F.filter(F.flatten(F.transform(all_periods, period_points)), lambda pt: pt["hour"].isNotNull())
 
-def winner_deltas_function(ok_status: str = flows.STATUS_OK):
-    """The state function for ``applyInPandasWithState``, one call per area-day.
 
-    The state of an (area, day) holds, for each of its requests (neighbour
-    and direction), the arrival stamp of the counting response and that
-    response's hourly contributions.  A group is bounded by the area's
-    neighbour list, not by data volume.  Built as a closure over plain
-    values, so it is shipped to the Python workers by value and needs only
-    pandas and numpy there.  Points arrive as epoch hours and quantities
-    (typed in the JVM) and are bucketed per hour with numpy.
-    """
+def _hourly_sums(points: Column) -> Column:
+    """(hour_utc, mwh) for each hour of a document's points."""
 
-    def contributions(hours, quantities, export: bool) -> dict:
-        """{epoch hour: [exports, imports, points]} of one document."""
-        if hours is None or len(hours) == 0:
-            return {}
-        h = np.asarray(hours, dtype=np.int64)
-        q = np.asarray([np.nan if v is None else v for v in quantities], dtype=np.float64)
-        keys, slot = np.unique(h, return_inverse=True)
-        sums = np.bincount(slot, weights=np.nan_to_num(q, nan=0.0), minlength=len(keys))
-        counts = np.bincount(slot, minlength=len(keys))
-        side = 0 if export else 1
-        out = {}
-        for k, total, n in zip(keys.tolist(), sums.tolist(), counts.tolist()):
-            cell = [0.0, 0.0, int(n)]
-            cell[side] = total
-            out[str(k)] = cell
-        return out
-
-    def winner_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        """Update the counting responses of one area-day, emit contribution changes."""
-        area, _day = key
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        arrived = pdf["received_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-        pdf = pdf.assign(_at=arrived).sort_values(["neighbor", "direction", "_at", "response_id"])
-        latest = pdf.drop_duplicates(["neighbor", "direction"], keep="last")
-        winners = json.loads(state.get[0]) if state.exists else {}
-        changes: dict = {}
-        for i in range(len(latest)):
-            neighbor = latest["neighbor"].iat[i]
-            direction = latest["direction"].iat[i]
-            stamp = [int(latest["_at"].iat[i]), int(latest["response_id"].iat[i])]
-            request = f"{neighbor}|{direction}"
-            before = winners.get(request)
-            if before is not None and before[:2] >= stamp:
-                continue
-            if latest["status"].iat[i] == ok_status:
-                export = direction.startswith(f"{area}_to_")
-                new = contributions(latest["hours"].iat[i], latest["quantities"].iat[i], export)
-            else:
-                new = {}
-            old = before[2] if before is not None else {}
-            for h in set(old) | set(new):
-                o = old.get(h, [0.0, 0.0, 0])
-                n = new.get(h, [0.0, 0.0, 0])
-                if o != n:
-                    cell = changes.setdefault((int(h), neighbor), [0.0, 0.0, 0])
-                    cell[0] += n[0] - o[0]
-                    cell[1] += n[1] - o[1]
-                    cell[2] += n[2] - o[2]
-            winners[request] = stamp + [new]
-        state.update((json.dumps(winners),))
-        if changes:
-            keys = sorted(changes)
-            yield pd.DataFrame(
-                {
-                    "area_code": [area] * len(keys),
-                    "hour_utc": (np.asarray([k[0] for k in keys], dtype=np.int64) * 3600).astype(
-                        "datetime64[s]"
-                    ),
-                    "neighbor": [k[1] for k in keys],
-                    "exports_delta": np.asarray([changes[k][0] for k in keys], dtype=np.float64),
-                    "imports_delta": np.asarray([changes[k][1] for k in keys], dtype=np.float64),
-                    "points_delta": np.asarray([changes[k][2] for k in keys], dtype=np.int64),
-                }
-            )
-
-    return winner_deltas
-
-
-class FlowHourlyStream:
-    """Hourly exports and imports per area, hour and neighbour, kept current."""
-
-    def __init__(self, spark: SparkSession, root: str, areas: DataFrame | None = None):
-        self.spark = spark
-        self.root = root
-        self.areas = areas
-        self.log_path = f"{root}/deltas"
-        self.checkpoint_path = f"{root}/_checkpoint"
+    def total(hour: Column) -> Column:
+        own = F.filter(points, lambda pt: pt["hour"] == hour)
+        return F.aggregate(own, F.lit(0.0), lambda mwh, pt: mwh + F.coalesce(pt["qty"], F.lit(0.0)))
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """Contribution changes of the counting responses, per request."""
-        rows = stream if self.areas is None else flows.requested_responses(stream, self.areas)
-        # Spread the bodies by the state key before parsing them: the same
-        # hash partitioning the state store needs, so it is the only shuffle.
-        rows = rows.repartition(_state_partitions(self.spark), "area_code", "day")
-        xml = F.col("xml")
-        triaged = rows.select(
-            *flows.REQUEST_KEY, "response_id", "received_at", "xml", flows.triage_status(xml).alias("status")
-        )
-        points = _timed_points(flows.parse_periods(xml))
-        ok = F.col("status") == flows.STATUS_OK
-        documents = triaged.withColumn("_points", F.when(ok, points)).select(
-            *flows.REQUEST_KEY,
-            "response_id",
-            "received_at",
-            "status",
-            F.transform(
-                "_points", lambda p: F.floor(F.unix_seconds(p["ts"]) / F.lit(3600)).cast("long")
-            ).alias("hours"),
-            F.transform("_points", lambda p: p["qty"]).alias("quantities"),
-        )
-        return documents.groupBy("area_code", "day").applyInPandasWithState(
-            winner_deltas_function(),
-            DELTA_SCHEMA,
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-
-    def run(self, source: str, schema, max_files_per_trigger: int | None = None) -> None:
-        """Process everything landed under `source` and stop (available-now)."""
-        ensure_utc(self.spark)
-        checkpoint_root(self.spark)
-        use_micros(self.spark)
-        query = (
-            self.changes(_read_stream(self.spark, source, schema, max_files_per_trigger))
-            .writeStream.format("parquet")
-            .option("path", self.log_path)
-            .option("checkpointLocation", self.checkpoint_path)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    hours = F.array_distinct(F.transform(points, lambda pt: pt["hour"]))
+    return F.transform(hours, lambda hour: F.struct(hour.alias("hour_utc"), total(hour).alias("mwh")))
 
-    def hourly(self) -> DataFrame:
-        """Current totals: the change log summed per area, hour and neighbour."""
-        try:
-            log = self.spark.read.schema(DELTA_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            log = self.spark.createDataFrame([], DELTA_SCHEMA)
-        return (
-            log.groupBy("area_code", "hour_utc", "neighbor")
-            .agg(
-                F.sum("exports_delta").alias("total_exports_mwh"),
-                F.sum("imports_delta").alias("total_imports_mwh"),
-                F.sum("points_delta").alias("_points"),
-            )
-            .filter(F.col("_points") > 0)
-            .drop("_points")
-        )
 
+class CountingResponseStream:
+    """What the counting response of every landed request says, kept current."""
 
-class ResponseTriageStream:
-    """Triage of the counting response of every landed request, kept current."""
+    SAYS = ""  # type of the `says` column
 
     def __init__(self, spark: SparkSession, root: str, areas: DataFrame | None = None):
         self.spark = spark
@@ -263,25 +98,21 @@ class ResponseTriageStream:
         self.updates_path = f"{root}/updates"
         self.checkpoint_path = f"{root}/_checkpoint"
 
+    def read(self, responses: DataFrame) -> DataFrame:
+        """`responses` (with their triage status) and what each of them `says`."""
+        raise NotImplementedError
+
     def current(self, stream: DataFrame) -> DataFrame:
-        """Streaming aggregation: the triage of the latest response per request."""
+        """Streaming aggregation: what the latest response per request says."""
         rows = stream if self.areas is None else flows.requested_responses(stream, self.areas)
+        # Spread the bodies by the state key before parsing them: the same
+        # hash partitioning the state store needs, so it is the only shuffle.
         rows = rows.repartition(_state_partitions(self.spark), *flows.REQUEST_KEY)
-        xml = F.col("xml")
-        with_status = rows.withColumn("status", flows.triage_status(xml))
-        status = F.col("status")
-        triaged = with_status.select(
-            *flows.REQUEST_KEY,
-            "response_id",
-            "received_at",
-            F.struct(
-                status.alias("status"),
-                F.when(status == flows.STATUS_NO_DATA, flows.no_data_reason(xml)).alias("reason"),
-                F.col("response_id").alias("response_id"),
-            ).alias("triage"),
-        )
-        return triaged.groupBy(*flows.REQUEST_KEY).agg(
-            F.max_by("triage", F.struct("received_at", "response_id")).alias("triage")
+        said = self.read(rows.withColumn("status", flows.triage_status(F.col("xml"))))
+        return (
+            said.select(*flows.REQUEST_KEY, "response_id", "received_at", "says")
+            .groupBy(*flows.REQUEST_KEY)
+            .agg(F.max_by("says", F.struct("received_at", "response_id")).alias("says"))
         )
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -304,13 +135,46 @@ class ResponseTriageStream:
         )
         query.awaitTermination()
 
-    def triage(self) -> DataFrame:
-        """The latest update of every request."""
-        updates = self.spark.read.option("basePath", self.updates_path).parquet(self.updates_path)
-        latest = updates.groupBy(*flows.REQUEST_KEY).agg(F.max_by("triage", "batch_id").alias("t"))
-        return latest.select(
-            *flows.REQUEST_KEY,
-            F.col("t.status").alias("status"),
-            F.col("t.reason").alias("reason"),
-            F.col("t.response_id").cast("bigint").alias("response_id"),
+    def latest(self) -> DataFrame:
+        """The latest entry of every request: its key and `says`."""
+        schema = f"{REQUEST_SCHEMA}, says {self.SAYS}, batch_id long"
+        if file_exists(self.spark, self.updates_path):
+            updates = self.spark.read.schema(schema).option("basePath", self.updates_path).parquet(self.updates_path)
+        else:
+            updates = self.spark.createDataFrame([], schema)
+        # As a struct, an entry that says nothing still replaces an earlier one.
+        return updates.groupBy(*flows.REQUEST_KEY).agg(F.max_by(F.struct("says"), "batch_id")["says"].alias("says"))
+
+
+class FlowHourlyStream(CountingResponseStream):
+    """Hourly exports and imports per area, hour and neighbour, kept current."""
+
+    SAYS = "array<struct<hour_utc: timestamp, mwh: double>>"
+
+    def read(self, responses: DataFrame) -> DataFrame:
+        points = F.when(F.col("status") == flows.STATUS_OK, _hourly_points(flows.parse_periods(F.col("xml"))))
+        nothing = F.array().cast(self.SAYS)
+        return responses.withColumn("points", points).withColumn(
+            "says", F.coalesce(_hourly_sums(F.col("points")), nothing)
         )
+
+    def hourly(self) -> DataFrame:
+        """Current totals: the counting responses summed per area, hour and neighbour."""
+        hours = self.latest().select("area_code", "neighbor", "direction", F.inline("says"))
+        return flows.hourly_flows(hours.withColumnsRenamed({"hour_utc": "timestamp_utc", "mwh": "flow_mwh"}))
+
+
+class ResponseTriageStream(CountingResponseStream):
+    """Triage of the counting response of every landed request, kept current."""
+
+    SAYS = "struct<status: string, reason: string, response_id: bigint>"
+
+    def read(self, responses: DataFrame) -> DataFrame:
+        status = F.col("status")
+        reason = F.when(status == flows.STATUS_NO_DATA, flows.no_data_reason(F.col("xml")))
+        said = F.struct(status, reason.alias("reason"), F.col("response_id").cast("bigint").alias("response_id"))
+        return responses.withColumn("says", said)
+
+    def triage(self) -> DataFrame:
+        """The latest triage of every request."""
+        return self.latest().select(*flows.REQUEST_KEY, "says.*")
