@@ -7,7 +7,10 @@ import numpy as np
 from wattwise.llm import chat_format, neighbours, pseudonyms
 
 PRIVATE = ["jo.doe7@mail.example.com", "4111-1111-1111-1111", "+1 (524) 555-5024", "+49 30 1234567", "78.226.39.110", "1987-02-28", "31.12.1999"]
-PLAIN = ["4111-1111-1111-1112", "1.2.3.4.5", "1999-02-31", "token 3da3a2ce706927", "x" * 200000, "", None, "12"]
+PRIVATE += ["+15551234567", "+1 5551234567", "+1-555-123-4567", "1-555-123-4567", "(555)-123-4567", "+49301234567"]
+PRIVATE += ["+33 1 23 45 67 89", "+353 1 234 5678", "+7 495 123-45-67", "+44 (0)20 7946 0958"]
+PRIVATE += ["3782 822463 10005", "3782-822463-10005", "378282246310005", "3056 930902 5904", "2223003122003222", "2223 0031 2200 3222"]
+PLAIN = ["4111-1111-1111-1112", "1.2.3.4.5", "1999-02-31", "token 3da3a2ce706927", "3782 822463 10006", "2223003122003223", "20240115123045", "+5 10 20", "x" * 200000, "", None, "12"]
 
 
 def test_pseudonyms_keep_format_and_links_and_turn_back(spark):

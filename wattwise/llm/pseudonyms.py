@@ -30,8 +30,22 @@ DATES = {
     "dd.MM.yyyy": rf"{DAY}\.{MONTH}\.{YEAR}",
     "MM/dd/yyyy": f"{MONTH}/{DAY}/{YEAR}",
 }
-PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[2-9]\d(?:[ .-]?\d{2,4}){2,5}"
-CARD = r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"
+PHONE = "|".join(
+    [
+        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+        r"(?:1[.-])?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+        r"\+[2-9]\d(?:[ .-]?\d{2,4}){2,5}",
+        # Country codes and area codes of any length: +33 1 23 45 67 89, +44 (0)20 7946 0958
+        r"\+(?=[2-9](?:[ ().-]{0,2}\d){7})\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d{1,4}){2,6}",
+    ]
+)
+CARD = "|".join(
+    [
+        r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}",
+        r"[3-6]\d{3}[ -]\d{6}[ -]\d{4,5}",
+        r"2\d{3}(?:[ -]?\d{4}){3}",
+    ]
+)
 NUMBERS = "|".join([ADDRESS, *DATES.values(), PHONE, CARD])
 PERSONAL = rf"(?<![A-Za-z0-9._%+@-])(?:{EMAIL}|(?:{NUMBERS})(?![\w@]))"
 
@@ -127,8 +141,8 @@ def replaced_email(text: Column, key: str, back: bool) -> Column:
 
 
 def replaced_phone(text: Column, key: str, back: bool) -> Column:
-    """The country code stays: the 1 after a plus sign, or else two digits."""
-    code = F.when(text.startswith("+1"), 2).when(text.startswith("+"), 3).otherwise(0)
+    """The country code stays: a leading 1, or else the two places after a plus sign."""
+    code = F.when(text.startswith("+1"), 2).when(text.startswith("+"), 3).when(text.rlike("^1[.-]"), 1).otherwise(0)
 
     def alphabet(char: Column, place: Column) -> Column:
         moves = char.rlike("[0-9]") & (place >= code)
@@ -138,12 +152,15 @@ def replaced_phone(text: Column, key: str, back: bool) -> Column:
 
 
 def replaced_card(text: Column, key: str, back: bool) -> Column:
-    """Valid numbers give valid numbers; others are no card numbers and stay."""
+    """Valid numbers give valid numbers; others are no card numbers and stay.
+
+    A first digit 2 stays, as only numbers of 16 digits can have it; 3 to 6 change among themselves.
+    """
 
     def alphabet(char: Column, place: Column) -> Column:
         return (
             F.when(~char.rlike("[0-9]") | (place == F.length(text) - 1), letters_from("0", 1))
-            .when(place == 0, letters_from("3", 4))
+            .when(place == 0, letters_from("3", F.when(char == "2", 1).otherwise(4)))
             .otherwise(letters_from("0", 10))
         )
 
