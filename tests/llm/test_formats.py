@@ -45,6 +45,24 @@ def test_spans_of_long_conversations_and_rewriting_templates():
     assert all(span["rewritten"] and not span["learned"] for span in chat_format.turn_spans(numbered, iter(turns)))
 
 
+def test_templates_see_the_whole_of_long_conversations(spark):
+    turns = [("user" if i % 2 == 0 else "assistant", f"text {i}") for i in range(40)]
+
+    def strict(turns):
+        if any(role != ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns)):
+            raise ValueError("roles must alternate")
+        return "".join(f"[{i}] {text}\n" for i, (_, text) in enumerate(turns))
+
+    table = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    rows = chat_format.formatted_turns(table, strict).orderBy("turn").collect()
+    assert "".join(r.formatted for r in rows) == strict(turns) and not any(r.rewritten for r in rows)
+
+    late = lambda turns: "".join(text if i != 1 or len(turns) < 30 else "gone" for i, (_, text) in enumerate(turns))
+    assert [i for i, span in enumerate(chat_format.turn_spans(late, iter(turns))) if span["rewritten"]] == [29]
+    short = chat_format.turn_spans(chat_format.marked_turns, iter(turns), independent=True)
+    assert "".join(span["formatted"] for span in short) == chat_format.marked_turns(turns)
+
+
 def test_conversations_with_nulls_and_repeated_turns(spark):
     rows = [(1, 0, "user", None, "x"), (1, 1, None, "b", "x"), (1, 1, None, "b", "x"), (2, None, "assistant", "é", "x")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, formatted string")

@@ -61,12 +61,13 @@ def read_turns(formatted: str) -> list[Turn]:
     ]
 
 
-def turn_spans(template: Template, turns: Iterator[Turn]) -> Iterator[dict]:
+def turn_spans(template: Template, turns: Iterator[Turn], independent: bool = False) -> Iterator[dict]:
     """One entry per turn: its piece of the output and where its text lies in it.
 
-    Renderings of up to CONTEXT_TURNS turns see the whole conversation.  Later
-    ones see its first turn and the latest others, so that time and memory grow
-    with the number of turns only.
+    Every rendering sees the whole conversation up to its turn, so time grows with
+    the square of the number of turns.  `independent` says that the template writes
+    each turn without regard to earlier ones; renderings then see the first turn and
+    the latest CONTEXT_TURNS others, and time grows with the number of turns only.
     """
     seen: list[Turn] = []
     before, start = template([]), 0
@@ -91,17 +92,23 @@ def turn_spans(template: Template, turns: Iterator[Turn]) -> Iterator[dict]:
         start += len(piece)
         seen.append((role, text))
         before = after
-        if len(seen) > CONTEXT_TURNS:
+        if independent and len(seen) > CONTEXT_TURNS:
             del seen[1]
             before = template(seen)
 
 
-def formatted_turns(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
+def formatted_turns(
+    conversations: DataFrame, template: Template = marked_turns, independent: bool | None = None
+) -> DataFrame:
     """One row per turn, in order within its conversation, which stays in one partition.
 
     NULL roles and texts are empty; rows with equal turn numbers follow each
-    other by role and text.  Rows are streamed in order, never held together.
+    other by role and text.  Templates that write each turn without regard to
+    earlier ones, as `marked_turns` does, can be declared `independent`: rows are
+    then streamed in order.  For any other template a task holds one conversation.
     """
+    if independent is None:
+        independent = template is marked_turns
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: Iterator[tuple] = (
@@ -121,7 +128,7 @@ def formatted_turns(conversations: DataFrame, template: Template = marked_turns)
                     yield row[2], row[3]
                     row = next(rows, None)
 
-            for entry in turn_spans(template, own_turns()):
+            for entry in turn_spans(template, own_turns(), independent):
                 ready.append({"conv_id": conversation, "turn": places[-1]} | entry)
                 if len(ready) >= 1000:
                     yield pa.RecordBatch.from_pylist(ready, schema=fields)
