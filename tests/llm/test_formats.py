@@ -92,3 +92,14 @@ def test_neighbours_are_nearly_those_of_a_full_search(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: (r.query_id, r.rank))[:2]] == [7, 50]
     assert {r.query_id for r in found} == set(range(0, 1200, 100))
     assert neighbours.nearest_neighbours(table, table.limit(0)).count() == 0
+
+
+def test_small_tables_give_every_query_all_its_neighbours(spark):
+    vectors = np.random.default_rng(7).normal(size=(20, 64))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    for size in (20, 6):
+        table = spark.createDataFrame(rows[:size], "vec_id long, embedding array<double>").repartition(3)
+        found = neighbours.nearest_neighbours(table, table).orderBy("query_id", "rank").collect()
+        distance = np.linalg.norm(vectors[:size, None] - vectors[None, :size], axis=2)
+        want = [(q, int(i)) for q in range(size) for i in [i for i in np.argsort(distance[q]) if i != q][:10]]
+        assert [(r.query_id, r.vec_id) for r in found] == want

@@ -3,7 +3,8 @@
 Each table turns the unit vectors by three rounds of random signs and a fast
 Hadamard transform; a vector's bucket is the signed axis nearest to it.  A query
 looks into the buckets of its PROBES nearest axes in every table.  Candidates
-are ranked by their exact distance.
+are ranked by their exact distance.  A query that finds fewer than ENOUGH
+candidates, as in small tables, is compared with all vectors.
 
 Queries come in blocks of bounded size, and each block meets all vectors where
 those are stored: vectors are never shuffled, and a bucket that holds a large
@@ -20,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattwise.llm.batches import mapped
+from wattwise.llm.batches import mapped, stored
 
 NEIGHBOURS = 10
+ENOUGH = 10 * NEIGHBOURS
 TABLES = 12
 PROBES = 6
 QUERY_BLOCK = 8192
@@ -107,38 +109,69 @@ class Nearest:
         self.query, self.vec_id, self.score = query[kept], vec_id[order][kept], score[order][kept]
 
 
-def nearest_in(block: tuple[np.ndarray, np.ndarray], vectors: DataFrame) -> DataFrame:
-    """The nearest candidates of a block of queries within each partition of `vectors`."""
+def nearest_in(block: tuple[np.ndarray, np.ndarray], vectors: DataFrame, everywhere: bool = False) -> DataFrame:
+    """The nearest candidates of a block of queries within each partition of `vectors`.
+
+    `everywhere` makes every vector a candidate.  A query's first row in each partition
+    has the number of its candidates there, the others have 0.
+    """
     ids, queries = block
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        looks = [probes(unit(queries), table) for table in range(TABLES)]
-        best = Nearest()
+        looks = [probes(unit(queries), table) for table in range(0 if everywhere else TABLES)]
+        best, candidates = Nearest(), np.zeros(len(queries), dtype=np.int64)
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 vec_id, rows = usable(whole.slice(start, ROWS), queries.shape[1])
                 if not len(rows):
                     continue
-                close = np.zeros((len(rows), len(queries)), dtype=bool)
+                close = np.full((len(rows), len(queries)), everywhere)
                 units = unit(rows)
-                for table in range(TABLES):
-                    close |= looks[table][buckets(units, table)]
+                for table, look in enumerate(looks):
+                    close |= look[buckets(units, table)]
                 row, query = np.nonzero(close & (vec_id[:, None] != ids[None]))
+                candidates += np.bincount(query, minlength=len(queries))
                 for low in range(0, len(row), PAIRS):
                     a, b = row[low : low + PAIRS], query[low : low + PAIRS]
                     gap = rows[a] - queries[b]
                     best.add(b, vec_id[a], np.sqrt((gap * gap).sum(axis=1)))
         if len(best.query):
+            first = np.diff(best.query, prepend=-1) != 0
             yield pa.record_batch(
-                {"query_id": pa.array(ids[best.query]), "vec_id": pa.array(best.vec_id), "score": pa.array(best.score)}
+                {
+                    "query_id": pa.array(ids[best.query]),
+                    "vec_id": pa.array(best.vec_id),
+                    "score": pa.array(best.score),
+                    "candidates": pa.array(np.where(first, candidates[best.query], 0)),
+                }
             )
 
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return mapped(vectors, search, "query_id long, vec_id long, score double")
+    return mapped(vectors, search, "query_id long, vec_id long, score double, candidates long")
+
+
+def ranked(found: DataFrame) -> DataFrame:
+    """The NEIGHBOURS best rows per query, with their rank and the number of all its candidates."""
+    own = Window.partitionBy("query_id")
+    rows = found.withColumn("candidates", F.sum("candidates").over(own))
+    rows = rows.withColumn("rank", F.row_number().over(own.orderBy("score", "vec_id")))
+    return rows.filter(F.col("rank") <= NEIGHBOURS)
+
+
+def neighbours_of(block: tuple[np.ndarray, np.ndarray], vectors: DataFrame) -> DataFrame:
+    """`ranked` rows of a block of queries, stored."""
+    near = stored(ranked(nearest_in(block, vectors)), "neighbours")
+    near = near.filter(F.col("candidates") >= ENOUGH)
+    ids, queries = block
+    done = near.filter("rank = 1").select("query_id").toArrow().column("query_id").to_numpy()
+    short = ~np.isin(ids, done)
+    if not short.any():
+        return near
+    return near.unionAll(stored(ranked(nearest_in((ids[short], queries[short]), vectors, True)), "neighbours"))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's NEIGHBOURS nearest vectors found.
+    """(query_id, rank, vec_id, score): each query's NEIGHBOURS nearest vectors found, or all if there are fewer.
 
     Both tables have vec_id and embedding.  The score is the Euclidean distance of
     the original vectors; ties go to the smaller vec_id, and a query does not find
@@ -155,10 +188,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
             if not len(block[0]):
                 continue
             width = block[1].shape[1]
-            part = nearest_in(block, vectors)
+            part = neighbours_of(block, vectors)
             found = part if found is None else found.unionAll(part)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= NEIGHBOURS)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return found.select("query_id", "rank", "vec_id", "score")
