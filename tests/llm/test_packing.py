@@ -52,5 +52,25 @@ def test_mixture_holds_from_the_start_to_any_sequence(documents):
     assert np.abs(used - due)[:lasting].max() <= 2 * packing.BLOCK_TOKENS
 
 
+def test_small_sources_are_mixed_in_and_keep_their_weights(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+    names = ["large"] * 30 + [f"small {n}" for n in range(8)]
+    rows = [(i, "tree " * 400, names[i // 40], "") for i in range(40 * len(names))]
+    table = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    sources = table.select("doc_id", "source")
+
+    pieces = packing.packed(table).join(sources, "doc_id").orderBy("sequence_id", "offset").collect()
+    places = np.array([p.sequence_id * packing.SEQUENCE_TOKENS + p.offset for p in pieces])
+    lengths = np.array([p.length for p in pieces])
+    assert (places == np.cumsum(lengths) - lengths).all() and lengths.sum() == sum(r.doc_tokens for r in pieces if r.start == 0)
+    for name in names[31:]:
+        own = places[[p.source == name for p in pieces]]
+        assert own.max() - own.min() > 0.4 * lengths.sum()
+
+    pieces = packing.packed(table, weights={"small 5": 0.5, "large": 0.5}).join(sources, "doc_id").filter("source = 'small 5'")
+    early = pieces.filter(F.col("sequence_id") <= 2 * 40 * 401 // packing.SEQUENCE_TOKENS + 1)
+    assert early.agg(F.sum("length")).first()[0] > 40 * 401 - packing.BLOCK_TOKENS  # less than a block is left for the end
+
+
 def test_nothing_to_pack(documents):
     assert packing.packed(documents.limit(0)).count() == 0

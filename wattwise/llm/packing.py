@@ -191,8 +191,10 @@ def packed(
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id, offset.  Only
     the last sequence can be shorter.  `weights` sets the mixture by source;
     without it each source keeps its share of all tokens, so all sources last to
-    the end.  Sources that `weights` leaves out get the smallest share.  The
-    largest MAX_QUEUES sources have queues of their own, the others share one.
+    the end.  Sources that `weights` leaves out get the smallest share.  Sources
+    with a weight have queues of their own, and so have the largest others, up to
+    MAX_QUEUES in all.  The rest share one queue, mixed in stretches of about a
+    sequence.
     NULL and empty texts consist of the end token; NULL sources count as "".
     `ranks_file` (.tiktoken) has the same vocabulary as a .json file beside it.
     """
@@ -200,20 +202,27 @@ def packed(
     parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
     parts = stored(parts.coalesce(1), "token-counts")
     sizes = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    largest = [row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(MAX_QUEUES).collect()]
+    weighted = [source for source, weight in (weights or {}).items() if weight > 0]
+    first = sizes.orderBy(F.col("source").isin(weighted).desc(), F.desc("tokens"), "source")
+    own = [row.source for row in first.limit(max(MAX_QUEUES, len(weighted))).collect()]
     spark = documents.sparkSession
-    queues = spark.createDataFrame(list(enumerate(largest)), "queue int, source string")
-    order = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (
-        parts.join(queues, "source", "left")
-        .withColumn("queue", F.coalesce("queue", F.lit(len(largest))))
-        .withColumn("base", F.coalesce(F.sum("tokens").over(order), F.lit(0)))
-    )
+    queues = spark.createDataFrame(list(enumerate(own)), "queue int, source string")
+    # Stretches of a source within a task: `tokens` tokens from `start` on, all in one place of the queue.
+    stretches = parts.join(queues, "source").select("queue", "source", "part", F.lit(0).cast("long").alias("start"), "tokens")
+    if sizes.count() > len(own):
+        stretch = F.floor(F.col("before") / SEQUENCE_TOKENS).alias("stretch")
+        shared = tokens.join(F.broadcast(queues), "source", "left_anti").groupBy("source", "part", stretch)
+        shared = shared.agg(F.min("before").alias("start"), F.sum("doc_tokens").alias("tokens"))
+        stretches = stretches.unionAll(shared.select(F.lit(len(own)), "source", "part", "start", "tokens"))
+    mixed = F.when(F.col("queue") == len(own), F.xxhash64("source", "part", "start"))
+    order = Window.partitionBy("queue").orderBy(mixed, "source", "part", "start")
+    earlier = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    bases = stretches.withColumn("base", F.coalesce(earlier, F.lit(0)) - F.col("start"))
     bases = stored(bases.coalesce(1), "queue-places")
-    totals = np.zeros(len(largest) + 1, dtype=np.int64)
+    totals = np.zeros(len(own) + 1, dtype=np.int64)
     for row in bases.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
         totals[row.queue] = row.tokens
-    wanted = totals if weights is None else np.array([weights.get(source, 0.0) for source in largest] + [0.0])
+    wanted = totals if weights is None else np.array([weights.get(source, 0.0) for source in own] + [0.0])
     shares = np.maximum(np.round(wanted / max(wanted.sum(), 1e-300) * SHARE_STEPS), 1).astype(np.int64)
     mixture = Mixture(totals, shares)
 
@@ -239,7 +248,9 @@ def packed(
             )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    placed = tokens.join(bases.select("source", "part", "queue", "base"), ["source", "part"])
+    bases = bases.select("source", "part", "queue", "base", "start", (F.col("start") + F.col("tokens")).alias("end"))
+    same = [tokens[name] == bases[name] for name in ("source", "part")]
+    placed = tokens.join(bases, [*same, F.col("before") >= F.col("start"), F.col("before") < F.col("end")])
     return mapped(
         placed.select("doc_id", "queue", "base", "before", "doc_tokens", "ids"),
         place,
