@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from wattwise.llm import (
     chat_format,
     decontamination,
+    fingerprints,
     languages,
     near_duplicates,
     neighbours,
     packing,
     pseudonyms,
     quality,
+    ranked_search,
     secret_scan,
     toxicity,
 )
@@ -110,6 +112,18 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its fingerprint and the component of close fingerprints."""
+    return fingerprints.fingerprint_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents whose words match each benchmark item best."""
+    return ranked_search.ranked_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pseudonyms.pseudonymized(read_table(spark, tables_dir, "documents"), pseudonym_key(spark))
 
