@@ -213,7 +213,7 @@ def exact_scores(documents: DataFrame, pairs: DataFrame, items: Items, corpus: C
                         rows.append((item, ids[number], total))
             yield found(*np.array(rows, dtype=np.int64).reshape(-1, 3).T)
 
-    wanted = pairs.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
+    wanted = stored(pairs.groupBy("doc_id").agg(F.collect_set("item").alias("items")), "wanted-documents")
     return mapped(documents.join(wanted, "doc_id"), score, FOUND)
 
 
