@@ -13,7 +13,9 @@ from wattwise.plans import queries, refresh
 from wattwise.plans.layers import MarketLayers, layers_for
 from wattwise.sources import history as hist
 from wattwise.sources import sinks
+from wattwise.sources.parts import PartTable
 from wattwise.sources.tables import (
+    EXPORT_FILES,
     FLOW_RESPONSES,
     GENERATION_EXPORTS,
     MARKET_AREAS,
@@ -173,9 +175,32 @@ def test_stored_layers_serve_later_sessions(spark, sf0001):
     stored = layers_for(spark, sf0001)
     later = MarketLayers(spark, sf0001)
     assert later is not stored and later.root == stored.root
-    written = os.path.getmtime(f"{stored.root.removeprefix('file:')}/hourly_mart/_SUCCESS")
+    marker = f"{stored.path('hourly_mart').removeprefix('file:')}/_SUCCESS"
+    written = os.path.getmtime(marker)
     assert_same_rows(spark_rows(later.hourly_mart()), before)
-    assert os.path.getmtime(f"{stored.root.removeprefix('file:')}/hourly_mart/_SUCCESS") == written
+    assert os.path.getmtime(marker) == written
+
+
+def test_layers_follow_only_what_changed(spark, sf0001, scratch_dir):
+    """A landed text export leaves the flow layers alone; a landed flow day is the only one parsed again."""
+    lo, hi = _span(spark, sf0001)
+    day, last = dt.timedelta(days=1), hi - dt.timedelta(days=1)
+    landing = f"{scratch_dir}/landing"
+    _landing(spark, sf0001, landing, last)
+    before = layers_for(spark, landing)
+    parts = lambda layers: PartTable(spark, f"{layers.root}/flow_documents", ["day"]).parts().collect()
+    before.hourly_mart()
+    assert {r.change for r in parts(before)} == {1}
+    read_table(spark, sf0001, EXPORT_FILES).write.parquet(f"{landing}/{EXPORT_FILES}.parquet")
+    after = layers_for(spark, landing)
+    assert after is not before and after.path("hourly_mart") == before.path("hourly_mart")
+    assert after.path("text_lines") != before.path("text_lines")
+    _land(spark, sf0001, landing, F.col("day") == F.lit(last))
+    full = layers_for(spark, landing)
+    want = spark_rows(queries.ingest_flows_hourly(spark, sf0001))
+    assert_same_rows(spark_rows(full.flows_hourly()), want)
+    assert {r.day: r.change for r in parts(full)} == {lo + i * day: 1 + (lo + i * day == last) for i in range((hi - lo).days)}
+    assert full.path("clean_prices") == before.path("clean_prices")
 
 
 def test_stopped_fact_upsert_leaves_the_fact_whole(spark, sf0001, scratch_dir):
@@ -206,33 +231,37 @@ def test_empty_fact_can_be_read(spark, sf0001, scratch_dir):
     assert empty.dtypes == fact.dtypes and empty.count() == 0
 
 
-def test_late_documents_touch_the_months_they_reach(spark):
-    exports = spark.createDataFrame([], "area_code string, start_date string")
-    rows = [("A", dt.date(2024, 6, 30)), ("B", dt.date(2024, 6, 15))]
-    late = spark.createDataFrame(rows, "area_code string, day date")
-    found = {tuple(r) for r in refresh.touched_area_months(exports, exports, late).collect()}
-    assert found == {("A", 2024, 6), ("A", 2024, 7), ("B", 2024, 6)}
-
-
-def test_history_keeps_hours_of_neighbouring_days(spark, scratch_dir):
-    """Made-up documents that start at noon, so half of each one's hours lie in the next day."""
-    body = "".join(f"<Point><position>{i}</position><quantity>{i}</quantity></Point>" for i in range(1, 25))
-    days = [dt.date(2024, 7, d) for d in (1, 2, 3)]
+def long_documents(spark, days: list[dt.date]):
+    """Made-up responses of 96 points without a resolution, from noon on: each reaches four days beyond its own."""
+    body = "".join(f"<Point><position>{i}</position><quantity>{i}</quantity></Point>" for i in range(1, 97))
     rows = [
         (i, "A", day, "N", "A_to_N", dt.datetime(2024, 7, 9), "<Publication_MarketDocument><Period><timeInterval>"
-         f"<start>{day}T12:00Z</start></timeInterval><resolution>PT60M</resolution>{body}</Period></Publication_MarketDocument>")
+         f"<start>{day}T12:00Z</start></timeInterval>{body}</Period></Publication_MarketDocument>")
         for i, day in enumerate(days)
     ]
-    responses = spark.createDataFrame(
+    return spark.createDataFrame(
         rows, "response_id long, area_code string, day date, neighbor string, direction string, received_at timestamp, xml string"
     )
-    documents, day = flows.chosen_documents(responses), dt.timedelta(days=1)
+
+
+def test_late_documents_touch_the_months_they_reach(spark):
+    exports = spark.createDataFrame([], "area_code string, start_date string")
+    areas = spark.createDataFrame([("A", "x", ["N"])], "area_code string, eic_code string, neighbors array<string>")
+    late = long_documents(spark, [dt.date(2024, 6, 28)])
+    hours = refresh.changed_hours(late, areas, late)
+    found = {tuple(r) for r in refresh.touched_area_months(exports, exports, hours).collect()}
+    assert found == {("A", 2024, 6), ("A", 2024, 7)}
+
+
+def test_history_keeps_hours_of_documents_from_far_days(spark, scratch_dir):
+    days = [dt.date(2024, 7, d) for d in (1, 2, 3)]
+    hours, day = flows.document_hours(flows.chosen_documents(long_documents(spark, days))), dt.timedelta(days=1)
     once, again = f"{scratch_dir}/once", f"{scratch_dir}/again"
-    hist.load_flow_days(spark, documents, once, days[0], days[2] + day)
-    for start, end in ((days[0], days[2] + day), (days[1], days[2]), (days[0], days[1])):
-        hist.load_flow_days(spark, documents, again, start, end)
+    hist.load_flow_days(spark, hours, once, days[0], days[0] + 7 * day)
+    for start, length in ((4, 3), (0, 2), (1, 4), (0, 1)):
+        hist.load_flow_days(spark, hours, again, days[0] + start * day, days[0] + (start + length) * day)
     want = spark_rows(hist.read_history(spark, once))
-    assert len(want) == 12 + 24 + 24
+    assert len(want) == 96 + 48
     assert_same_rows(spark_rows(hist.read_history(spark, again)), want)
 
 

@@ -333,7 +333,7 @@ def refetch_ranges(grid: DataFrame, triaged: DataFrame) -> DataFrame:
 def _period_rows(documents: DataFrame) -> DataFrame:
     """One row per Period of the ok documents."""
     return documents.filter(F.col("status") == STATUS_OK).select(
-        *REQUEST_KEY, "response_id", F.explode("periods").alias("p")
+        *REQUEST_KEY, "response_id", "received_at", F.explode("periods").alias("p")
     )
 
 
@@ -356,10 +356,10 @@ def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     time = start + step * (position - 1); missing position is 1, missing
     quantity NULL.  A Period without a (parsable) start is skipped, skipped
     positions are not filled, and points landing on the same time all stay.
-    `keep` names request-key columns to carry along (such as ``day``).
+    `keep` names columns of the documents to carry along (such as ``day``).
     """
     periods = _period_rows(documents).select(
-        *REQUEST_KEY,
+        *{**dict.fromkeys(REQUEST_KEY), **dict.fromkeys(keep)},
         F.try_to_timestamp(F.trim(F.col("p.timeInterval.start")), F.lit(PERIOD_START_FORMAT)).alias(
             "start"
         ),
@@ -420,6 +420,22 @@ def hourly_flows(points: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+DOCUMENT_COLUMNS = ("day", "response_id", "received_at")
+
+
+def document_hours(documents: DataFrame) -> DataFrame:
+    """What each document says about each hour in which it has points.
+
+    This is the way from an hour to all documents that touch it, however far from
+    their own day.  ``flow_mwh`` is NULL where no point has a quantity.
+    """
+    points = flow_points(documents, keep=DOCUMENT_COLUMNS)
+    hour = F.date_trunc("hour", "timestamp_utc").alias("timestamp_utc")
+    return points.groupBy("area_code", "neighbor", "direction", *DOCUMENT_COLUMNS, hour).agg(
+        F.sum("flow_mwh").alias("flow_mwh")
+    )
+
+
 def hourly_totals(hourly: DataFrame) -> DataFrame:
     """Exports, imports and net flow per area and hour over all neighbours."""
     return (

@@ -28,8 +28,9 @@ OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def fields_of(line: Column) -> Column:
     """The fields of a `;`-separated line, without their quotes."""
+    fields = F.when(line.contains('"'), F.split(line, OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ";", -1))
     return F.transform(
-        F.split(line, OUTSIDE_QUOTES, -1),
+        fields,
         lambda field: F.replace(F.regexp_replace(field, '^"(.*)"$', "$1"), F.lit('""'), F.lit('"')),
     )
 
@@ -47,7 +48,7 @@ def delivered_lines(files: DataFrame) -> DataFrame:
     Dropped lines have NULL cells; an empty end of the file is no line.
     """
     lines = F.split(F.regexp_replace("body", "^\ufeff", ""), "\r?\n", -1)
-    spread = files.select("dataset", "area_code", "file_id", "received_at", lines.alias("lines")).select(
+    spread = files.repartition("file_id").select("dataset", "area_code", "file_id", "received_at", lines.alias("lines")).select(
         "dataset",
         "area_code",
         "file_id",

@@ -9,8 +9,12 @@ layer               built from                                  stored as
 ==================  ==========================================  ============
 clean_generation    generation_exports                          Parquet
 clean_prices        price_exports                               Parquet
-flow_documents      flow_responses, market_areas                Parquet
-flows_hourly        flow_documents                              CSV
+flow_documents      flow_responses, market_areas                Parquet by part
+flow_hours          flow_documents                              Parquet by part
+flows_hourly        flow_hours                                  CSV
+text_lines          export_files                                Parquet
+text_generation     text_lines                                  Parquet
+text_prices         text_lines                                  Parquet
 fact                clean_generation, clean_prices, flows CSV   Parquet by
                                                                 year/month
 hourly_mart         fact (staging, enriched)                    Parquet
@@ -18,6 +22,10 @@ daily_mart          hourly_mart                                 Parquet
 profile_mart        hourly_mart                                 Parquet
 ==================  ==========================================  ============
 
+Each layer follows only the landed tables that it is made from: other layers keep
+their files when a table changes.  The flow layers also keep a digest of each
+day's responses, and only days whose responses changed are parsed again.
+
 Counts that the jobs report (NULL counts of the cleaned tables, rows of the
 fact without flow data) are gathered with ``DataFrame.observe`` during the
 write, so they cost no extra pass.
@@ -25,6 +33,7 @@ write, so they cost no extra pass.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 import os
@@ -35,10 +44,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions.numeric import count_where
-from wattwise.operators import cleaning, flows, market, reports
-from wattwise.session import ensure_utc, work_dir
+from wattwise.operators import cleaning, flows, market, reports, text_exports
+from wattwise.session import checkpoint_root, ensure_utc, work_dir
 from wattwise.sources import sinks
+from wattwise.sources.history import read_note, write_note
+from wattwise.sources.parts import PartTable, digests
 from wattwise.sources.tables import (
+    EXPORT_FILES,
     FLOW_RESPONSES,
     GENERATION_EXPORTS,
     MARKET_AREAS,
@@ -53,7 +65,21 @@ from wattwise.sources.tables import (
 
 log = logging.getLogger("wattwise")
 
-_REGISTRY: dict[tuple[str, str], "MarketLayers"] = {}
+FLOW_INPUTS = (FLOW_RESPONSES, MARKET_AREAS)
+LAYER_INPUTS = {
+    "clean_generation": (GENERATION_EXPORTS,),
+    "clean_prices": (PRICE_EXPORTS,),
+    "flow_documents": FLOW_INPUTS,
+    "flow_hours": FLOW_INPUTS,
+    "flows_hourly": FLOW_INPUTS,
+    "text_lines": (EXPORT_FILES,),
+    "text_dropped_lines": (EXPORT_FILES,),
+    "text_generation": (EXPORT_FILES,),
+    "text_prices": (EXPORT_FILES,),
+}
+MART_INPUTS = (GENERATION_EXPORTS, PRICE_EXPORTS, *FLOW_INPUTS)
+
+_REGISTRY: dict[tuple[str, str, str], "MarketLayers"] = {}
 _LOCK = threading.Lock()
 
 
@@ -76,10 +102,13 @@ def slug(path: str) -> str:
     return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
-def landed_state(spark: SparkSession, tables_dir: str) -> str:
-    """Changes whenever one of the landed tables does."""
-    states = [folder_state(spark, table_path(tables_dir, name)) for name in LANDED]
-    return hashlib.sha1("".join(states).encode()).hexdigest()[:12]
+def landed_states(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """For each landed table a text that changes whenever the table does."""
+    return {name: folder_state(spark, table_path(tables_dir, name)) for name in LANDED}
+
+
+def joint_state(states: dict[str, str], names: tuple[str, ...] = LANDED) -> str:
+    return hashlib.sha1("".join(states[name] for name in names).encode()).hexdigest()[:12]
 
 
 def write_observed(df: DataFrame, path: str, extra: list | None = None) -> dict:
@@ -105,7 +134,8 @@ class MarketLayers:
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
-        self.root = root or work_dir(spark, "layers", slug(tables_dir), landed_state(spark, tables_dir))
+        self.root = root or work_dir(spark, "layers", slug(tables_dir))
+        self.states = landed_states(spark, tables_dir)
         self.reports: dict[str, dict] = {}
         self._built: set[str] = set()
         self._locks: dict[str, threading.Lock] = {}
@@ -116,8 +146,12 @@ class MarketLayers:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def state(self, layer: str) -> str:
+        """Changes whenever a landed table that the layer is made from does."""
+        return joint_state(self.states, LAYER_INPUTS.get(layer, MART_INPUTS))
+
     def path(self, layer: str) -> str:
-        return f"{self.root}/{layer}"
+        return f"{self.root}/{layer}/{self.state(layer)}"
 
     def _ensure(self, layer: str, build) -> str:
         """Build `layer` unless this or an earlier session stored it as a whole.
@@ -168,22 +202,50 @@ class MarketLayers:
 
         return self.spark.read.parquet(self._ensure("clean_prices", build))
 
+    def _by_day(self, layer: str, made) -> DataFrame:
+        """The rows of a flow layer, after making the days again whose responses changed.
+
+        `made` gets (days, first, last) and returns the rows of these days.
+        """
+        table = PartTable(self.spark, f"{self.root}/{layer}", ["day"])
+        with _LOCK:
+            lock = self._locks.setdefault(layer, threading.Lock())
+        with lock:
+            if layer not in self._built and read_note(self.spark, f"{table.root}/inputs") != self.state(layer):
+                wanted = flows.requested_responses(self.responses(), self.areas())
+                current = digests(wanted, ["day"], ["area_code", "neighbor", "direction", "response_id", "received_at"])
+                checkpoint_root(self.spark)
+                stale = table.stale(current).checkpoint()
+                first, last = stale.agg(F.min("day"), F.max("day")).first()
+                if first is not None or not table.changes():
+                    table.replace(made(stale, first, last), stale)
+                write_note(self.spark, f"{table.root}/inputs", self.state(layer))
+            self._built.add(layer)
+            return table.rows()
+
     def flow_documents(self) -> DataFrame:
         """The counting response of every requested (area, day, neighbour,
         direction), triaged, with its Periods parsed when ok."""
 
-        def build(path):
-            wanted = flows.requested_responses(self.responses(), self.areas())
-            sinks.write_parquet(flows.chosen_documents(wanted), path)
+        def parsed(days, first, last):
+            until = last and last + dt.timedelta(days=1)
+            wanted = flows.requested_responses(self.responses(), self.areas(), first, until)
+            return flows.chosen_documents(wanted.join(days, "day", "left_semi"))
+
+        return self._by_day("flow_documents", parsed)
 
-        return self.spark.read.parquet(self._ensure("flow_documents", build))
+    def flow_hours(self) -> DataFrame:
+        """What each counting document says about each hour (``flows.document_hours``)."""
+        documents = self.flow_documents()
+        return self._by_day(
+            "flow_hours", lambda days, *_: flows.document_hours(documents.join(days, "day", "left_semi"))
+        )
 
     def documents_for(self, start, end) -> DataFrame:
         """Triaged documents of the days [start, end).
 
         Reads the stored document table if there is one of the landed rows as
-        they are now; otherwise parses only the documents of those days, so a
-        daily run never parses the whole history.
+        they are now; otherwise parses only the documents of those days.
         """
         if "flow_documents" in self._built:
             day = F.col("day")
@@ -194,15 +256,43 @@ class MarketLayers:
         """Hourly exports/imports per area and neighbour over all landed days."""
 
         def build(path):
-            points = flows.flow_points(self.flow_documents())
-            hourly = flows.hourly_flows(points)
-            self._flows_written = sinks.write_flows_csv(hourly, path, probe=points)
+            hours = self.flow_hours()
+            self._flows_written = sinks.write_flows_csv(flows.hourly_flows(hours), path, probe=hours)
 
         path = self._ensure("flows_hourly", build)
         if not self._flows_written:
             return self.spark.createDataFrame([], sinks.FLOWS_HOURLY_SCHEMA)
         return sinks.read_flows_csv(self.spark, path)
 
+    def text_lines(self) -> DataFrame:
+        """Every line of the delivered text exports; the dropped ones have no cells."""
+
+        def build(path):
+            lines = text_exports.delivered_lines(self.raw(EXPORT_FILES))
+            sinks.write_parquet(lines, path)
+
+        return self.spark.read.parquet(self._ensure("text_lines", build))
+
+    def dropped_text_lines(self) -> DataFrame:
+        """(file_id, lines): the numbers of the lines that were dropped."""
+
+        def build(path):
+            dropped = self.text_lines().filter("cells is null").groupBy("file_id")
+            sinks.write_parquet(dropped.agg(F.sort_array(F.collect_list("line_no")).alias("lines")), path)
+
+        return self.spark.read.parquet(self._ensure("text_dropped_lines", build))
+
+    def text_table(self, dataset: str) -> DataFrame:
+        """The counting lines of a dataset's text exports, typed, one column per measure."""
+
+        def build(path):
+            lines = self.text_lines()
+            names = text_exports.measure_names(lines, dataset)
+            wide = text_exports.wide_table(text_exports.counting_lines(lines), dataset, names)
+            log_nulls(dataset, write_observed(wide, path))
+
+        return self.spark.read.parquet(self._ensure(f"text_{dataset}", build))
+
     def fact(self) -> DataFrame:
         def build(path):
             in_parallel(self.clean_generation, self.clean_prices, self.flows_hourly)
@@ -270,10 +360,7 @@ def layers_for(spark: SparkSession, tables_dir: str) -> MarketLayers:
     Every session finds the layers that earlier ones stored.  When rows have
     landed since, new layers are built beside the old ones.
     """
-    ensure_utc(spark)
-    root = work_dir(spark, "layers", slug(tables_dir), landed_state(spark, tables_dir))
-    key = (spark.sparkContext.applicationId, root)
+    layers = MarketLayers(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, layers.root, joint_state(layers.states))
     with _LOCK:
-        if key not in _REGISTRY:
-            _REGISTRY[key] = MarketLayers(spark, tables_dir, root)
-        return _REGISTRY[key]
+        return _REGISTRY.setdefault(key, layers)

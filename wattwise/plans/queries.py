@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from wattwise.operators import diagnostics, flows, market, quality, reports, text_exports
 from wattwise.plans import refresh
-from wattwise.plans.layers import layers_for, log_nulls, write_observed
+from wattwise.plans.layers import layers_for
 from wattwise.session import fresh_dir
-from wattwise.sources.sinks import read_partitioned_fact, write_parquet
+from wattwise.sources.sinks import read_partitioned_fact
 from wattwise.sources.tables import (
-    EXPORT_FILES,
     FLOW_RESPONSES,
     GENERATION_EXPORTS,
     PRICE_EXPORTS,
@@ -242,22 +241,12 @@ def flow_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_text_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered text exports as typed values, also stored as one wide table per dataset.
 
-    NULL counts per column and the number of dropped lines per file are logged.
+    NULL counts per column are logged; the dropped lines of each file are stored beside the tables.
     """
     layers = layers_for(spark, tables_dir)
-    parsed = text_exports.delivered_lines(layers.raw(EXPORT_FILES))
-    write_parquet(parsed, layers.path("text_exports/lines"))
-    lines = spark.read.schema(parsed.schema).parquet(layers.path("text_exports/lines"))
-    dropped = lines.filter("cells is null").groupBy("file_id").agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
-    write_parquet(dropped, layers.path("text_exports/dropped_lines"))
-    counting = text_exports.counting_lines(lines)
-    tables = []
-    for dataset in (text_exports.GENERATION, text_exports.PRICES):
-        path = layers.path(f"text_exports/{dataset}")
-        wide = text_exports.wide_table(counting, dataset, text_exports.measure_names(lines, dataset))
-        log_nulls(dataset, write_observed(wide, path))
-        tables.append(text_exports.long_table(spark.read.schema(wide.schema).parquet(path)))
-    return tables[0].unionByName(tables[1]).select(
+    layers.dropped_text_lines()
+    tables = [text_exports.long_table(layers.text_table(d)) for d in (text_exports.GENERATION, text_exports.PRICES)]
+    return diagnostics.union_all(tables).select(
         "dataset", "area_code", "file_id", "line_no", "interval_start_utc", "column_name", "value"
     )
 

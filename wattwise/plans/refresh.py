@@ -19,12 +19,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions.numeric import count_where
 from wattwise.operators import cleaning, flows, market, reports
-from wattwise.plans.layers import in_parallel, landed_state, layers_for, slug
+from wattwise.operators.diagnostics import union_all
+from wattwise.plans.layers import in_parallel, joint_state, layers_for, slug
 from wattwise.session import checkpoint_root, ensure_utc, fresh_dir, work_dir
 from wattwise.sources import history as hist
 from wattwise.sources import sinks
@@ -59,9 +60,9 @@ def flows_incremental_load(
     """Load date ranges one after another into a flow history; return it.
 
     Without `ranges`, the landed days are loaded as ``default_load_ranges``
-    gives them.  Without `history_path` the history is a fresh folder.  Each
-    load reads only the documents of its own days (stored ones when this
-    application already holds them, else parsed from the landed rows).
+    gives them.  Without `history_path` the history is a fresh folder.  The stored
+    hours of all documents tell which ones reach into a range; only documents
+    landed since the last run are parsed.
     """
     layers = layers_for(spark, tables_dir)
     if ranges is None:
@@ -69,10 +70,7 @@ def flows_incremental_load(
         ranges = [] if span is None else default_load_ranges(*span)
     path = history_path or fresh_dir(spark, "flow-history")
     for start, end in ranges:
-        documents = layers.documents_for(*hist.day_reach(start, end))
-        hist.load_flow_days(spark, documents, path, start, end)
-    if not ranges:
-        return spark.createDataFrame([], hist.HISTORY_SCHEMA)
+        hist.load_flow_days(spark, layers.flow_hours(), path, start, end)
     return hist.read_history(spark, path)
 
 
@@ -141,7 +139,7 @@ def model_layers_refresh(
 ) -> DataFrame:
     """Rebuild all model layers from the fact of ``market_fact_build``."""
     layers = layers_for(spark, tables_dir)
-    out = root or f"{layers.root}/models"
+    out = root or layers.path("models")
     return refresh_layers(spark, layers.fact(), out)
 
 
@@ -203,14 +201,13 @@ def daily_refresh_run(
     next_day = day + dt.timedelta(days=1)
     run_root = root or work_dir(spark, "daily-run", slug(tables_dir))
     history_root = history_path or f"{run_root}/flow_history"
-    steps, landed = f"{run_root}/_steps", landed_state(spark, tables_dir)
+    steps, landed = f"{run_root}/_steps", joint_state(layers.states)
 
     load = f"{day} {landed} {history_root}"
     if hist.read_note(spark, f"{steps}/load") != load:
-        documents = layers.documents_for(*hist.day_reach(day, next_day))
-        hist.load_flow_days(spark, documents, history_root, day, next_day)
+        hist.load_flow_days(spark, layers.flow_hours(), history_root, day, next_day)
         hist.write_note(spark, f"{steps}/load", load)
-    inputs = f"{landed} {hist.read_note(spark, f'{history_root}_version')}"
+    inputs = f"{landed} {max(hist.history_table(spark, history_root).changes())}"
     if hist.read_note(spark, f"{steps}/fact") != inputs:
         flow_hourly = hist.read_history(spark, history_root).drop("flow_date")
         build_fact(
@@ -231,24 +228,25 @@ def daily_refresh_run(
 # ------------------------------------------------------------- fact upsert
 
 
-def touched_area_months(
-    new_generation: DataFrame, new_prices: DataFrame, new_responses: DataFrame
-) -> DataFrame:
-    """(area_code, year, month) that any new raw row can change.
+def changed_hours(responses: DataFrame, areas: DataFrame, new_responses: DataFrame) -> DataFrame:
+    """(area_code, timestamp_utc) of the hours that new responses, or those they replace, say something about.
 
-    A flow document may reach into the day before or after its own.
+    Only documents of requests with a new response are parsed.
     """
+    requests = new_responses.select(*flows.REQUEST_KEY).distinct()
+    same = flows.requested_responses(responses, areas).join(requests, flows.REQUEST_KEY, "left_semi")
+    versions = same.withColumn("status", flows.triage_status(F.col("xml"))).filter(F.col("status") == flows.STATUS_OK)
+    parsed = versions.withColumn("periods", flows.parse_periods(F.col("xml")))
+    return flows.document_hours(parsed).select("area_code", "timestamp_utc")
+
+
+def touched_area_months(new_generation: DataFrame, new_prices: DataFrame, flow_hours: DataFrame) -> DataFrame:
+    """(area_code, year, month) that new export rows or changed flow hours can change."""
     t = cleaning.parse_export_time(F.col("start_date"))
-    export_months = [
-        df.select("area_code", F.year(t).alias("year"), F.month(t).alias("month"))
-        for df in (new_generation, new_prices)
-    ]
-    reached = F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1)))
-    flow_months = new_responses.select("area_code", reached.alias("day")).select(
-        "area_code", F.year("day").alias("year"), F.month("day").alias("month")
-    )
-    out = export_months[0].unionByName(export_months[1]).unionByName(flow_months)
-    return out.filter(F.col("year").isNotNull()).distinct()
+    times = [df.select("area_code", t.alias("t")) for df in (new_generation, new_prices)]
+    times.append(flow_hours.select("area_code", F.col("timestamp_utc").alias("t")))
+    every = union_all(times).filter(F.col("t").isNotNull())
+    return every.select("area_code", F.year("t").alias("year"), F.month("t").alias("month")).distinct()
 
 
 def refresh_fact(
@@ -261,42 +259,39 @@ def refresh_fact(
     new_generation: DataFrame,
     new_prices: DataFrame,
     new_responses: DataFrame,
+    hours: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert new raw rows into the fact by rewriting only touched area-months.
 
     `generation_raw`, `prices_raw` and `responses` hold all rows, old and
-    new; the `new_*` frames only the newly arrived ones.  The touched
-    area-months are recomputed from all rows, merged with the untouched
-    areas of the same months, and published together as new versions of these
-    months.  Until then readers see the earlier ones, also after a stop.  With
-    no new rows nothing is written.
+    new; the `new_*` frames only the newly arrived ones.  `hours` are the stored
+    ``flows.document_hours`` of all responses; without them all documents are
+    parsed, because any may reach into a touched month.  The touched area-months are
+    recomputed from all rows, merged with the untouched areas of the same months, and
+    published together as new versions of these months.  Until then readers see the
+    earlier ones, also after a stop.  With no new rows nothing is written.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
-    touched = touched_area_months(new_generation, new_prices, new_responses).checkpoint(eager=True)
-    # The touched months are few (bounded by the calendar span); their date
-    # range prunes the document scan and the fact months read below.
+    flow_hours = changed_hours(responses, areas, new_responses)
+    touched = touched_area_months(new_generation, new_prices, flow_hours).checkpoint(eager=True)
+    # The touched months are few (bounded by the calendar span); their range
+    # prunes the fact months read below.
     months = sorted({(r["year"], r["month"]) for r in touched.select("year", "month").distinct().collect()})
     if not months:
         return sinks.read_partitioned_fact(spark, fact_root)
-    first_day = dt.date(months[0][0], months[0][1], 1)
-    last_y, last_m = months[-1]
-    next_month = dt.date(last_y + last_m // 12, last_m % 12 + 1, 1)
     keys = ["area_code", "year", "month"]
 
-    def only_touched(raw: DataFrame) -> DataFrame:
-        t = cleaning.parse_export_time(F.col("start_date"))
-        tagged = raw.withColumn("year", F.year(t)).withColumn("month", F.month(t))
+    def only_touched(rows: DataFrame, t: Column) -> DataFrame:
+        tagged = rows.withColumn("year", F.year(t)).withColumn("month", F.month(t))
         return tagged.join(touched, keys, "left_semi").drop("year", "month")
 
-    gen = cleaning.clean_generation(only_touched(generation_raw))
-    px = cleaning.clean_prices(only_touched(prices_raw), drop=[])
-    month_start = F.make_date("year", "month", F.lit(1))
-    days = F.sequence(F.date_sub(month_start, 1), F.date_add(F.last_day(month_start), 1))
-    wanted = touched.select("area_code", F.explode(days).alias("day")).distinct()
-    resp = flows.requested_responses(responses, areas, *hist.day_reach(first_day, next_month))
-    docs = flows.chosen_documents(resp.join(wanted, ["area_code", "day"], "left_semi"))
-    hourly = flows.hourly_flows(flows.flow_points(docs))
+    start = cleaning.parse_export_time(F.col("start_date"))
+    gen = cleaning.clean_generation(only_touched(generation_raw, start))
+    px = cleaning.clean_prices(only_touched(prices_raw, start), drop=[])
+    if hours is None:
+        hours = flows.document_hours(flows.chosen_documents(flows.requested_responses(responses, areas)))
+    hourly = flows.hourly_flows(only_touched(hours, F.col("timestamp_utc")))
     recomputed = market.market_fact(gen, px, flows.hourly_totals(hourly))
 
     old = sinks.read_partitioned_fact(spark, fact_root, months[0], months[-1])

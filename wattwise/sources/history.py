@@ -1,92 +1,48 @@
 """The hourly flow history, stored by UTC day.
 
-``load_flow_days`` adds one day or a backfill range: it computes the hourly
-flows of the range from the landed responses and replaces exactly the days
-of the range in the history (``flow_date`` directories).  Days outside the
-range are never touched, so a rerun of a range, or loads repeated after a
-stop and restart, leave the same history.  Days of the range that now yield
-no rows are replaced by empty days.
-
-``load_flow_days`` takes triaged documents: the stored document table of a
-tables folder, or ``triaged_documents`` computed from raw landed responses.
+``load_flow_days`` adds one day or a backfill range: it takes what all counting
+documents say about the hours of the range, however far from their own day, and
+replaces exactly the days of the range in the history (``flow_date`` folders).  Days
+outside the range are never touched, so a rerun of a range, or loads repeated after a
+stop and restart, leave the same history.  Days of the range that have no rows any
+more become empty.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from wattwise.operators import flows
-from wattwise.session import fresh_dir
-from wattwise.sources.sinks import FLOWS_HOURLY_SCHEMA, use_micros
+from wattwise.sources.parts import PartTable
+from wattwise.sources.sinks import FLOWS_HOURLY_SCHEMA
 from wattwise.sources.tables import file_exists
 
 HISTORY_COLUMNS = [f.name for f in FLOWS_HOURLY_SCHEMA.fields] + ["flow_date"]
 HISTORY_SCHEMA = StructType(FLOWS_HOURLY_SCHEMA.fields + [StructField("flow_date", DateType())])
 
 
-def hourly_for_range(documents: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Hourly flows of the UTC days [start, end), with their day.
+def history_table(spark: SparkSession, history: str) -> PartTable:
+    return PartTable(spark, history, ["flow_date"], folders=("flow_date",))
 
-    A document may reach into the day before or after its own, so `documents`
-    must hold those of one more day on each side (``day_reach``).
-    """
-    first, last = day_reach(start, end)
-    docs = documents.filter((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(last)))
-    hourly = flows.hourly_flows(flows.flow_points(docs))
-    day = F.to_date("hour_utc")
-    return hourly.withColumn("flow_date", day).filter((day >= F.lit(start)) & (day < F.lit(end)))
 
+def hourly_for_range(hours: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Hourly flows of the UTC days [start, end), with their day, from ``flows.document_hours``."""
+    hour = F.col("timestamp_utc")
+    within = hours.filter((hour >= F.lit(start).cast("timestamp")) & (hour < F.lit(end).cast("timestamp")))
+    return flows.hourly_flows(within).withColumn("flow_date", F.to_date("hour_utc"))
 
-def day_reach(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
-    """Days whose documents can hold hours of [start, end)."""
-    return start - dt.timedelta(days=1), end + dt.timedelta(days=1)
 
-
-def _days(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days)]
-
-
-def load_flow_days(
-    spark: SparkSession,
-    documents: DataFrame,
-    history: str,
-    start: dt.date,
-    end: dt.date,
-) -> None:
-    """Replace the days [start, end) of the history with freshly computed rows.
-
-    Days with rows are replaced in one write with dynamic partition overwrite;
-    adaptive execution splits a day over several writers.  Stored days of the
-    range that have no rows any more become empty.
-    """
+def load_flow_days(spark: SparkSession, hours: DataFrame, history: str, start: dt.date, end: dt.date) -> None:
+    """Replace the days [start, end) of the history by what `hours` say about them."""
     if end <= start:
         return
-    use_micros(spark)
-    fresh = fresh_dir(spark, "flow-days")
-    hourly_for_range(documents, start, end).select(*HISTORY_COLUMNS).write.parquet(fresh)
-    rows = spark.read.schema(HISTORY_SCHEMA).parquet(fresh)
-    present = {row.flow_date for row in rows.select("flow_date").distinct().collect()}
-    if present:
-        (
-            rows.hint("rebalance", "flow_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("flow_date")
-            .parquet(history)
-        )
-    empty = spark.createDataFrame([], FLOWS_HOURLY_SCHEMA)
-    started = file_exists(spark, history)
-    for day in _days(start, end):
-        folder = f"{history}/flow_date={day.isoformat()}"
-        if day not in present and (not started or file_exists(spark, folder)):
-            empty.write.mode("overwrite").parquet(folder)
-            started = True
-    write_note(spark, f"{history.rstrip('/')}_version", uuid.uuid4().hex)
+    days = F.explode(F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))).alias("flow_date")
+    parts = spark.range(1).select(days, F.lit("").alias("digest"))
+    history_table(spark, history).replace(hourly_for_range(hours, start, end).select(*HISTORY_COLUMNS), parts)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -101,17 +57,7 @@ def read_note(spark: SparkSession, path: str) -> str:
     return "".join(row.value for row in spark.read.text(path).collect())
 
 
-def triaged_documents(responses: DataFrame, areas: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Counting responses of [start, end), triaged and parsed.
-
-    The day bounds are pushed into the scan of the landed responses, so a
-    load parses only the documents of its own days.
-    """
-    return flows.chosen_documents(flows.requested_responses(responses, areas, start, end))
-
-
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """The stored history with ``flow_date`` from its directories."""
-    return spark.read.schema(HISTORY_SCHEMA).option("basePath", history).parquet(history).select(
-        *HISTORY_COLUMNS
-    )
+    """The stored history with ``flow_date`` from its folders; empty before the first load."""
+    rows = history_table(spark, history).rows()
+    return spark.createDataFrame([], HISTORY_SCHEMA) if rows is None else rows.select(*HISTORY_COLUMNS)
