@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from wattwise.operators import text_exports as te
+from wattwise.plans import queries
 
 HEAD = "\ufeffStart date;End date;Biomass [MWh] Calculated resolutions;Wind offshore [MWh] Calculated resolutions;Nuclear [MWh] Calculated resolutions"
 
@@ -36,3 +37,40 @@ def test_latest_delivery_of_each_day_counts(spark):
         (2, 2, "total_renewable_mwh"): 10.0, (2, 2, "total_generation_mwh"): 10.0, (2, 2, "renewable_share_pct"): 100.0,
         (3, 2, "avg_neighbours_eur_mwh"): -5.25,
     }
+
+
+def test_revisions_list_each_changed_figure(spark):
+    """A value changed and changed back, a repeated autumn hour and a file without the column."""
+    head = "Start date;End date;Biomass [MWh];Nuclear [MWh]"
+    stamp = "Oct 27, 2024 2:00 AM;x"  # the hour that comes twice
+    texts = [
+        f"{head}\n{stamp};1.00;-\n{stamp};5.00;n/e\nMar 31, 2024 2:30 AM;x;1;1",
+        f"{head}\n{stamp};1.00;-\n{stamp};6.00;3.00\nMar 31, 2024 2:30 AM;x;2;2",
+        f"Start date;End date;Nuclear [MWh]\n{stamp};-",
+        f"{head}\n{stamp};1.00;2.00\n{stamp};5.00;4.00\n{stamp};5.00;3.00",
+        f"{head}\n{stamp};1.00;2.00\n{stamp};5.00;3.00",
+    ]
+    arrived = [dt.datetime(2024, 11, day) for day in (1, 3, 2, 4, 4)]
+    files = spark.createDataFrame(
+        [(i, "A", "generation", at, text) for i, (at, text) in enumerate(zip(arrived, texts, strict=True))],
+        "file_id long, area_code string, dataset string, received_at timestamp, body string",
+    )
+    first, second = dt.datetime(2024, 10, 27, 0), dt.datetime(2024, 10, 27, 1)
+    found = {tuple(r)[2:] for r in te.revisions(te.delivered_lines(files)).collect()}
+    assert found == {
+        (second, "biomass_mwh", 0, 1, 5.0, 6.0),
+        (second, "biomass_mwh", 1, 3, 6.0, 5.0),
+        (second, "nuclear_mwh", 0, 1, None, 3.0),
+        (first, "nuclear_mwh", 1, 3, None, 2.0),
+    }
+
+
+def test_sources_of_each_day(spark, sf001):
+    rows = queries.day_sources(spark, sf001)
+    assert rows.groupBy("area_code", "date", "source", "source_id").count().filter("count > 1").isEmpty()
+    files = rows.filter("source <> 'flows'")
+    assert files.groupBy("area_code", "date", "source").count().filter("count > 1").isEmpty()
+    counting = queries.clean_text_exports(spark, sf001).selectExpr("area_code", "date(interval_start_utc) date", "dataset source", "file_id source_id")
+    assert set(map(tuple, files.select("area_code", "date", "source", "source_id").collect())) == set(map(tuple, counting.distinct().collect()))
+    points = queries.flow_points(spark, sf001).selectExpr("area_code", "date(timestamp_utc) date").distinct()
+    assert set(map(tuple, rows.filter("source = 'flows'").select("area_code", "date").distinct().collect())) == set(map(tuple, points.collect()))

@@ -270,10 +270,14 @@ def chosen_documents(responses: DataFrame, parse: bool = True) -> DataFrame:
     them evenly over tasks.  With ``parse=False`` the bodies are only
     triaged and ``periods`` stays NULL.
     """
-    chosen = latest_response(responses)
+    return triaged(latest_response(responses), parse)
+
+
+def triaged(responses: DataFrame, parse: bool = True) -> DataFrame:
+    """Every given response with its status, reason and periods, as in ``chosen_documents``."""
     xml = F.col("xml")
     status = F.col("status")
-    return chosen.withColumn("status", triage_status(xml)).select(
+    return responses.withColumn("status", triage_status(xml)).select(
         *REQUEST_KEY,
         "response_id",
         "received_at",

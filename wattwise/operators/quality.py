@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwise.functions import labels as L
@@ -116,6 +116,24 @@ ACCEPTED_VALUES_TESTS = {
 }
 
 
+REASONS = ("null", "unaccepted", "repeated")
+
+
+def with_reasons(df: DataFrame, relation: str) -> DataFrame:
+    """`df` with `reasons`: which kinds of declared tests each row fails.
+
+    All rows of a repeated key fail, equal ones too.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NOT_NULL_TESTS[relation]])
+    outside = reduce(
+        lambda a, b: a | b, [F.col(c).isNotNull() & ~F.col(c).isin(*values) for c, values in ACCEPTED_VALUES_TESTS[relation]]
+    )
+    key = F.col(UNIQUE_TESTS[relation])
+    repeated = key.isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy("area_code", key)) > 1)
+    found = [F.when(test, F.lit(reason)) for test, reason in zip((missing, outside, repeated), REASONS, strict=True)]
+    return df.withColumn("reasons", F.array_compact(F.array(*found)))
+
+
 def _relation_tests(df: DataFrame, relation: str) -> DataFrame:
     """All declared tests of one relation in a single pass (plus one for unique)."""
     rows = []

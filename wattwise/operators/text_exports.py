@@ -7,7 +7,7 @@ Later deliveries correct earlier ones by whole days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwise.functions.headers import END_COLUMN, START_COLUMN, TIME_COLUMN
@@ -19,6 +19,7 @@ from wattwise.operators.cleaning import (
     parse_export_time,
     renewable_share,
 )
+from wattwise.operators.diagnostics import DEFAULT_SOURCE_ZONE
 
 GENERATION, PRICES = "generation", "prices"
 LINE_KEY = ["dataset", "area_code", "file_id", "line_no"]
@@ -77,7 +78,43 @@ def counting_lines(lines: DataFrame) -> DataFrame:
     kept = lines.filter("cells is not null").withColumn("day", F.to_date(TIME_COLUMN))
     day = ["dataset", "area_code", "day"]
     latest = kept.groupBy(*day).agg(F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id"))
-    return kept.join(latest, [*day, "file_id"], "left_semi").drop("day", "received_at")
+    return kept.join(latest, [*day, "file_id"], "left_semi").drop("day")
+
+
+def true_hours(lines: DataFrame, zone: str = DEFAULT_SOURCE_ZONE) -> DataFrame:
+    """`lines` with `hour_utc`, the instant that each line's local time means.
+
+    Of the repeated autumn hour, a file's first line is the earlier hour and the others
+    the later one.  Lines of the hour that spring skips are left out.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    local = F.col(TIME_COLUMN)
+    place = F.row_number().over(Window.partitionBy("dataset", "area_code", "file_id", TIME_COLUMN).orderBy("line_no"))
+    earlier, later = F.to_utc_timestamp(local, zone), F.to_utc_timestamp(local + hour, zone) - hour
+    timed = lines.withColumn("hour_utc", F.when(place == 1, earlier).otherwise(later))
+    return timed.filter(F.from_utc_timestamp("hour_utc", zone) == local)
+
+
+def revisions(lines: DataFrame) -> DataFrame:
+    """One row per delivery that changed a figure of the delivery before it.
+
+    A figure is a measure of an area's hour.  Deliveries follow each other by arrival
+    and then id; those without the column don't take part.
+    """
+    cell = ["dataset", "area_code", "hour_utc", "column_name"]
+    cells = true_hours(lines.filter("cells is not null")).select(
+        *cell[:3], "file_id", "line_no", "received_at", F.explode("cells").alias("column_name", "text")
+    )
+    figures = cells.groupBy(*cell, "file_id", "received_at").agg(
+        parse_measure(F.max_by("text", "line_no")).alias("new_value")
+    )
+    order = Window.partitionBy(*cell).orderBy("received_at", "file_id")
+    return (
+        figures.withColumn("old_file_id", F.lag("file_id").over(order))
+        .withColumn("old_value", F.lag("new_value").over(order))
+        .filter(F.col("old_file_id").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select(*cell, "old_file_id", F.col("file_id").alias("new_file_id"), "old_value", "new_value")
+    )
 
 
 def measure_names(lines: DataFrame, dataset: str) -> list[str]:

@@ -71,6 +71,8 @@ LAYER_INPUTS = {
     "clean_prices": (PRICE_EXPORTS,),
     "flow_documents": FLOW_INPUTS,
     "flow_hours": FLOW_INPUTS,
+    "version_documents": FLOW_INPUTS,
+    "version_hours": FLOW_INPUTS,
     "flows_hourly": FLOW_INPUTS,
     "text_lines": (EXPORT_FILES,),
     "text_dropped_lines": (EXPORT_FILES,),
@@ -241,6 +243,24 @@ class MarketLayers:
             "flow_hours", lambda days, *_: flows.document_hours(documents.join(days, "day", "left_semi"))
         )
 
+    def flow_versions(self) -> DataFrame:
+        """Every distinct response to a request, replaced ones included, without its body."""
+        requested = flows.requested_responses(self.responses(), self.areas())
+        return requested.select(*flows.REQUEST_KEY, "response_id", "received_at").dropDuplicates(["response_id"])
+
+    def version_hours(self) -> DataFrame:
+        """``flow_hours`` of every response, also of those that a later one replaced."""
+
+        def parsed(days, first, last):
+            until = last and last + dt.timedelta(days=1)
+            wanted = flows.requested_responses(self.responses(), self.areas(), first, until)
+            return flows.triaged(wanted.join(days, "day", "left_semi").dropDuplicates(["response_id"]))
+
+        documents = self._by_day("version_documents", parsed)
+        return self._by_day(
+            "version_hours", lambda days, *_: flows.document_hours(documents.join(days, "day", "left_semi"))
+        )
+
     def documents_for(self, start, end) -> DataFrame:
         """Triaged documents of the days [start, end).
 

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.operators import diagnostics, flows, market, quality, reports, text_exports
-from wattwise.plans import refresh
+from wattwise.operators import diagnostics, flows, market, price_models, quality, reports, text_exports
+from wattwise.plans import deliveries, named_marts, refresh
 from wattwise.plans.layers import layers_for
 from wattwise.session import fresh_dir
 from wattwise.sources.sinks import read_partitioned_fact
@@ -134,6 +134,16 @@ def regression_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.regression_significance(_hourly(spark, tables_dir))
 
 
+def price_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and true prices of each area's latest days."""
+    return price_models.price_holdout(_hourly(spark, tables_dir))
+
+
+def price_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How renewable share and cross-border flows move the price, apart from season and hour."""
+    return price_models.price_drivers(_hourly(spark, tables_dir))
+
+
 def seasonal_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.seasonal_premium(_hourly(spark, tables_dir))
 
@@ -251,6 +261,28 @@ def clean_text_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure that a later export delivery changed."""
+    return text_exports.revisions(layers_for(spark, tables_dir).text_lines())
+
+
+def day_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flow documents and export files that each area's day is made from."""
+    layers = layers_for(spark, tables_dir)
+    hour = F.date_trunc("hour", "time")
+    hours = layers.flow_hours().select(
+        "area_code", F.lit("flows").alias("source"), F.col("response_id").alias("source_id"), "received_at", F.col("timestamp_utc").alias("time")
+    )
+    lines = text_exports.counting_lines(layers.text_lines()).select(
+        "area_code", F.col("dataset").alias("source"), F.col("file_id").alias("source_id"), "received_at", F.col("interval_start_utc").alias("time")
+    )
+    return (
+        hours.unionByName(lines)
+        .groupBy("area_code", F.to_date("time").alias("date"), "source", "source_id")
+        .agg(F.countDistinct(hour).alias("hours"), F.max("received_at").alias("received_at"))
+    )
+
+
 def response_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per area and day by triage status."""
     status = F.col("status")
@@ -483,6 +515,22 @@ def model_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.model_layers_refresh(spark, tables_dir)
 
 
+def stored_mart_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a later session finds in the marts stored under their names."""
+    named_marts.publish_marts(layers_for(spark, tables_dir))
+    return named_marts.mart_overview(spark)
+
+
+def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past state of the market fact, brought up to date with what has arrived."""
+    return deliveries.update_fact_history(layers_for(spark, tables_dir))
+
+
+def publish_checked_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the hourly mart without its failing rows; counts per area and date."""
+    return named_marts.publish_checked_mart(layers_for(spark, tables_dir))
+
+
 def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run for yesterday (UTC) on a fresh flow history."""
     return refresh.daily_refresh_run(spark, tables_dir)

@@ -235,9 +235,17 @@ def changed_hours(responses: DataFrame, areas: DataFrame, new_responses: DataFra
     """
     requests = new_responses.select(*flows.REQUEST_KEY).distinct()
     same = flows.requested_responses(responses, areas).join(requests, flows.REQUEST_KEY, "left_semi")
-    versions = same.withColumn("status", flows.triage_status(F.col("xml"))).filter(F.col("status") == flows.STATUS_OK)
-    parsed = versions.withColumn("periods", flows.parse_periods(F.col("xml")))
-    return flows.document_hours(parsed).select("area_code", "timestamp_utc")
+    return stored_hours(flows.triaged(same.dropDuplicates(["response_id"]))).select("area_code", "timestamp_utc")
+
+
+def stored_hours(documents: DataFrame) -> DataFrame:
+    """``flows.document_hours`` of documents that are parsed into a folder first.
+
+    Parsing and counting in one stage would make code too long to be compiled.
+    """
+    path = fresh_dir(documents.sparkSession, "flow-documents")
+    documents.write.parquet(path)
+    return flows.document_hours(documents.sparkSession.read.schema(documents.schema).parquet(path))
 
 
 def touched_area_months(new_generation: DataFrame, new_prices: DataFrame, flow_hours: DataFrame) -> DataFrame:
@@ -290,7 +298,7 @@ def refresh_fact(
     gen = cleaning.clean_generation(only_touched(generation_raw, start))
     px = cleaning.clean_prices(only_touched(prices_raw, start), drop=[])
     if hours is None:
-        hours = flows.document_hours(flows.chosen_documents(flows.requested_responses(responses, areas)))
+        hours = stored_hours(flows.chosen_documents(flows.requested_responses(responses, areas)))
     hourly = flows.hourly_flows(only_touched(hours, F.col("timestamp_utc")))
     recomputed = market.market_fact(gen, px, flows.hourly_totals(hourly))
 
@@ -311,8 +319,7 @@ def build_fact_from_raw(
     fact_root: str,
 ) -> dict:
     """Full fact build from raw frames (cleaning, flows, join) into `fact_root`."""
-    docs = flows.chosen_documents(flows.requested_responses(responses, areas))
-    hourly = flows.hourly_flows(flows.flow_points(docs))
+    hourly = flows.hourly_flows(stored_hours(flows.chosen_documents(flows.requested_responses(responses, areas))))
     return build_fact(
         spark,
         cleaning.clean_generation(generation_raw),

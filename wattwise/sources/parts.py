@@ -61,16 +61,23 @@ class PartTable:
         use_micros(self.spark)
         taken = matching_paths(self.spark, f"{self.root}/rows/change=*")
         number = max((int(path.rpartition("=")[2]) for path in taken), default=0) + 1
-        writer = rows.hint("rebalance", *self.folders) if self.folders else rows
-        writer.write.partitionBy(*self.folders).parquet(f"{self.root}/rows/change={number}")
+        if self.folders:  # several writers, as each folder costs time however few rows it gets
+            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *self.folders)
+        rows.write.partitionBy(*self.folders).parquet(f"{self.root}/rows/change={number}")
         parts.select(*self.keys, "digest").coalesce(1).write.parquet(f"{self.root}/parts/change={number}")
 
-    def rows(self) -> DataFrame | None:
-        """All rows of the parts as last replaced; None before the first change."""
-        changes = self.changes()
-        if not changes:
+    def rows(self, wanted: DataFrame | None = None) -> DataFrame | None:
+        """The rows of all parts, or of the `wanted` ones, as last replaced; None before the first change.
+
+        Only the files of changes that hold such parts are read.
+        """
+        known = self.parts()
+        if known is None:
             return None
-        rows = self._read("rows", changes)
-        if len(changes) > 1:
-            rows = rows.join(self.parts().drop("digest"), [*self.keys, "change"], "left_semi")
+        if wanted is not None:
+            known = known.join(wanted.select(*self.keys), self.keys, "left_semi")
+        changes = [row["change"] for row in known.select("change").distinct().collect()]
+        rows = self._read("rows", changes or self.changes()[-1:])
+        if wanted is not None or len(self.changes()) > 1:
+            rows = rows.join(known.drop("digest"), [*self.keys, "change"], "left_semi")
         return rows.drop("change")
