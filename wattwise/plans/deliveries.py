@@ -8,15 +8,18 @@ by the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions.numeric import count_where, fixed_point, round_half_up
 from wattwise.operators import cleaning, fact_history, market, reports, text_exports
-from wattwise.plans.layers import MarketLayers
-from wattwise.session import checkpoint_root, ensure_utc, work_dir
+from wattwise.plans.layers import MarketLayers, in_parallel
+from wattwise.session import ensure_utc, work_dir
 from wattwise.sources.history import read_note, write_note
 from wattwise.sources.parts import PartTable, digests
+from wattwise.sources.sinks import kept
 
 DAY = ["area_code", "date"]
 
@@ -30,7 +33,6 @@ def update_fact_history(layers: MarketLayers, root: str | None = None) -> DataFr
     made again.  ``fact_history.as_of`` gives the fact of a past date.
     """
     spark = layers.spark
-    checkpoint_root(spark)
     table = PartTable(spark, root or f"{layers.root}/fact_history", DAY)
     state = f"{layers.state('text_lines')} {layers.state('flow_hours')}"
     if read_note(spark, f"{table.root}/inputs") != state:
@@ -45,7 +47,7 @@ def update_fact_history(layers: MarketLayers, root: str | None = None) -> DataFr
         sources = dates.join(files, ["dataset", "area_code", "day"]).select(*DAY, F.col("file_id").alias("id"), "received_at")
         documents = replaced.join(responses, ["area_code", "day", "neighbor", "direction"])
         sources = sources.unionByName(documents.select(*DAY, F.col("response_id").alias("id"), "received_at"))
-        stale = table.stale(digests(sources, DAY, ["id", "received_at"])).checkpoint()
+        stale = kept(table.stale(digests(sources, DAY, ["id", "received_at"])), "stale-days")
         if not stale.isEmpty() or not table.changes():
             wanted = stale.select("area_code", "date")
             of_days = lambda events: events.withColumn("day", F.to_date("hour_utc")).join(
@@ -120,9 +122,9 @@ class DeliveredMarts:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         ensure_utc(spark)
-        checkpoint_root(spark)
         root = root or work_dir(spark, "delivered-marts")
         self.lines = PartTable(spark, f"{root}/lines", ["dataset", *DAY])
+        self.hours = PartTable(spark, f"{root}/hours", DAY)
         self.daily = PartTable(spark, f"{root}/daily_mart", DAY)
         self.profile = PartTable(spark, f"{root}/profile_parts", DAY)
 
@@ -144,7 +146,7 @@ class DeliveredMarts:
 
         The digests of the stored days name the files that each was made from.
         """
-        newer = self._newer(files).checkpoint()
+        newer = kept(self._newer(files), "delivered-lines")
         if not newer.isEmpty():
             self.lines.replace(newer.drop("digest"), newer.select(*self.lines.keys, "digest").distinct())
         known = self.lines.parts()
@@ -152,11 +154,18 @@ class DeliveredMarts:
             return
         pair = F.array_join(F.sort_array(F.collect_list(F.concat_ws(" ", "dataset", "digest"))), ", ")
         current = known.groupBy(*DAY).agg(pair.alias("digest"))
-        for table, made in ((self.daily, reports.daily_summary), (self.profile, profile_parts)):
-            stale = table.stale(current).checkpoint()
+        current = kept(current, "current-days")
+
+        def follow(table: PartTable, made: Callable[[DataFrame], DataFrame]) -> None:
+            stale = kept(table.stale(current), "stale-days")
             if not stale.isEmpty():
-                days = known.join(stale.select(*DAY), DAY, "left_semi")
-                table.replace(made(delivered_hours(self.lines.rows(days))), stale)
+                table.replace(made(stale), stale)
+
+        follow(self.hours, lambda days: delivered_hours(self.lines.rows(known.join(days, DAY, "left_semi"))))
+        in_parallel(
+            lambda: follow(self.daily, lambda days: reports.daily_summary(self.hours.rows(days))),
+            lambda: follow(self.profile, lambda days: profile_parts(self.hours.rows(days))),
+        )
 
     def profile_mart(self) -> DataFrame:
         return merged_profile(self.profile.rows())

@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 
 from wattwise.functions.numeric import count_where
 from wattwise.operators import cleaning, flows, market, reports, text_exports
-from wattwise.session import checkpoint_root, ensure_utc, work_dir
+from wattwise.session import ensure_utc, work_dir
 from wattwise.sources import sinks
 from wattwise.sources.history import read_note, write_note
 from wattwise.sources.parts import PartTable, digests
@@ -216,8 +216,7 @@ class MarketLayers:
             if layer not in self._built and read_note(self.spark, f"{table.root}/inputs") != self.state(layer):
                 wanted = flows.requested_responses(self.responses(), self.areas())
                 current = digests(wanted, ["day"], ["area_code", "neighbor", "direction", "response_id", "received_at"])
-                checkpoint_root(self.spark)
-                stale = table.stale(current).checkpoint()
+                stale = sinks.kept(table.stale(current), "stale-days")
                 first, last = stale.agg(F.min("day"), F.max("day")).first()
                 if first is not None or not table.changes():
                     table.replace(made(stale, first, last), stale)

@@ -243,9 +243,7 @@ def stored_hours(documents: DataFrame) -> DataFrame:
 
     Parsing and counting in one stage would make code too long to be compiled.
     """
-    path = fresh_dir(documents.sparkSession, "flow-documents")
-    documents.write.parquet(path)
-    return flows.document_hours(documents.sparkSession.read.schema(documents.schema).parquet(path))
+    return flows.document_hours(sinks.kept(documents, "flow-documents"))
 
 
 def touched_area_months(new_generation: DataFrame, new_prices: DataFrame, flow_hours: DataFrame) -> DataFrame:

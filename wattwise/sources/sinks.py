@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from wattwise.operators.market import FACT_COLUMNS
+from wattwise.session import fresh_dir
 from wattwise.sources.tables import matching_paths
 
 FLOWS_CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
@@ -60,6 +61,13 @@ def use_micros(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to a folder of its own and read back, for steps that use it several times."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet output at `path`, timestamps in microseconds."""
     use_micros(df.sparkSession)
