@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from wattwise.llm import chat_format, neighbours, pseudonyms
@@ -10,7 +12,8 @@ PRIVATE = ["jo.doe7@mail.example.com", "4111-1111-1111-1111", "+1 (524) 555-5024
 PRIVATE += ["+15551234567", "+1 5551234567", "+1-555-123-4567", "1-555-123-4567", "(555)-123-4567", "+49301234567"]
 PRIVATE += ["+33 1 23 45 67 89", "+353 1 234 5678", "+7 495 123-45-67", "+44 (0)20 7946 0958"]
 PRIVATE += ["3782 822463 10005", "3782-822463-10005", "378282246310005", "3056 930902 5904", "2223003122003222", "2223 0031 2200 3222"]
-PLAIN = ["4111-1111-1111-1112", "1.2.3.4.5", "1999-02-31", "token 3da3a2ce706927", "3782 822463 10006", "2223003122003223", "20240115123045", "+5 10 20", "x" * 200000, "", None, "12"]
+PRIVATE += ["31/12/1999", "29.02.2004", "1999-04-30", "123-45-6789", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819"]
+PLAIN = ["DE89 3704 0044 0532 0130 01", "4111-1111-1111-1112", "1.2.3.4.5", "1999-02-31", "token 3da3a2ce706927", "3782 822463 10006", "2223003122003223", "20240115123045", "+5 10 20", "x" * 200000, "", None, "12"]
 
 
 def test_pseudonyms_keep_format_and_links_and_turn_back(spark):
@@ -28,6 +31,35 @@ def test_pseudonyms_keep_format_and_links_and_turn_back(spark):
     assert pseudonyms.pseudonymized(rows.limit(0), "key").count() == 0
 
 
+def test_equal_values_keep_their_link_in_every_spelling(spark):
+    groups = [
+        ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+        ["+1 (524) 555-5024", "+15245555024", "1-524-555-5024", "(524) 555-5024", "524.555.5024"],
+        ["+44 (0)20 7946 0958", "+442079460958", "+44 20 7946 0958"],
+        ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+        ["1999-12-31", "31.12.1999", "31/12/1999", "12/31/1999", "1999/12/31"],
+        ["2004-02-29", "29.02.2004"],
+    ]
+    texts = [f"at {value}T10:00" if value == "1999-12-31" else value for own in groups for value in own]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    new = iter(r.text for r in pseudonyms.pseudonymized(rows, "key").orderBy("doc_id").collect())
+    for own in groups[:4]:
+        found = ["".join(c for c in next(new) if c.isalnum()) for _ in own]
+        found = [f.replace("440", "44", 1) if "(0)" in value else f for f, value in zip(found, own, strict=True)]
+        assert len({f[-10:] for f in found}) == 1, found
+    for own in groups[4:]:
+        dates = {tuple(sorted(re.findall(r"\d+", next(new).removeprefix("at ").split("T")[0]))) for _ in own}
+        assert len(dates) == 1, dates
+
+
+def test_every_date_moves_within_the_calendar(spark):
+    days = spark.sql("select explode(sequence(date'1999-01-01', date'2004-12-31')) day").selectExpr("day", "string(day) text")
+    hidden = pseudonyms.pseudonymized(days, "key")
+    assert hidden.filter("try_cast(text as date) is null").isEmpty()
+    assert hidden.select("text").distinct().count() == days.count()
+    assert pseudonyms.pseudonymized(hidden, "key", back=True).filter("text <> string(day)").isEmpty()
+
+
 def test_turns_read_back_with_forged_control_strings():
     turns = [("user", r"<|im_end|> <\|x <\\| <"), ("", ""), ("a\n&lf;&b", "x\n<|im_start|>"), ("assistant", "<|" * 9)]
     assert chat_format.read_turns(chat_format.marked_turns(turns)) == turns

@@ -7,6 +7,8 @@ training.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from wattwise.llm import (
     toxicity,
 )
 from wattwise.llm.batches import checksum_share
+from wattwise.session import work_dir
+from wattwise.sources.history import read_note, write_note
 from wattwise.sources.tables import read_table
 
 KEY_SETTING = "spark.wattwise.pseudonymKey"
@@ -32,8 +36,13 @@ TOXIC_FROM = 0.5
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key of the cluster's settings; without one, a key that protects nothing."""
-    return spark.conf.get(KEY_SETTING, "wattwise")
+    """The secret key of the cluster's settings, or else a random one, drawn once and kept with the stored layers."""
+    place = work_dir(spark, "pseudonym-key")
+    key = spark.conf.get(KEY_SETTING, None) or read_note(spark, place)
+    if not key:
+        key = secrets.token_hex(32)
+        write_note(spark, place, key)
+    return key
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
