@@ -87,14 +87,31 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
         [(i, " ".join(item)) for i, item in enumerate(items)] + [(90, None), (91, ""), (92, "a b")], "item_id int, text string"
     )
     found = decontamination.benchmark_passages(documents, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(12)} | {(12, 11)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(12)} | {(12, 11), (17, 92)}
     assert all(r.similarity == 1 and r.words == len(items[r.item_id]) for r in found if r.doc_id < 12)
     assert {r.first_word for r in found if r.doc_id == 4} == {160}
     clean = decontamination.without_benchmark(documents, benchmark)
-    assert clean.columns == documents.columns and {r.doc_id for r in clean.collect()} == set(range(13, 18))
+    assert clean.columns == documents.columns and {r.doc_id for r in clean.collect()} == set(range(13, 17))
     assert decontamination.benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_the_most_similar_of_several_copies_is_returned():
+    for seed in range(20):
+        item = prose(seed, 60)
+        copies = [edited(item, seed, 2).split(), edited(item, seed + 50, 1).split(), edited(item, seed + 90, 2).split()]
+        words = [word for i, copy in enumerate(copies) for word in (*prose(seed * 7 + i, 30), *copy)]
+        part = decontamination.Benchmark(pa.array([7]), pa.array([" ".join(item)]))
+        alike = max(decontamination.similarity(*(shingle_hashes(word_hashes(pa.array([" ".join(t)]))).hashes for t in (words[i : i + 60], item))) for i in range(len(words) - 59))
+        assert [(m[1], m[2]) for m in decontamination.search(part, pa.array([" ".join(words)]))] == [(7, alike)]
+
+
+def test_short_items_are_found_as_word_runs():
+    part = decontamination.Benchmark(pa.array([1, 2, 3]), pa.array(["the Red fox", "fox", "red"]))
+    texts = pa.array(["see the red, fox the red fox", "a fox", "the", None])
+    found = set(decontamination.search(part, texts))
+    assert found == {(0, 1, 1.0, 1, 3), (0, 2, 1.0, 3, 1), (0, 3, 1.0, 2, 1), (1, 2, 1.0, 1, 1)}
+
+
 def test_benchmark_items_are_found_in_steps_through_long_texts(monkeypatch):
     monkeypatch.setattr(decontamination, "STEP_WINDOWS", 16)
     item = prose(1, 60)

@@ -100,9 +100,13 @@ class Benchmark:
         words = word_hashes(texts)
         shingles = shingle_hashes(words)
         by_size: dict[int, list[int]] = defaultdict(list)
-        for row, count in enumerate(np.diff(words.first)):
+        self.short: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))  # words -> hash -> items
+        for row, count in enumerate(np.diff(words.first).tolist()):
             if count >= SHINGLE_WORDS:
                 by_size[int(shingles.first[row + 1] - shingles.first[row])].append(row)
+            elif count:
+                self.short[count][int(shingles.hashes[shingles.first[row]])].append(ids[row])
+        self.short = {count: dict(items) for count, items in self.short.items()}
         self.groups: dict[int, Group] = {}
         known, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for size, rows in by_size.items():
@@ -142,13 +146,13 @@ class Benchmark:
             np.add.at(touched, np.maximum(own - width + 1, 0), 1)
             np.add.at(touched, np.minimum(own, len(hashes) - width) + 1, -1)
             starts = np.flatnonzero(np.cumsum(touched[:-1]) > 0)
-            done = set()
+            best: dict[int, tuple[float, int]] = {}
             for start, number in close_windows(group, hashes, starts, width):
-                if number not in done:
+                if number not in best or best[number][0] < 1:
                     alike = similarity(hashes[start : start + width], group.hashes[number])
                     if alike >= SIMILARITY:
-                        done.add(number)
-                        found.append((group.items[number], alike, start, width))
+                        best[number] = max(best.get(number, (0.0, 0)), (alike, -start))
+            found += [(group.items[number], alike, -start, width) for number, (alike, start) in best.items()]
         return found
 
 
@@ -164,7 +168,16 @@ def parts_of(benchmark: DataFrame) -> Iterator[Benchmark]:
 
 def search(benchmark: Benchmark, texts: pa.Array) -> Iterator[tuple]:
     """(row, item, similarity, first word, words) of every match."""
-    shingles = shingle_hashes(word_hashes(texts))
+    words = word_hashes(texts)
+    for size, items in benchmark.short.items():
+        runs = shingle_hashes(words, size)
+        places = np.flatnonzero(np.isin(runs.hashes, np.fromiter(items, np.uint64, len(items))))
+        _, first = np.unique(np.stack((runs.owner[places].astype(np.uint64), runs.hashes[places])), axis=1, return_index=True)
+        for place in places[first]:
+            row = int(runs.owner[place])
+            yield from ((row, item, 1.0, int(place - runs.first[row]), size) for item in items[int(runs.hashes[place])])
+
+    shingles = shingle_hashes(words)
     hits = benchmark.hits(shingles.hashes)
     rows, begins = np.unique(shingles.owner[hits], return_index=True)
     for row, own in zip(rows, np.split(hits, begins[1:]), strict=True) if len(rows) else ():
@@ -177,8 +190,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it holds, with the best match.
 
     Columns: doc_id, item_id, similarity, first_word, words.  Documents without
-    text hold nothing.  Items with fewer than five words are too common to tell
-    and match nothing; items with equal texts are found each.
+    text hold nothing.  Items with fewer than five words have one shingle of all their
+    words, so they are found where these follow each other; items with equal texts are
+    found each.  Of equally similar matches, the first one is returned.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
