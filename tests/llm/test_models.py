@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import asyncio
+import decimal
+import email.message
 import random
+import ssl
+import subprocess
+import threading
+import zipfile
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +91,28 @@ def test_random_strings_stand_out_from_identifiers():
     text = "see Zk3vQ9xLw7Tq2RbN8mYcJ4hP and internationalisation_of_headers, token=abc, token: 'abcdefgh1'"
     spans = secret_scan.secrets_in(text, model)
     assert [(kind, text[a:b]) for kind, a, b in spans] == [("random", "Zk3vQ9xLw7Tq2RbN8mYcJ4hP"), ("assign", "token: 'abcdefgh1")]
+
+
+def test_measured_misses_and_false_alarms_of_random_strings():
+    """Names of modules that the model was not trained on, and strings drawn for the test."""
+    model = secret_scan.train(["ordinary prose about rivers and houses"] * 3)
+    modules = (asyncio, decimal, email.message, ssl, subprocess, threading, zipfile)
+    kinds = [value for module in modules for value in vars(module).values() if isinstance(value, type)]
+    names = {name for place in (*modules, *kinds) for name in dir(place) if len(name) >= 16} - set(secret_scan.program_names())
+    names |= {"com/example/project/module", "SELECT_CUSTOMER_ORDERS_BY_REGION", "customer-order-history-2024", "user_id=customer_number"}
+    assert len(names) > 300
+    assert sum(secret_scan.looks_random(model, name) for name in names) <= 0.01 * len(names)
+    draw = random.Random(8)
+    for length, misses in ((16, 0.03), (24, 0.01)):
+        for alphabet in secret_scan.ALPHABETS:
+            strings = ["".join(draw.choices(alphabet, k=length)) for _ in range(300)]
+            assert sum(not secret_scan.looks_random(model, string) for string in strings) <= misses * 300
+
+
+def test_secret_spans_of_odd_rows(spark):
+    model = secret_scan.train([])
+    rows = [(1, None, "x"), (2, "", "x"), (3, "é key: q8Zr2LxV0tKw7YbN", "x"), (3, "é key: q8Zr2LxV0tKw7YbN", "x"), (None, "token=abcdefgh", "x")]
+    table = spark.createDataFrame(rows, "doc_id int, text string, spans string")
+    found = sorted((r.doc_id or 0, [tuple(s) for s in r.spans]) for r in secret_scan.secret_spans(table, model).collect())
+    assert found == [(0, [("assign", 0, 14)]), (1, []), (2, []), (3, [("random", 7, 23)]), (3, [("random", 7, 23)])]
+    assert secret_scan.secret_spans(table.limit(0), model).count() == 0

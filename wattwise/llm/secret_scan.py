@@ -8,7 +8,13 @@ first explains far better than the second is reported as `random`.
 
 from __future__ import annotations
 
+import ast
+import http.client
+import logging.handlers
 import re
+import tarfile
+import unittest
+import xml.dom.minidom
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
@@ -23,6 +29,7 @@ from wattwise.llm.batches import mapped, sampled, slices
 
 SAMPLE_ROWS = 2000
 CLEAR_RATIO = 12.0  # natural log of the likelihood ratio from which a string is reported
+CLEAR_MEAN = 0.45  # the same per character, so that long names do not add up to a secret
 LEAN = 5.0
 KINDS = ("assign", "access", "hex", "random")
 
@@ -41,7 +48,7 @@ FORMS = {
     "access": (r"AKIA", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (r"[0-9a-f]{32}", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 ORDINARY = re.compile(r"[A-Za-z0-9_-]{4,}")
 ALPHABETS = (
     "0123456789abcdef",
@@ -84,6 +91,26 @@ def random_strings(count: int = 3000, seed: int = 5) -> list[str]:
     ]
 
 
+def program_names() -> list[str]:
+    """Identifiers that programmers chose: those of some modules of the standard library."""
+    modules = (ast, http.client, logging.handlers, re, tarfile, unittest, xml.dom.minidom)
+    kinds = [value for module in modules for value in vars(module).values() if isinstance(value, type)]
+    return sorted({name for place in (*modules, *kinds) for name in dir(place)})
+
+
+def composed_names(words: Iterable[str], count: int = 6000, seed: int = 6) -> list[str]:
+    """Labelled samples of the ordinary class: words joined as in identifiers, paths, settings and file names."""
+    draw, words = np.random.default_rng(seed), sorted(words)
+    styles = ("_".join, "-".join, "/".join, "=".join, "+".join, "".join)
+    changes = (str.lower, str.upper, str.capitalize, str)
+    names = []
+    for index in range(count if words else 0):
+        parts = [changes[index % len(changes)](words[i]) for i in draw.integers(0, len(words), draw.integers(2, 6))]
+        number = str(draw.integers(0, 3000)) if index % 5 == 0 else ""
+        names.append(styles[draw.integers(0, len(styles))](parts) + number)
+    return names
+
+
 def train(texts: Iterable[str]) -> np.ndarray:
     """Log-likelihood ratio per character pair, from texts whose known secrets label themselves."""
     secret, ordinary = random_strings(), set()
@@ -93,7 +120,11 @@ def train(texts: Iterable[str]) -> np.ndarray:
         for kind, start, end in reversed(spans):
             text = text[:start] + " " + text[end:]
         ordinary.update(ORDINARY.findall(text))
-    return transitions(s for s in secret if s.isascii()) - transitions(sorted(ordinary))
+    names = program_names()
+    parts = {part for name in names for part in re.findall("[A-Z]?[a-z]{2,}|[A-Z]{2,}", name)}
+    prose = sorted(word for word in ordinary if word.isalpha())[:: max(len(ordinary) // 3000, 1)]
+    ordinary = [*sorted(ordinary), *names, *composed_names(parts), *composed_names(prose)]
+    return transitions(s for s in secret if s.isascii()) - transitions(ordinary)
 
 
 def ratio(model: np.ndarray, string: str) -> float:
@@ -101,6 +132,10 @@ def ratio(model: np.ndarray, string: str) -> float:
     return float(model[codes[:-1], codes[1:]].sum())
 
 
+def looks_random(model: np.ndarray, string: str) -> bool:
+    return ratio(model, string) >= max(CLEAR_RATIO, CLEAR_MEAN * len(string))
+
+
 def secrets_in(text: str, model: np.ndarray, kinds: Iterable[str] = FORMS) -> list[tuple[str, int, int]]:
     """Known secrets, and random-looking strings that overlap none of them."""
     known = known_secrets(text, kinds)
@@ -109,7 +144,7 @@ def secrets_in(text: str, model: np.ndarray, kinds: Iterable[str] = FORMS) -> li
     spans = list(known)
     for found in CANDIDATE.finditer(text):
         start, end = found.span()
-        if reach[bisect_left(starts, end)] <= start and ratio(model, found.group()) >= CLEAR_RATIO:
+        if reach[bisect_left(starts, end)] <= start and looks_random(model, found.group()):
             spans.append(("random", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
