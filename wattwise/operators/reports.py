@@ -16,6 +16,7 @@ from wattwise.functions.numeric import (
     count_where,
     exact_mean,
     exact_sum,
+    fixed_point,
     round_half_up,
 )
 from wattwise.operators.market import with_columns_of
@@ -299,18 +300,18 @@ MIX_SOURCES = (
 
 def renewable_mix_monthly(hourly: DataFrame) -> DataFrame:
     """Monthly energy per renewable source and the energy-weighted share."""
-    from wattwise.functions.numeric import fixed_point
-
+    energy = {"_ren": F.col("total_renewable_mwh"), "_tot": F.col("total_generation_mwh")}
     sums = hourly.groupBy("area_code", "year", "month").agg(
         *[exact_sum(c, 2).alias(c) for c in MIX_SOURCES],
-        F.sum(fixed_point("total_renewable_mwh")).alias("_ren"),
-        F.sum(fixed_point("total_generation_mwh")).alias("_tot"),
+        *[F.sum(fixed_point(c)).alias(name) for name, c in energy.items()],
+        *[F.sum(c).alias(f"{name}_wide") for name, c in energy.items()],
+        F.count_if(fixed_point(energy["_tot"]).isNull() & energy["_tot"].isNotNull()).alias("_beyond"),
     )
-    share = F.when(
-        F.col("_tot") != 0, F.round(F.col("_ren") * F.lit(100) / F.col("_tot"), 2)
-    ).cast("double")
+    share = F.round(F.try_divide(F.col("_ren") * F.lit(100), F.col("_tot")), 2).cast("double")
+    # Values beyond the fixed-point range count as doubles, as in the sums.
+    wide = round_half_up(F.try_divide(F.col("_ren_wide") * 100, F.col("_tot_wide")), 2)
     return sums.select(
-        "area_code", "year", "month", *MIX_SOURCES, share.alias("renewable_share_pct")
+        "area_code", "year", "month", *MIX_SOURCES, F.when(F.col("_beyond") > 0, wide).otherwise(share).alias("renewable_share_pct")
     )
 
 
