@@ -126,6 +126,16 @@ def test_neighbours_are_nearly_those_of_a_full_search(spark):
     assert neighbours.nearest_neighbours(table, table.limit(0)).count() == 0
 
 
+def test_repeated_queries_get_whole_answers_each(spark):
+    draw = np.random.default_rng(8)
+    rows = [(i, draw.normal(size=16).tolist()) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    once = neighbours.nearest_neighbours(table, table.filter("vec_id = 7")).orderBy("rank").collect()
+    twice = table.filter("vec_id = 7").unionAll(table.filter("vec_id = 7"))
+    found = neighbours.nearest_neighbours(table, twice).orderBy("rank").collect()
+    assert len(once) == 10 and found == [row for row in once for _ in range(2)]
+
+
 def test_small_tables_give_every_query_all_its_neighbours(spark):
     vectors = np.random.default_rng(7).normal(size=(20, 64))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]

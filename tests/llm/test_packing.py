@@ -72,5 +72,23 @@ def test_small_sources_are_mixed_in_and_keep_their_weights(spark, monkeypatch):
     assert early.agg(F.sum("length")).first()[0] > 40 * 401 - packing.BLOCK_TOKENS  # less than a block is left for the end
 
 
+def test_thousands_of_sources_hold_their_shares_everywhere(spark):
+    rows = [(i, "tree " * 250, f"site {i % 3000}", "") for i in range(9000)]
+    rows += [(9000 + i, "tree " * 250, "site 2999", "") for i in range(900)]  # many times the others' size
+    table = spark.createDataFrame(rows, SCHEMA).repartition(6)
+    pieces = packing.packed(table).join(table.select("doc_id", "source"), "doc_id").collect()
+    places = np.array([p.sequence_id * packing.SEQUENCE_TOKENS + p.offset for p in pieces])
+    lengths = np.array([p.length for p in pieces])
+    order = np.argsort(places)
+    assert (places[order] == np.cumsum(lengths[order]) - lengths[order]).all()
+    starts = [p for p in pieces if p.start == 0]
+    assert len(starts) == len(rows) and lengths.sum() == sum(p.doc_tokens for p in starts)
+    small = np.array([int(p.source[5:]) < 2999 for p in pieces])
+    tenth = places * 10 // lengths.sum()
+    for part in range(10):
+        share = lengths[small & (tenth == part)].sum() / lengths[tenth == part].sum()
+        assert abs(share - 2999 * 3 / len(rows)) < 0.06
+
+
 def test_nothing_to_pack(documents):
     assert packing.packed(documents.limit(0)).count() == 0

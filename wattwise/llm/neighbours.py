@@ -112,8 +112,9 @@ class Nearest:
 def nearest_in(block: tuple[np.ndarray, np.ndarray], vectors: DataFrame, everywhere: bool = False) -> DataFrame:
     """The nearest candidates of a block of queries within each partition of `vectors`.
 
-    `everywhere` makes every vector a candidate.  A query's first row in each partition
-    has the number of its candidates there, the others have 0.
+    `everywhere` makes every vector a candidate.  `query` is the query's place in the
+    block.  A query's first row in each partition has the number of its candidates
+    there, the others have 0.
     """
     ids, queries = block
 
@@ -139,6 +140,7 @@ def nearest_in(block: tuple[np.ndarray, np.ndarray], vectors: DataFrame, everywh
             first = np.diff(best.query, prepend=-1) != 0
             yield pa.record_batch(
                 {
+                    "query": pa.array(best.query),
                     "query_id": pa.array(ids[best.query]),
                     "vec_id": pa.array(best.vec_id),
                     "score": pa.array(best.score),
@@ -147,12 +149,12 @@ def nearest_in(block: tuple[np.ndarray, np.ndarray], vectors: DataFrame, everywh
             )
 
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return mapped(vectors, search, "query_id long, vec_id long, score double, candidates long")
+    return mapped(vectors, search, "query long, query_id long, vec_id long, score double, candidates long")
 
 
 def ranked(found: DataFrame) -> DataFrame:
     """The NEIGHBOURS best rows per query, with their rank and the number of all its candidates."""
-    own = Window.partitionBy("query_id")
+    own = Window.partitionBy("query")
     rows = found.withColumn("candidates", F.sum("candidates").over(own))
     rows = rows.withColumn("rank", F.row_number().over(own.orderBy("score", "vec_id")))
     return rows.filter(F.col("rank") <= NEIGHBOURS)
@@ -163,8 +165,8 @@ def neighbours_of(block: tuple[np.ndarray, np.ndarray], vectors: DataFrame) -> D
     near = stored(ranked(nearest_in(block, vectors)), "neighbours")
     near = near.filter(F.col("candidates") >= ENOUGH)
     ids, queries = block
-    done = near.filter("rank = 1").select("query_id").toArrow().column("query_id").to_numpy()
-    short = ~np.isin(ids, done)
+    done = near.filter("rank = 1").select("query").toArrow().column("query").to_numpy()
+    short = ~np.isin(np.arange(len(ids)), done)
     if not short.any():
         return near
     return near.unionAll(stored(ranked(nearest_in((ids[short], queries[short]), vectors, True)), "neighbours"))
@@ -175,7 +177,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
 
     Both tables have vec_id and embedding.  The score is the Euclidean distance of
     the original vectors; ties go to the smaller vec_id, and a query does not find
-    itself.  Vectors that are NULL, zero, not finite or not as wide as most queries
+    rows with its own vec_id.  Each row is a query or a candidate of its own, repeated
+    ones too.  Vectors that are NULL, zero, not finite or not as wide as most queries
     take no part.
     """
     queries = queries.select(F.col("vec_id").cast("long"), "embedding")

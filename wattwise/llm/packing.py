@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwise.llm.batches import mapped, slices, stored
@@ -30,7 +30,9 @@ SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 256
 END_ID = 1
 MAX_QUEUES = 1000
+OWN_QUEUE_TOKENS = 16 * BLOCK_TOKENS  # so at most a sixteenth of a queue is left for the end
 SHARE_STEPS = 1 << 20
+SLICES = 1 << 16
 
 # How text splits before byte pairs are merged, and the one special token.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -182,6 +184,35 @@ def tokenized(documents: DataFrame, ranks_file: str) -> DataFrame:
     )
 
 
+def stretch() -> Column:
+    """Number of the document's stretch, of about a sequence, among its source's tokens in the task."""
+    return F.floor(F.col("before") / SEQUENCE_TOKENS)
+
+
+def shared_bases(tokens: DataFrame, parts: DataFrame) -> DataFrame:
+    """Where each stretch of the shared queue's sources begins, less the stretch's place in its task.
+
+    A source's stretches are spread evenly over the queue, so every part of the
+    queue holds all its sources in proportion.  Running sums are taken within SLICES
+    parts of the queue, and over the sums of these parts.
+    """
+    stretches = tokens.groupBy("source", "part", stretch().alias("stretch"))
+    stretches = stretches.agg(F.min("before").alias("start"), F.sum("doc_tokens").alias("tokens"))
+    phase = F.pmod(F.xxhash64("source"), F.lit(SLICES)) / SLICES * F.least("total", F.lit(SEQUENCE_TOKENS))
+    time = (F.col("base") + F.col("start") + phase) / F.col("total")
+    stretches = stretches.join(parts, ["source", "part"]).withColumn("time", time).drop("base", "total")
+    cut = F.least(F.floor(F.col("time") * SLICES), F.lit(SLICES - 1))
+    stretches = stored(stretches.withColumn("slice", cut), "stretches")
+
+    before = lambda order: F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    slice_sums = stretches.groupBy("slice").agg(F.sum("tokens").alias("tokens"))
+    all_slices = Window.partitionBy(F.lit(0)).orderBy("slice")
+    slice_starts = slice_sums.select("slice", before(all_slices).alias("slice_start"))
+    in_slice = Window.partitionBy("slice").orderBy("time", "source", "part", "stretch")
+    placed = stretches.withColumn("earlier", before(in_slice)).join(slice_starts, "slice")
+    return placed.select("source", "part", "stretch", (F.col("slice_start") + F.col("earlier") - F.col("start")).alias("base"))
+
+
 def packed(
     documents: DataFrame, ranks_file: str | None = None, weights: dict[str, float] | None = None
 ) -> DataFrame:
@@ -192,37 +223,33 @@ def packed(
     the last sequence can be shorter.  `weights` sets the mixture by source;
     without it each source keeps its share of all tokens, so all sources last to
     the end.  Sources that `weights` leaves out get the smallest share.  Sources
-    with a weight have queues of their own, and so have the largest others, up to
-    MAX_QUEUES in all.  The rest share one queue, mixed in stretches of about a
-    sequence.
+    with a weight have queues of their own, and so have the largest others from
+    OWN_QUEUE_TOKENS on, up to MAX_QUEUES in all.  The rest share one queue, in which each of them is spread
+    evenly in stretches of about a sequence.
     NULL and empty texts consist of the end token; NULL sources count as "".
     `ranks_file` (.tiktoken) has the same vocabulary as a .json file beside it.
     """
     tokens = stored(tokenized(documents, ranks_file or default_ranks_file()), "tokens")
-    parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    parts = stored(parts.coalesce(1), "token-counts")
+    parts = stored(tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens")), "token-counts")
     sizes = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     weighted = [source for source, weight in (weights or {}).items() if weight > 0]
-    first = sizes.orderBy(F.col("source").isin(weighted).desc(), F.desc("tokens"), "source")
-    own = [row.source for row in first.limit(max(MAX_QUEUES, len(weighted))).collect()]
-    spark = documents.sparkSession
-    queues = spark.createDataFrame(list(enumerate(own)), "queue int, source string")
-    # Stretches of a source within a task: `tokens` tokens from `start` on, all in one place of the queue.
-    stretches = parts.join(queues, "source").select("queue", "source", "part", F.lit(0).cast("long").alias("start"), "tokens")
-    if sizes.count() > len(own):
-        stretch = F.floor(F.col("before") / SEQUENCE_TOKENS).alias("stretch")
-        shared = tokens.join(F.broadcast(queues), "source", "left_anti").groupBy("source", "part", stretch)
-        shared = shared.agg(F.min("before").alias("start"), F.sum("doc_tokens").alias("tokens"))
-        stretches = stretches.unionAll(shared.select(F.lit(len(own)), "source", "part", "start", "tokens"))
-    mixed = F.when(F.col("queue") == len(own), F.xxhash64("source", "part", "start"))
-    order = Window.partitionBy("queue").orderBy(mixed, "source", "part", "start")
-    earlier = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    bases = stretches.withColumn("base", F.coalesce(earlier, F.lit(0)) - F.col("start"))
-    bases = stored(bases.coalesce(1), "queue-places")
-    totals = np.zeros(len(own) + 1, dtype=np.int64)
-    for row in bases.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
-        totals[row.queue] = row.tokens
-    wanted = totals if weights is None else np.array([weights.get(source, 0.0) for source in own] + [0.0])
+    named = F.col("source").isin(weighted)
+    first = sizes.filter(named | (F.col("tokens") >= OWN_QUEUE_TOKENS)).orderBy(named.desc(), F.desc("tokens"), "source")
+    own = first.limit(max(MAX_QUEUES, len(weighted))).collect()
+    overall = sizes.agg(F.count("*").alias("sources"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).first()
+    queue_of = [(row.source, queue) for queue, row in enumerate(own)]
+    queues = F.broadcast(documents.sparkSession.createDataFrame(queue_of, "source string, queue int"))
+
+    by_part = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("base", F.coalesce(F.sum("tokens").over(by_part), F.lit(0)))
+    bases = parts.join(queues, "source").select("source", "part", F.lit(0).cast("long").alias("stretch"), "base")
+    if overall.sources > len(own):
+        parts = parts.withColumn("total", F.sum("tokens").over(Window.partitionBy("source")))
+        bases = bases.unionAll(shared_bases(tokens.join(queues, "source", "left_anti"), parts.drop("tokens")))
+    bases = stored(bases, "queue-places")
+
+    totals = np.array([row.tokens for row in own] + [overall.tokens - sum(row.tokens for row in own)], dtype=np.int64)
+    wanted = totals if weights is None else np.array([weights.get(row.source, 0.0) for row in own] + [0.0])
     shares = np.maximum(np.round(wanted / max(wanted.sum(), 1e-300) * SHARE_STEPS), 1).astype(np.int64)
     mixture = Mixture(totals, shares)
 
@@ -248,9 +275,9 @@ def packed(
             )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    bases = bases.select("source", "part", "queue", "base", "start", (F.col("start") + F.col("tokens")).alias("end"))
-    same = [tokens[name] == bases[name] for name in ("source", "part")]
-    placed = tokens.join(bases, [*same, F.col("before") >= F.col("start"), F.col("before") < F.col("end")])
+    shared = F.col("queue").isNull()
+    tokens = tokens.join(queues, "source", "left").withColumn("stretch", F.when(shared, stretch()).otherwise(0))
+    placed = tokens.join(bases, ["source", "part", "stretch"]).fillna(len(own), "queue")
     return mapped(
         placed.select("doc_id", "queue", "base", "before", "doc_tokens", "ids"),
         place,
