@@ -13,6 +13,7 @@ import zipfile
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from wattwise.llm import languages, quality, secret_scan, toxicity
 
@@ -85,6 +86,16 @@ def test_scores_of_odd_and_unlabelled_documents(spark):
         assert scores(documents.limit(0), untaught).count() == 0
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Also from the few bad ones that come last in the order of a hash of their ids."""
+    ids = [row.id for row in spark.range(6200).orderBy(F.xxhash64("id"), "id").collect()]
+    bad = set(ids[-60:])
+    rows = [(i, "!! LOUD 77 " * (3 + i % 5) if i in bad else "a calm sentence, number %d. " % i * (2 + i % 4), int(i not in bad)) for i in ids]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = quality.quality_scores(documents, quality.trained(documents, documents.select("doc_id", "label"))).collect()
+    assert {row.doc_id for row in scores if row.score < quality.CUT_SCORE} == bad
+
+
 def test_random_strings_stand_out_from_identifiers():
     draw = random.Random(4)
     model = secret_scan.train([" ".join(words(draw, "aa", 50)) + " parse_header_fields getUserName" for _ in range(50)])

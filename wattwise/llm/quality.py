@@ -1,29 +1,32 @@
 """Quality scores learned from preferences between documents (Bradley-Terry).
 
 A document is described by how its text is written: the mix of character kinds,
-word lengths and repetition.  Each labelled pair of a good and a bad document
-states a preference; the logistic loss on the difference of their descriptions
-gives one worth per document.  The cut lies at the quantile of the worths that
+word lengths and repetition.  Each pair of a good and a bad document among all
+labelled ones states a preference; the logistic loss on the difference of their
+descriptions gives one worth per document.  The cut lies at the quantile of the worths that
 the labels call bad, and scores are set so that the cut falls on `CUT_SCORE`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattwise.llm.batches import labelled_texts, mapped, slices
-from wattwise.llm.logistic import fit, sigmoid
+from wattwise.llm.batches import mapped, slices, stored
+from wattwise.llm.logistic import sigmoid
 from wattwise.llm.words import shingle_hashes, text_bytes, word_hashes
 
-SAMPLE_ROWS = 6000
-PAIRS_PER_ROW = 10
 CUT_SCORE = 0.3
+TURNS = 15
+RIDGE = 1e-4  # penalty on squared weights
+RANK_ERROR = 1e-4  # of quantiles, as a share of all rows
+GRID = np.linspace(-40, 40, 321)  # worths at which documents are summed
 BENDS = (0.5, 0.8, 0.9, 0.95)  # quantiles at which a trait's effect may change
 
 KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" \t", b"\n", b".", b",", b"!?", b"|", b"\"'()-:;", b"#$%&*+/<=>@[\\]^_`{}~")
@@ -80,41 +83,114 @@ class Model(NamedTuple):
         over = np.maximum(described[:, :, None] - self.bends[None], 0)
         return np.concatenate((described, over.reshape(len(described), -1)), axis=1)
 
+    def scaled(self, described: np.ndarray) -> np.ndarray:
+        return np.clip((self.rows(described) - self.middle) / self.width, -8, 8)
+
     def worths(self, described: np.ndarray) -> np.ndarray:
-        return np.clip((self.rows(described) - self.middle) / self.width, -8, 8) @ self.weights
+        return self.scaled(described) @ self.weights
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         raised = np.log(CUT_SCORE / (1 - CUT_SCORE))
         return sigmoid((self.worths(describe(texts)) - self.cut) * self.pace + raised)
 
 
-def train(described: np.ndarray, labels: np.ndarray, seed: int = 7) -> Model:
-    """Fit on described, labelled documents; without both labels all worths are equal."""
-    if not len(described):
-        described, labels = np.zeros((1, describe(pa.array([""])).shape[1])), np.ones(1)
-    bends = np.quantile(described, BENDS, axis=0).T
-    model = Model(bends, np.zeros(1), np.ones(1), np.zeros(1), 0.0, 1.0)
-    rows = model.rows(described)
-    middle, width = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-    rows = np.clip((rows - middle) / width, -8, 8)
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
-        return Model(bends, middle, width, np.zeros(rows.shape[1]), -1.0 if len(good) else 1.0, 1.0)
-    draw = np.random.default_rng(seed)
-    pairs = min(PAIRS_PER_ROW * max(len(bad), 1), 20 * SAMPLE_ROWS)
-    better, worse = draw.choice(good, pairs), bad[np.arange(pairs) % len(bad)]
-    weights = fit(rows[better] - rows[worse], np.ones((pairs, 1)), 1e-4)[:, 0]
-    worths = rows @ weights
-    cut = float(np.quantile(worths, len(bad) / len(labels)))
-    pace = float(-fit((worths - cut)[:, None], np.where(labels == 1, -1.0, 1.0)[:, None], 1e-4)[0, 0])
-    return Model(bends, middle, width, weights, cut, max(pace, 1e-3))
+def summed(rows: DataFrame, made: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all `rows` of what `made` gives for a batch of descriptions and labels."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                part = made(descriptions(batch.column("traits")), batch.column("label").to_numpy(zero_copy_only=False))
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.record_batch({"total": pa.array([total], pa.list_(pa.float64()))})
+
+    return np.sum([row.total for row in mapped(rows, partial, "total array<double>").toLocalIterator()], axis=0)
+
+
+def descriptions(traits: pa.Array) -> np.ndarray:
+    return traits.flatten().to_numpy(zero_copy_only=False).reshape(len(traits), -1)
+
+
+def pulls(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, bow: np.ndarray) -> np.ndarray:
+    """Per label and place on GRID the count and sum of `rows`, then their products weighed by `bow`."""
+    worths = np.clip(rows @ weights, GRID[0], GRID[-1])
+    low = np.clip(np.searchsorted(GRID, worths, side="right") - 1, 0, len(GRID) - 2)
+    share = ((worths - GRID[low]) / (GRID[1] - GRID[0]))[:, None]
+    counted = np.concatenate((np.ones((len(rows), 1)), rows), axis=1)
+    placed = np.zeros((2, len(GRID), counted.shape[1]))
+    np.add.at(placed, (labels, low), counted * (1 - share))
+    np.add.at(placed, (labels, low + 1), counted * share)
+    curve = (rows * np.where(labels == 1, np.interp(worths, GRID, bow[1]), np.interp(worths, GRID, bow[0]))[:, None]).T @ rows
+    return np.concatenate((placed.reshape(-1), curve.reshape(-1)))
+
+
+def preferences(described: DataFrame, model: Model, bad: int, good: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights that explain best why each good document is preferred to each bad one.
+
+    The loss of a pair depends on its two worths only.  So the documents of each label,
+    summed by worth, give the slope over all pairs, in one pass per turn.  Also returns
+    how many documents of each label lie at each place of GRID.
+    """
+    size = len(model.middle)
+    weights = np.zeros(size)
+    wrong = sigmoid(GRID[None, :] - GRID[:, None])  # chance that a good one (row) loses to a bad one
+    bow = np.outer((0.5 / bad, 0.5 / good), np.ones(len(GRID)))
+    for turn in range(TURNS + 1):
+        sums = summed(described, lambda found, labels: pulls(model.scaled(found), labels, weights, bow))
+        placed = sums[: -size * size].reshape(2, len(GRID), size + 1)
+        counts = placed[:, :, 0] / ((bad,), (good,))
+        if turn < TURNS:
+            worse, better = placed[0, :, 1:] / bad, placed[1, :, 1:] / good
+            slope = (counts[1] @ wrong) @ worse - (wrong @ counts[0]) @ better + RIDGE * weights
+            weights = weights - np.linalg.solve(sums[-size * size :].reshape(size, size) + RIDGE * np.eye(size), slope)
+            steep = wrong * (1 - wrong)  # doubled below: bounds the curvature of a pair by that of its two documents
+            bow = 2 * np.stack((counts[1] @ steep / bad, steep @ counts[0] / good))
+    return weights, placed[:, :, 0]
 
 
 def trained(documents: DataFrame, labels: DataFrame) -> Model:
-    """Train on at most SAMPLE_ROWS rows of `labels` (doc_id, label 1 good or 0 bad)."""
-    texts, known = labelled_texts(documents, labels, SAMPLE_ROWS)
-    described = [describe(part.column(0)) for part in slices(pa.table({"text": texts}).to_batches(), "text")]
-    return train(np.concatenate(described) if described else np.zeros((0, 0)), np.array(known, dtype=np.int64))
+    """Train on every document in `labels` (doc_id, label 1 good or 0 bad).
+
+    Without both labels all worths are equal.
+    """
+
+    def traits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = describe(batch.column("text"))
+            ends = pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32())
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "traits": pa.ListArray.from_arrays(ends, found.reshape(-1))})
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    known = labels.filter("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    described = mapped(documents.select("doc_id", "text"), traits, f"doc_id {id_type}, traits array<double>")
+    described = stored(described.join(known, "doc_id").select("traits", "label"), "described-documents")
+    size = describe(pa.array([""])).shape[1]
+    count = {row.label: row["count"] for row in described.groupBy("label").count().collect()}
+    bad, good = count.get(0, 0), count.get(1, 0)
+    if not bad or not good:
+        return Model(np.zeros((size, len(BENDS))), np.zeros(1), np.ones(1), np.zeros(size * (1 + len(BENDS))), -1.0 if good else 1.0, 1.0)
+
+    columns = described.select(*[F.col("traits")[place].alias(f"trait_{place}") for place in range(size)])
+    model = Model(np.array(columns.approxQuantile(columns.columns, list(BENDS), RANK_ERROR)), np.zeros(1), np.ones(1), np.zeros(1), 0.0, 1.0)
+    middle = summed(described, lambda found, _: model.rows(found).sum(axis=0)) / (bad + good)
+    spread = summed(described, lambda found, _: ((model.rows(found) - middle) ** 2).sum(axis=0)) / (bad + good)
+    model = model._replace(middle=middle, width=np.sqrt(spread) + 1e-6)
+    weights, placed = preferences(described, model, bad, good)
+    model = model._replace(weights=weights)
+
+    def worths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"worth": model.worths(descriptions(batch.column("traits")))})
+
+    share = bad / (bad + good)
+    around = [share, min(share + 1 / (bad + good), 1.0)]  # the last bad and the first good worth, if they don't mix
+    cut = float(np.mean(mapped(described, worths, "worth double").approxQuantile("worth", around, RANK_ERROR)))
+    paces = np.geomspace(1e-3, 1e3, 601)
+    raised = np.outer(paces, GRID - cut)
+    loss = np.logaddexp(0, raised) @ placed[0] + np.logaddexp(0, -raised) @ placed[1]
+    return model._replace(cut=cut, pace=float(paces[np.argmin(loss / (bad + good) + RIDGE / 2 * paces**2)]))
 
 
 def quality_scores(documents: DataFrame, model: Model) -> DataFrame:
