@@ -79,3 +79,9 @@ def test_refetch_ranges_are_maximal_runs(spark):
         (day(4), day(5), 1, 0, "in", None),
         (day(6), day(8), 2, 0, "in", None),
     ]
+
+
+def test_each_body_is_made_plain_once(spark):
+    row = "area_code string, day date, neighbor string, direction string, response_id long, received_at timestamp, xml string"
+    plan = flows.triaged(spark.createDataFrame([], row))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<!--.*?-->") == 1

@@ -194,20 +194,23 @@ def plain_xml(xml: Column) -> Column:
     return F.when(text.contains("<!") | text.contains("<?"), F.regexp_replace(text, UNREAD_PATTERN, "")).otherwise(text)
 
 
-def root_name(xml: Column) -> Column:
-    return F.regexp_extract(plain_xml(xml), ROOT_NAME_PATTERN, 1)
+def root_name(plain: Column) -> Column:
+    """Name of the outermost element of a body as ``plain_xml`` gives it."""
+    return F.regexp_extract(plain, ROOT_NAME_PATTERN, 1)
 
 
-def well_formed(xml: Column) -> Column:
+def well_formed(xml: Column, plain: Column | None = None, root: Column | None = None) -> Column:
     """True when the whole body parses as XML with exactly one root element.
 
     The body is parsed inside another element, so the parser has to reach its
     end.  One root is certain when its first closing tag ends the body; other
-    bodies are asked for the number of their outermost elements.
+    bodies are asked for the number of their outermost elements.  `plain` and `root` are
+    the body's ``plain_xml`` and ``root_name`` where they are columns already.
     """
+    plain = plain_xml(xml) if plain is None else plain
+    root = root_name(plain) if root is None else root
     inside = F.concat(F.lit("<body>"), F.regexp_replace(xml, PROLOG_PATTERN, ""), F.lit("</body>"))
     parses = F.from_xml(inside, "_corrupt_record string", WELL_FORMED_OPTIONS)["_corrupt_record"].isNull()
-    plain, root = plain_xml(xml), root_name(xml)
     closing = F.concat(F.lit("</"), root)
     rest = F.substring(plain, F.greatest(F.call_function("instr", plain, closing), F.lit(1)), F.length(plain))
     ended = F.regexp_replace(F.substring(rest, F.lit(1), F.length(root) + 64), r"\s", "") == F.concat(closing, F.lit(">"))
@@ -217,10 +220,10 @@ def well_formed(xml: Column) -> Column:
     return F.coalesce(F.when((root != "") & parses, one_root), F.lit(False))
 
 
-def triage_status(xml: Column) -> Column:
+def triage_status(xml: Column, plain: Column | None = None, root: Column | None = None) -> Column:
     return (
-        F.when(~well_formed(xml), F.lit(STATUS_MALFORMED))
-        .when(root_name(xml).contains(ACKNOWLEDGEMENT_ROOT), F.lit(STATUS_NO_DATA))
+        F.when(~well_formed(xml, plain, root), F.lit(STATUS_MALFORMED))
+        .when((root_name(plain_xml(xml)) if root is None else root).contains(ACKNOWLEDGEMENT_ROOT), F.lit(STATUS_NO_DATA))
         .otherwise(F.lit(STATUS_OK))
     )
 
@@ -244,15 +247,16 @@ def parse_quantity(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def parse_periods(xml: Column) -> Column:
+def parse_periods(plain: Column) -> Column:
     """Every Period element, at any depth, parsed with ``PERIOD_SCHEMA``.
 
     The Period fragments are cut out with a regular expression, joined under
     one wrapper element and parsed in a single ``from_xml`` call per
     document (namespace prefixes are ignored), so no per-fragment lambda
-    runs.  Texts stay as written; ``flow_points`` types them.
+    runs.  Texts stay as written; ``flow_points`` types them.  `plain` is a body
+    as ``plain_xml`` gives it.
     """
-    fragments = F.regexp_extract_all(plain_xml(xml), F.lit(PERIOD_PATTERN), 0)
+    fragments = F.regexp_extract_all(plain, F.lit(PERIOD_PATTERN), 0)
     wrapped = F.concat(F.lit("<periods>"), F.array_join(fragments, ""), F.lit("</periods>"))
     return F.from_xml(wrapped, PERIODS_SCHEMA, XML_OPTIONS)["Period"]
 
@@ -274,17 +278,21 @@ def chosen_documents(responses: DataFrame, parse: bool = True) -> DataFrame:
 
 
 def triaged(responses: DataFrame, parse: bool = True) -> DataFrame:
-    """Every given response with its status, reason and periods, as in ``chosen_documents``."""
-    xml = F.col("xml")
+    """Every given response with its status, reason and periods, as in ``chosen_documents``.
+
+    The plain body and its root are columns of their own, so each is made once per document.
+    """
+    xml, plain, root = F.col("xml"), F.col("plain"), F.col("root")
     status = F.col("status")
-    return responses.withColumn("status", triage_status(xml)).select(
+    bodies = responses.withColumn("plain", plain_xml(xml)).withColumn("root", root_name(plain))
+    return bodies.withColumn("status", triage_status(xml, plain, root)).select(
         *REQUEST_KEY,
         "response_id",
         "received_at",
         "status",
         F.when(status == STATUS_NO_DATA, no_data_reason(xml)).alias("reason"),
         (
-            F.when(status == STATUS_OK, parse_periods(xml))
+            F.when(status == STATUS_OK, parse_periods(plain))
             if parse
             else F.lit(None).cast(f"array<struct<{PERIOD_SCHEMA}>>")
         ).alias("periods"),
