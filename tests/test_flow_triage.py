@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import flow_reference as ref
 from wattwise.operators import flows, reports
@@ -32,6 +33,14 @@ BODIES = {
     "far position": f"<D>{PERIOD.format(99999999).replace('PT60M', 'PT15M')}</D>",
     "no data": "<Acknowledgement_MarketDocument><Reason><text>none</text></Reason></Acknowledgement_MarketDocument>",
     "long tail": "<D></D>" + " " * 2000,
+    "empty root before another": "<D/><D></D>",
+    "broken leading comment": "<!-- a -- b --><D></D>",
+    "point in an attribute": "<D a='<Point><position>1</position></Point>'></D>",
+    "point as root": "<Point></Point>",
+    "points of several forms": "<D><Period><timeInterval><start>2024-07-01T00:00Z</start></timeInterval>"
+    "<Point> <position>2</position>\n<quantity>5</quantity> </Point>\n<Point><position> 3 </position></Point>"
+    "<Point a='1'><position>4</position></Point><Point><quantity>5</quantity><position>5</position></Point>"
+    "<Point><position>6</position><other/></Point><Point/></Period></D>",
 }
 
 
@@ -85,3 +94,10 @@ def test_each_body_is_made_plain_once(spark):
     row = "area_code string, day date, neighbor string, direction string, response_id long, received_at timestamp, xml string"
     plan = flows.triaged(spark.createDataFrame([], row))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("<!--.*?-->") == 1
+
+
+def test_simple_points_are_read_as_one_element(spark):
+    point = "<n:Point><n:position>{}</n:position><n:quantity>5.5</n:quantity></n:Point>"
+    body = f"<n:D>{point.format(1)}{point.format(2)} <n:Point/></n:D>"
+    listed = spark.createDataFrame([(body,)], "xml string").select(flows.listed_points(F.col("xml"))).first()[0]
+    assert listed == "<n:D><n:PointList>1=5.5;2=5.5</n:PointList><n:Point/></n:D>"

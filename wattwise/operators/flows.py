@@ -51,6 +51,14 @@ PROLOG_PATTERN = r"(?s)^\s*(?:<\?xml\s.*?\?>)?\s*(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s
 PLAIN_CDATA_PATTERN = r"<!\[CDATA\[([^<&\]]*)\]\]>"
 UNREAD_PATTERN = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 ROOT_NAME_PATTERN = r"^\s*<([^\s/<>!?]+)"
+# A Point as it is mostly written: plain texts and nothing else.  Its end takes in the blanks before the next one.
+POINT_PATTERN = (
+    r"<((?:[\w.-]++:)?)Point>\s*+(?:<\1position>([\w.+-]*+)</\1position>\s*+)?"
+    r"(?:<\1quantity>([\w.+-]*+)</\1quantity>\s*+)?</\1Point>\s*+"
+)
+POINT_LIST = "PointList"
+# A first element that may be closed in its own tag.
+EMPTY_ROOT_PATTERN = r"^\s*+<[^<]*/>"
 ONE_ROOT_XPATH = "count(/*/*) = 1 and not(/*/text()[normalize-space() != ''])"
 FIRST_TEXT_XPATH = "(//*[local-name()='text'])[1]"
 
@@ -58,7 +66,7 @@ PERIOD_SCHEMA = (
     "timeInterval struct<start: string>, resolution string, "
     "Point array<struct<position: string, quantity: string>>"
 )
-PERIODS_SCHEMA = f"Period array<struct<{PERIOD_SCHEMA}>>"
+PERIODS_SCHEMA = f"Period array<struct<{PERIOD_SCHEMA}, {POINT_LIST}: array<string>>>"
 XML_OPTIONS = {"ignoreNamespace": "true", "mode": "PERMISSIVE"}
 WELL_FORMED_OPTIONS = {
     "ignoreNamespace": "true",
@@ -190,8 +198,9 @@ def latest_response(responses: DataFrame) -> DataFrame:
 
 def plain_xml(xml: Column) -> Column:
     """The body without comments and instructions; CDATA counts as text, never as elements."""
-    text = F.regexp_replace(F.regexp_replace(xml, PROLOG_PATTERN, ""), PLAIN_CDATA_PATTERN, "$1")
-    return F.when(text.contains("<!") | text.contains("<?"), F.regexp_replace(text, UNREAD_PATTERN, "")).otherwise(text)
+    body = F.regexp_replace(xml, PROLOG_PATTERN, "")
+    text = F.regexp_replace(F.regexp_replace(body, PLAIN_CDATA_PATTERN, "$1"), UNREAD_PATTERN, "")
+    return F.when(body.contains("<!") | body.contains("<?"), text).otherwise(body)
 
 
 def root_name(plain: Column) -> Column:
@@ -199,30 +208,53 @@ def root_name(plain: Column) -> Column:
     return F.regexp_extract(plain, ROOT_NAME_PATTERN, 1)
 
 
-def well_formed(xml: Column, plain: Column | None = None, root: Column | None = None) -> Column:
+def listed_points(plain: Column, root: Column | None = None) -> Column:
+    """A plain body with each row of simple Points as one element ``position=quantity;...``.
+
+    An XML reader spends most of its time on the elements of Points.  The new elements
+    stand where the old ones stood, with their prefix, so the body parses if and only if
+    it did before.  Points written in another way stay as they are.
+    """
+    root = root_name(plain) if root is None else root
+    single = F.regexp_replace(plain, POINT_PATTERN, f"<$1{POINT_LIST}>$2=$3</$1{POINT_LIST}>")
+    name = F.concat(F.substring(root, F.lit(1), F.instr(root, ":")), F.lit(POINT_LIST))
+    joined = F.replace(single, F.concat(F.lit("</"), name, F.lit("><"), name, F.lit(">")), F.lit(";"))
+    return F.when(plain.contains(POINT_LIST), plain).otherwise(joined)
+
+
+def well_formed(
+    xml: Column, plain: Column | None = None, root: Column | None = None, listed: Column | None = None
+) -> Column:
     """True when the whole body parses as XML with exactly one root element.
 
     The body is parsed inside another element, so the parser has to reach its
     end.  One root is certain when its first closing tag ends the body; other
-    bodies are asked for the number of their outermost elements.  `plain` and `root` are
-    the body's ``plain_xml`` and ``root_name`` where they are columns already.
+    bodies are asked for the number of their outermost elements.  `plain`, `root` and
+    `listed` are the body's ``plain_xml``, ``root_name`` and ``listed_points`` where they
+    are columns already.
     """
     plain = plain_xml(xml) if plain is None else plain
     root = root_name(plain) if root is None else root
-    inside = F.concat(F.lit("<body>"), F.regexp_replace(xml, PROLOG_PATTERN, ""), F.lit("</body>"))
-    parses = F.from_xml(inside, "_corrupt_record string", WELL_FORMED_OPTIONS)["_corrupt_record"].isNull()
+    listed = listed_points(plain, root) if listed is None else listed
+    inside = lambda body: F.concat(F.lit("<body>"), body, F.lit("</body>"))
+    body = F.regexp_replace(xml, PROLOG_PATTERN, "")
+    whole = inside(body)
+    # what plain_xml takes out, such as comments, has to parse too
+    checked = F.when(plain == body, inside(listed)).otherwise(whole)
+    parses = F.from_xml(checked, "_corrupt_record string", WELL_FORMED_OPTIONS)["_corrupt_record"].isNull()
     closing = F.concat(F.lit("</"), root)
-    rest = F.substring(plain, F.greatest(F.call_function("instr", plain, closing), F.lit(1)), F.length(plain))
+    rest = F.substring(listed, F.greatest(F.call_function("instr", listed, closing), F.lit(1)), F.length(listed))
     ended = F.regexp_replace(F.substring(rest, F.lit(1), F.length(root) + 64), r"\s", "") == F.concat(closing, F.lit(">"))
-    one_root = F.when(ended & (F.length(rest) <= F.length(root) + 64), True).otherwise(
-        F.xpath_boolean(inside, F.lit(ONE_ROOT_XPATH))
-    )
+    certain = ended & (F.length(rest) <= F.length(root) + 64) & ~F.rlike(listed, F.lit(EMPTY_ROOT_PATTERN))
+    one_root = F.when(certain, True).otherwise(F.xpath_boolean(whole, F.lit(ONE_ROOT_XPATH)))
     return F.coalesce(F.when((root != "") & parses, one_root), F.lit(False))
 
 
-def triage_status(xml: Column, plain: Column | None = None, root: Column | None = None) -> Column:
+def triage_status(
+    xml: Column, plain: Column | None = None, root: Column | None = None, listed: Column | None = None
+) -> Column:
     return (
-        F.when(~well_formed(xml, plain, root), F.lit(STATUS_MALFORMED))
+        F.when(~well_formed(xml, plain, root, listed), F.lit(STATUS_MALFORMED))
         .when((root_name(plain_xml(xml)) if root is None else root).contains(ACKNOWLEDGEMENT_ROOT), F.lit(STATUS_NO_DATA))
         .otherwise(F.lit(STATUS_OK))
     )
@@ -247,18 +279,31 @@ def parse_quantity(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def parse_periods(plain: Column) -> Column:
+def _listed_point(text: Column) -> Column:
+    position, quantity = F.substring_index(text, "=", 1), F.substring_index(text, "=", -1)
+    return F.struct(position.alias("position"), quantity.alias("quantity"))
+
+
+def parse_periods(listed: Column) -> Column:
     """Every Period element, at any depth, parsed with ``PERIOD_SCHEMA``.
 
     The Period fragments are cut out with a regular expression, joined under
     one wrapper element and parsed in a single ``from_xml`` call per
-    document (namespace prefixes are ignored), so no per-fragment lambda
-    runs.  Texts stay as written; ``flow_points`` types them.  `plain` is a body
-    as ``plain_xml`` gives it.
+    document (namespace prefixes are ignored).  Texts stay as written; ``flow_points``
+    types them.  `listed` is a body as ``listed_points`` gives it.
     """
-    fragments = F.regexp_extract_all(plain, F.lit(PERIOD_PATTERN), 0)
+    fragments = F.regexp_extract_all(listed, F.lit(PERIOD_PATTERN), 0)
     wrapped = F.concat(F.lit("<periods>"), F.array_join(fragments, ""), F.lit("</periods>"))
-    return F.from_xml(wrapped, PERIODS_SCHEMA, XML_OPTIONS)["Period"]
+    periods = F.from_xml(wrapped, PERIODS_SCHEMA, XML_OPTIONS)["Period"]
+
+    def points(period: Column) -> Column:
+        simple = F.transform(F.split(F.array_join(period[POINT_LIST], ";"), ";"), _listed_point)
+        others = F.coalesce(period["Point"], F.array().cast("array<struct<position: string, quantity: string>>"))
+        return F.when(period[POINT_LIST].isNull(), period["Point"]).otherwise(F.concat(simple, others))
+
+    return F.transform(
+        periods, lambda p: F.struct(p["timeInterval"].alias("timeInterval"), p["resolution"].alias("resolution"), points(p).alias("Point"))
+    )
 
 
 def chosen_documents(responses: DataFrame, parse: bool = True) -> DataFrame:
@@ -280,19 +325,21 @@ def chosen_documents(responses: DataFrame, parse: bool = True) -> DataFrame:
 def triaged(responses: DataFrame, parse: bool = True) -> DataFrame:
     """Every given response with its status, reason and periods, as in ``chosen_documents``.
 
-    The plain body and its root are columns of their own, so each is made once per document.
+    The plain body, its root and its form with listed points are columns of their own, so
+    each is made once per document.
     """
-    xml, plain, root = F.col("xml"), F.col("plain"), F.col("root")
+    xml, plain, root, listed = F.col("xml"), F.col("plain"), F.col("root"), F.col("listed")
     status = F.col("status")
     bodies = responses.withColumn("plain", plain_xml(xml)).withColumn("root", root_name(plain))
-    return bodies.withColumn("status", triage_status(xml, plain, root)).select(
+    bodies = bodies.withColumn("listed", listed_points(plain, root))
+    return bodies.withColumn("status", triage_status(xml, plain, root, listed)).select(
         *REQUEST_KEY,
         "response_id",
         "received_at",
         "status",
         F.when(status == STATUS_NO_DATA, no_data_reason(xml)).alias("reason"),
         (
-            F.when(status == STATUS_OK, parse_periods(plain))
+            F.when(status == STATUS_OK, parse_periods(listed))
             if parse
             else F.lit(None).cast(f"array<struct<{PERIOD_SCHEMA}>>")
         ).alias("periods"),

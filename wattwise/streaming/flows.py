@@ -152,7 +152,7 @@ class FlowHourlyStream(CountingResponseStream):
     SAYS = "array<struct<hour_utc: timestamp, mwh: double>>"
 
     def read(self, responses: DataFrame) -> DataFrame:
-        points = F.when(F.col("status") == flows.STATUS_OK, _hourly_points(flows.parse_periods(flows.plain_xml(F.col("xml")))))
+        points = F.when(F.col("status") == flows.STATUS_OK, _hourly_points(flows.parse_periods(flows.listed_points(flows.plain_xml(F.col("xml"))))))
         nothing = F.array().cast(self.SAYS)
         return responses.withColumn("points", points).withColumn(
             "says", F.coalesce(_hourly_sums(F.col("points")), nothing)
