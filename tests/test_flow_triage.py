@@ -101,3 +101,17 @@ def test_simple_points_are_read_as_one_element(spark):
     body = f"<n:D>{point.format(1)}{point.format(2)} <n:Point/></n:D>"
     listed = spark.createDataFrame([(body,)], "xml string").select(flows.listed_points(F.col("xml"))).first()[0]
     assert listed == "<n:D><n:PointList>1=5.5;2=5.5</n:PointList><n:Point/></n:D>"
+
+
+def test_times_end_with_the_year_9999(spark):
+    rows = [("9999-12-31 23:00", 1), ("9999-12-31 23:00", 2), ("0001-01-01 00:00", 1), ("0001-01-01 00:00", 0)]
+    time = flows.point_time(F.col("start").cast("timestamp"), F.col("position"), F.lit(60))
+    got = spark.createDataFrame(rows, "start string, position int").select(time.cast("string")).collect()
+    assert [row[0] for row in got] == ["9999-12-31 23:00:00", None, "0001-01-01 00:00:00", None]
+
+
+def test_the_position_of_a_point_is_seldom_worked_out(spark):
+    point = spark.createDataFrame([], "start timestamp, position string")
+    time = flows.point_time(F.col("start"), flows.parse_position(F.col("position")), F.lit(60))
+    plan = point.select(time)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as int)") <= 2

@@ -74,6 +74,9 @@ WELL_FORMED_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
+# The first minute of the year 1 and the middle between it and the last one of the year 9999.
+FIRST_MICROS = -62_135_596_800_000_000
+MIDDLE_MICROS = 95_633_351_970_000_000
 DEFAULT_RESOLUTION = "PT60M"
 PERIOD_START_FORMAT = "yyyy-MM-dd'T'HH:mm'Z'"
 REQUEST_TIME_FORMAT = "yyyyMMddHHmm"
@@ -268,15 +271,14 @@ def no_data_reason(xml: Column) -> Column:
 
 def parse_position(text: Column) -> Column:
     """Point position: missing or empty means 1; unparsable text gives NULL."""
-    raw = F.nullif(F.trim(text), F.lit(""))
-    return F.when(raw.isNull(), F.lit(1)).otherwise(raw.try_cast("int"))
+    return F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit("1")).try_cast("int")
 
 
 def parse_quantity(text: Column) -> Column:
     """Point quantity as double; missing, empty, unparsable or non-finite
     text (NaN, Infinity) gives NULL."""
-    value = F.nullif(F.trim(text), F.lit("")).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = F.trim(text).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)  # NaN is greater than infinity
 
 
 def _listed_point(text: Column) -> Column:
@@ -403,10 +405,12 @@ def step_minutes(resolution: Column) -> Column:
 
 
 def point_time(start: Column, position: Column, step: Column) -> Column:
-    """Start plus position - 1 steps; NULL beyond the year 9999."""
-    minutes = (position.cast("bigint") - 1) * step
-    time = F.timestamp_micros(F.unix_micros(start) + minutes * 60_000_000)
-    return F.when(F.year(time).between(1, 9999), time)
+    """Start plus position - 1 steps; NULL outside the years 1 to 9999.
+
+    Spark works out the position wherever this formula names it, so it does so seldom.
+    """
+    micros = F.unix_micros(start) + (position.cast("bigint") - 1) * step * 60_000_000
+    return F.when(F.abs(micros - MIDDLE_MICROS) <= MIDDLE_MICROS - FIRST_MICROS, F.timestamp_micros(micros))
 
 
 def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
