@@ -87,3 +87,11 @@ def test_marts_equal_a_full_build_after_each_delivery(spark, data_root, scratch_
     assert (marts.daily.changes(), marts.lines.changes()) == before
     touched = marts.hours.parts().groupBy("change").count().orderBy("change").collect()
     assert len(touched) > 1  # days that no later file touched keep their first files
+
+
+def test_line_changes_sort_figures_instead_of_lines(spark, capsys):
+    lines = spark.createDataFrame(
+        [], "dataset string, area_code string, file_id long, line_no long, received_at timestamp, interval_start_utc timestamp, cells map<string, string>"
+    )
+    fact_history.line_changes(lines).explain()
+    assert "max_by(cells" not in capsys.readouterr().out

@@ -74,3 +74,11 @@ def test_sources_of_each_day(spark, sf001):
     assert set(map(tuple, files.select("area_code", "date", "source", "source_id").collect())) == set(map(tuple, counting.distinct().collect()))
     points = queries.flow_points(spark, sf001).selectExpr("area_code", "date(timestamp_utc) date").distinct()
     assert set(map(tuple, rows.filter("source = 'flows'").select("area_code", "date").distinct().collect())) == set(map(tuple, points.collect()))
+
+
+def test_header_is_read_once_per_file(spark, capsys):
+    """The step that makes rows of lines comes after the one that cleans the names."""
+    files = spark.createDataFrame([], "file_id long, area_code string, dataset string, received_at timestamp, body string")
+    te.delivered_lines(files).explain()
+    plan = capsys.readouterr().out  # last step first
+    assert plan.index("Generate posexplode") < plan.index("calculated[ _]resolutions")

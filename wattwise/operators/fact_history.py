@@ -36,11 +36,14 @@ def terms(versions: DataFrame, request: list[str], number: str) -> DataFrame:
     return dated.filter(F.col("known_until").isNull() | (F.col("known_until") > F.col("known_from")))
 
 
-def _share(cells: DataFrame) -> DataFrame:
+def _figures(lines: DataFrame) -> DataFrame:
+    """`lines` with their one figure, the price or the renewable share, instead of their cells."""
     sources = RENEWABLE_SOURCES + CONVENTIONAL_SOURCES
-    typed = cells.select("*", *[parse_measure(F.col("cells")[name]).alias(name) for name in sources])
+    typed = lines.select("*", *[parse_measure(F.col("cells")[name]).alias(name) for name in sources])
     share = renewable_share(nullable_total(typed, RENEWABLE_SOURCES), nullable_total(typed, sources))
-    return typed.withColumn("share", share).drop(*sources)
+    price = parse_measure(F.col("cells")[MARKET_PRICE_COLUMN])
+    figure = F.when(F.col("dataset") == text_exports.PRICES, price).otherwise(share)
+    return typed.withColumn("figure", figure).drop("cells", *sources)
 
 
 def line_changes(lines: DataFrame) -> DataFrame:
@@ -51,10 +54,10 @@ def line_changes(lines: DataFrame) -> DataFrame:
     kept = lines.filter("cells is not null").withColumn("day", F.to_date("interval_start_utc"))
     day = ["dataset", "area_code", "day"]
     files = terms(kept.select(*day, "file_id", "received_at").distinct(), day, "file_id").drop("received_at")
-    hours = text_exports.true_hours(kept).groupBy(*day, "file_id", "hour_utc").agg(F.max_by("cells", "line_no").alias("cells"))
-    said = _share(hours.join(files, [*day, "file_id"]))
-    figure = F.when(F.col("dataset") == text_exports.PRICES, parse_measure(F.col("cells")[MARKET_PRICE_COLUMN])).otherwise(F.col("share"))
-    begin = F.struct(F.col("known_from").alias("date"), F.lit(True).alias("present"), figure.alias("figure"))
+    # Figures are read before lines are sorted and grouped, so that whole lines need not be moved.
+    hours = text_exports.true_hours(_figures(kept)).groupBy(*day, "file_id", "hour_utc").agg(F.max_by("figure", "line_no").alias("figure"))
+    said = hours.join(files, [*day, "file_id"])
+    begin = F.struct(F.col("known_from").alias("date"), F.lit(True).alias("present"), "figure")
     end = F.struct(F.col("known_until").alias("date"), F.lit(False).alias("present"), F.lit(None).cast("double").alias("figure"))
     events = said.select("dataset", *HOUR, F.inline(F.array(begin, end))).filter("date is not null")
     # where one file ends and the next begins, the line of the next one counts

@@ -29,11 +29,11 @@ OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def fields_of(line: Column) -> Column:
     """The fields of a `;`-separated line, without their quotes."""
-    fields = F.when(line.contains('"'), F.split(line, OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ";", -1))
-    return F.transform(
-        fields,
+    unquoted = F.transform(
+        F.split(line, OUTSIDE_QUOTES, -1),
         lambda field: F.replace(F.regexp_replace(field, '^"(.*)"$', "$1"), F.lit('""'), F.lit('"')),
     )
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ";", -1))
 
 
 def column_name(header: Column) -> Column:
@@ -48,15 +48,12 @@ def delivered_lines(files: DataFrame) -> DataFrame:
 
     Dropped lines have NULL cells; an empty end of the file is no line.
     """
+    file = ["dataset", "area_code", "file_id", "received_at"]
     lines = F.split(F.regexp_replace("body", "^\ufeff", ""), "\r?\n", -1)
-    spread = files.repartition("file_id").select("dataset", "area_code", "file_id", "received_at", lines.alias("lines")).select(
-        "dataset",
-        "area_code",
-        "file_id",
-        "received_at",
-        F.transform(fields_of(F.col("lines")[0]), column_name).alias("names"),
-        F.posexplode("lines").alias("place", "line"),
-    )
+    # The names are a column before the lines become rows, so each header is read once per file.
+    headed = files.repartition("file_id").select(*file, lines.alias("lines"))
+    headed = headed.select(*file, "lines", F.transform(fields_of(F.col("lines")[0]), column_name).alias("names"))
+    spread = headed.select(*file, "names", F.posexplode("lines").alias("place", "line"))
     below = spread.filter("place > 0 and line <> ''").withColumn("fields", fields_of(F.col("line")))
     cells = F.when(F.size("fields") == F.size("names"), F.map_from_arrays("names", "fields"))
     timed = below.withColumn("cells", cells).withColumn(TIME_COLUMN, parse_export_time(F.col("cells")[START_COLUMN]))
