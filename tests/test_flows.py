@@ -235,3 +235,13 @@ def test_trailing_content(spark):
     assert got == {"A1_to_FR": "ok", "FR_to_A1": "malformed"}
     assert ref.triage_one(body + "\n" + " " * 2000 + "\n")[0] == "ok"
     assert ref.triage_one(body + "<junk/>")[0] == "malformed"
+
+
+def test_a_point_is_read_once(spark, capsys):
+    """A quantity is checked after it has become a number, not read again for the check."""
+    periods = f"array<struct<{flows.PERIOD_SCHEMA}>>"
+    documents = spark.createDataFrame(
+        [], f"area_code string, day date, neighbor string, direction string, response_id long, received_at timestamp, status string, periods {periods}"
+    )
+    flows.document_hours(documents).explain()
+    assert capsys.readouterr().out.count("quantity, None) as double)") == 1

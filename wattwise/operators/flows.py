@@ -274,11 +274,14 @@ def parse_position(text: Column) -> Column:
     return F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit("1")).try_cast("int")
 
 
+def finite(value: Column) -> Column:
+    return F.when(F.abs(value) < F.lit(float("inf")), value)  # NaN is greater than infinity
+
+
 def parse_quantity(text: Column) -> Column:
     """Point quantity as double; missing, empty, unparsable or non-finite
     text (NaN, Infinity) gives NULL."""
-    value = F.trim(text).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)  # NaN is greater than infinity
+    return finite(F.trim(text).try_cast("double"))
 
 
 def _listed_point(text: Column) -> Column:
@@ -404,13 +407,20 @@ def step_minutes(resolution: Column) -> Column:
     return F.when(text.contains("60"), F.lit(60)).otherwise(F.lit(15))
 
 
-def point_time(start: Column, position: Column, step: Column) -> Column:
-    """Start plus position - 1 steps; NULL outside the years 1 to 9999.
+def point_micros(start: Column, position: Column, step: Column) -> Column:
+    """Start plus position - 1 steps, in microseconds since 1970."""
+    return F.unix_micros(start) + (position.cast("bigint") - 1) * step * 60_000_000
+
+
+def in_calendar(micros: Column) -> Column:
+    """True within the years 1 to 9999."""
+    return F.abs(micros - MIDDLE_MICROS) <= MIDDLE_MICROS - FIRST_MICROS
 
-    Spark works out the position wherever this formula names it, so it does so seldom.
-    """
-    micros = F.unix_micros(start) + (position.cast("bigint") - 1) * step * 60_000_000
-    return F.when(F.abs(micros - MIDDLE_MICROS) <= MIDDLE_MICROS - FIRST_MICROS, F.timestamp_micros(micros))
+
+def point_time(start: Column, position: Column, step: Column) -> Column:
+    """Start plus position - 1 steps; NULL outside the years 1 to 9999."""
+    micros = point_micros(start, position, step)
+    return F.when(in_calendar(micros), F.timestamp_micros(micros))
 
 
 def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -432,15 +442,23 @@ def flow_points(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     pts = periods.filter(F.col("start").isNotNull()).select(
         "area_code", "neighbor", "direction", *keep, "start", "step", F.explode("points").alias("pt")
     )
-    position = parse_position(F.col("pt.position"))
-    return pts.select(
+    # Spark reads a text again wherever a formula names it, so both are columns before they are checked.
+    typed = pts.select(
+        "area_code",
+        "neighbor",
+        "direction",
+        *keep,
+        point_micros(F.col("start"), parse_position(F.col("pt.position")), F.col("step")).alias("micros"),
+        F.trim(F.col("pt.quantity")).try_cast("double").alias("quantity"),
+    )
+    return typed.filter(in_calendar(F.col("micros"))).select(
         "area_code",
-        point_time(F.col("start"), position, F.col("step")).alias("timestamp_utc"),
+        F.timestamp_micros("micros").alias("timestamp_utc"),
         "neighbor",
         "direction",
-        parse_quantity(F.col("pt.quantity")).alias("flow_mwh"),
+        finite(F.col("quantity")).alias("flow_mwh"),
         *keep,
-    ).filter(F.col("timestamp_utc").isNotNull())
+    )
 
 
 def resolution_mix(documents: DataFrame) -> DataFrame:
