@@ -77,3 +77,9 @@ def test_regression_significance(spark, sf001):
     (fit,) = queries.merit_order_regression(spark, sf001).collect()
     assert (row.n, row.slope, row.t_stat) == (fit.n, fit.slope, fit.t_stat)
     assert 0.0 <= row.p_value < 1e-4
+
+
+def test_thousands_commas_are_removed_without_a_pattern(spark, capsys):
+    spark.createDataFrame([], "c string").select(parse_measure("c")).explain()
+    plan = capsys.readouterr().out
+    assert "replace(c" in plan and "regexp_replace" not in plan

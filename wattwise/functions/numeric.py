@@ -32,7 +32,7 @@ def _col(c: Column | str) -> Column:
 def parse_measure(c: Column | str) -> Column:
     """Exported text cell -> double; '-' and unparsable text -> NULL."""
     raw = _col(c)
-    text = F.regexp_replace(raw, ",", "")
+    text = F.replace(raw, F.lit(","), F.lit(""))
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
