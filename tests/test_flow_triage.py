@@ -41,6 +41,9 @@ BODIES = {
     "<Point> <position>2</position>\n<quantity>5</quantity> </Point>\n<Point><position> 3 </position></Point>"
     "<Point a='1'><position>4</position></Point><Point><quantity>5</quantity><position>5</position></Point>"
     "<Point><position>6</position><other/></Point><Point/></Period></D>",
+    "points with two prefixes": "<a.b:D xmlns:a.b='u' xmlns:c='u'><a.b:Period><a.b:timeInterval><a.b:start>2024-07-01T00:00Z"
+    "</a.b:start></a.b:timeInterval><a.b:Point><a.b:position>2</a.b:position></a.b:Point>"
+    "<c:Point><c:position>3</c:position></c:Point></a.b:Period></a.b:D>",
 }
 
 
@@ -96,6 +99,12 @@ def test_each_body_is_made_plain_once(spark):
     assert plan.count("<!--.*?-->") == 1
 
 
+def test_the_prolog_of_each_body_is_cut_off_once(spark):
+    row = "area_code string, day date, neighbor string, direction string, response_id long, received_at timestamp, xml string"
+    plan = flows.triaged(spark.createDataFrame([], row))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<!DOCTYPE") == 1
+
+
 def test_simple_points_are_read_as_one_element(spark):
     point = "<n:Point><n:position>{}</n:position><n:quantity>5.5</n:quantity></n:Point>"
     body = f"<n:D>{point.format(1)}{point.format(2)} <n:Point/></n:D>"

@@ -51,10 +51,12 @@ PROLOG_PATTERN = r"(?s)^\s*(?:<\?xml\s.*?\?>)?\s*(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s
 PLAIN_CDATA_PATTERN = r"<!\[CDATA\[([^<&\]]*)\]\]>"
 UNREAD_PATTERN = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 ROOT_NAME_PATTERN = r"^\s*<([^\s/<>!?]+)"
+PREFIX_PATTERN = r"^[\w.-]+:"
 # A Point as it is mostly written: plain texts and nothing else.  Its end takes in the blanks before the next one.
+# {0} is the namespace prefix: a group for it, with back references, would double the time.
 POINT_PATTERN = (
-    r"<((?:[\w.-]++:)?)Point>\s*+(?:<\1position>([\w.+-]*+)</\1position>\s*+)?"
-    r"(?:<\1quantity>([\w.+-]*+)</\1quantity>\s*+)?</\1Point>\s*+"
+    r"<{0}Point>\s*+(?:<{0}position>([\w.+-]*+)</{0}position>\s*+)?"
+    r"(?:<{0}quantity>([\w.+-]*+)</{0}quantity>\s*+)?</{0}Point>\s*+"
 )
 POINT_LIST = "PointList"
 # A first element that may be closed in its own tag.
@@ -199,16 +201,23 @@ def latest_response(responses: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ triage
 
 
-def plain_xml(xml: Column) -> Column:
-    """The body without comments and instructions; CDATA counts as text, never as elements."""
-    body = F.regexp_replace(xml, PROLOG_PATTERN, "")
+def without_prolog(xml: Column) -> Column:
+    return F.regexp_replace(xml, PROLOG_PATTERN, "")
+
+
+def plain_xml(xml: Column, body: Column | None = None) -> Column:
+    """The body without comments and instructions; CDATA counts as text, never as elements.
+
+    `body` is ``without_prolog`` of the document where it is a column already.
+    """
+    body = without_prolog(xml) if body is None else body
     text = F.regexp_replace(F.regexp_replace(body, PLAIN_CDATA_PATTERN, "$1"), UNREAD_PATTERN, "")
     return F.when(body.contains("<!") | body.contains("<?"), text).otherwise(body)
 
 
 def root_name(plain: Column) -> Column:
     """Name of the outermost element of a body as ``plain_xml`` gives it."""
-    return F.regexp_extract(plain, ROOT_NAME_PATTERN, 1)
+    return F.regexp_extract(F.substring_index(plain, ">", 1), ROOT_NAME_PATTERN, 1)
 
 
 def listed_points(plain: Column, root: Column | None = None) -> Column:
@@ -216,31 +225,39 @@ def listed_points(plain: Column, root: Column | None = None) -> Column:
 
     An XML reader spends most of its time on the elements of Points.  The new elements
     stand where the old ones stood, with their prefix, so the body parses if and only if
-    it did before.  Points written in another way stay as they are.
+    it did before.  Points written in another way, or with another prefix than the root's,
+    stay as they are.
     """
     root = root_name(plain) if root is None else root
-    single = F.regexp_replace(plain, POINT_PATTERN, f"<$1{POINT_LIST}>$2=$3</$1{POINT_LIST}>")
-    name = F.concat(F.substring(root, F.lit(1), F.instr(root, ":")), F.lit(POINT_LIST))
+    prefix = F.regexp_extract(root, PREFIX_PATTERN, 0)
+    pattern = F.replace(F.lit(POINT_PATTERN), F.lit("{0}"), F.replace(prefix, F.lit("."), F.lit(r"\.")))
+    name = F.concat(prefix, F.lit(POINT_LIST))
+    element = F.concat(F.lit("<"), name, F.lit(">$1=$2</"), name, F.lit(">"))
+    single = F.regexp_replace(plain, pattern, element)
     joined = F.replace(single, F.concat(F.lit("</"), name, F.lit("><"), name, F.lit(">")), F.lit(";"))
     return F.when(plain.contains(POINT_LIST), plain).otherwise(joined)
 
 
 def well_formed(
-    xml: Column, plain: Column | None = None, root: Column | None = None, listed: Column | None = None
+    xml: Column,
+    plain: Column | None = None,
+    root: Column | None = None,
+    listed: Column | None = None,
+    body: Column | None = None,
 ) -> Column:
     """True when the whole body parses as XML with exactly one root element.
 
     The body is parsed inside another element, so the parser has to reach its
     end.  One root is certain when its first closing tag ends the body; other
-    bodies are asked for the number of their outermost elements.  `plain`, `root` and
-    `listed` are the body's ``plain_xml``, ``root_name`` and ``listed_points`` where they
-    are columns already.
+    bodies are asked for the number of their outermost elements.  `plain`, `root`, `listed`
+    and `body` are the document's ``plain_xml``, ``root_name``, ``listed_points`` and
+    ``without_prolog`` where they are columns already.
     """
-    plain = plain_xml(xml) if plain is None else plain
+    body = without_prolog(xml) if body is None else body
+    plain = plain_xml(xml, body) if plain is None else plain
     root = root_name(plain) if root is None else root
     listed = listed_points(plain, root) if listed is None else listed
-    inside = lambda body: F.concat(F.lit("<body>"), body, F.lit("</body>"))
-    body = F.regexp_replace(xml, PROLOG_PATTERN, "")
+    inside = lambda text: F.concat(F.lit("<body>"), text, F.lit("</body>"))
     whole = inside(body)
     # what plain_xml takes out, such as comments, has to parse too
     checked = F.when(plain == body, inside(listed)).otherwise(whole)
@@ -254,10 +271,14 @@ def well_formed(
 
 
 def triage_status(
-    xml: Column, plain: Column | None = None, root: Column | None = None, listed: Column | None = None
+    xml: Column,
+    plain: Column | None = None,
+    root: Column | None = None,
+    listed: Column | None = None,
+    body: Column | None = None,
 ) -> Column:
     return (
-        F.when(~well_formed(xml, plain, root, listed), F.lit(STATUS_MALFORMED))
+        F.when(~well_formed(xml, plain, root, listed, body), F.lit(STATUS_MALFORMED))
         .when((root_name(plain_xml(xml)) if root is None else root).contains(ACKNOWLEDGEMENT_ROOT), F.lit(STATUS_NO_DATA))
         .otherwise(F.lit(STATUS_OK))
     )
@@ -330,14 +351,14 @@ def chosen_documents(responses: DataFrame, parse: bool = True) -> DataFrame:
 def triaged(responses: DataFrame, parse: bool = True) -> DataFrame:
     """Every given response with its status, reason and periods, as in ``chosen_documents``.
 
-    The plain body, its root and its form with listed points are columns of their own, so
-    each is made once per document.
+    The body, its plain form, its root and its form with listed points are columns of their
+    own, so each is made once per document.
     """
-    xml, plain, root, listed = F.col("xml"), F.col("plain"), F.col("root"), F.col("listed")
+    xml, body, plain, root, listed = (F.col(name) for name in ("xml", "body", "plain", "root", "listed"))
     status = F.col("status")
-    bodies = responses.withColumn("plain", plain_xml(xml)).withColumn("root", root_name(plain))
-    bodies = bodies.withColumn("listed", listed_points(plain, root))
-    return bodies.withColumn("status", triage_status(xml, plain, root, listed)).select(
+    bodies = responses.withColumn("body", without_prolog(xml)).withColumn("plain", plain_xml(xml, body))
+    bodies = bodies.withColumn("root", root_name(plain)).withColumn("listed", listed_points(plain, root))
+    return bodies.withColumn("status", triage_status(xml, plain, root, listed, body)).select(
         *REQUEST_KEY,
         "response_id",
         "received_at",
